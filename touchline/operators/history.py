@@ -68,9 +68,11 @@ def one_row_per_key(incoming: DataFrame, keys: list[str], order_by: list[str] |
         return incoming.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     distinct = incoming.dropDuplicates()
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return distinct.withColumn(
-        "_n", F.when(n > 1, F.raise_error(F.lit("incoming rows repeat a key with different values"))).otherwise(n)
-    ).drop("_n")
+    guarded = F.when(n > 1, F.raise_error(F.lit("incoming rows repeat a key with different values"))).otherwise(
+        F.col(keys[0])
+    )
+    # The check rides on a key column so that it cannot be pruned away.
+    return distinct.withColumn(keys[0], guarded)
 
 
 def _align_history(history: DataFrame, incoming: DataFrame):

@@ -29,10 +29,10 @@ def history_start(dim_players: DataFrame, as_of: str = HISTORY_START) -> DataFra
     A player with two different rows fails the job."""
     rows = dim_players.select(*defaults.PLAYER_HISTORY_COLUMNS).dropDuplicates()
     n = F.count(F.lit(1)).over(Window.partitionBy("player_id"))
-    rows = rows.withColumn(
-        "is_deleted",
-        F.when(n > 1, F.raise_error(F.lit("a player has two different dimension rows"))).cast("boolean"),
+    guarded = F.when(n > 1, F.raise_error(F.lit("a player has two different dimension rows"))).otherwise(
+        F.col("player_id")
     )
+    rows = rows.withColumn("player_id", guarded).withColumn("is_deleted", F.lit(None).cast("boolean"))
     return h.stamp_first_load(rows, as_of)
 
 
