@@ -19,7 +19,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lenient_date(col: Column | str) -> Column:
+def lenient_date(col: Column | str, strip: bool = True) -> Column:
     """Parse text into a date without ever failing.
 
     After trimming, ``YYYY-MM-DD`` naming a real calendar date, optionally

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
 
 from touchline.functions.text import strip_text
 
@@ -39,9 +39,11 @@ def id_text(col: Column | str, data_type: DataType | None = None) -> Column:
     return F.when(t.rlike(r"^-?[0-9]+\.0+$"), F.regexp_extract(t, r"^(-?[0-9]+)\.", 1)).otherwise(t)
 
 
-def lenient_double(col: Column | str) -> Column:
+def lenient_double(col: Column | str, data_type: DataType | None = None) -> Column:
     """Parse a number as double; bad text and NaN give null (kept, never zero)."""
     c = _col(col)
+    if isinstance(data_type, IntegralType):
+        return c.cast("double")
     return nan_to_null(c.try_cast("double"))
 
 
@@ -52,7 +54,10 @@ def lenient_long(col: Column | str) -> Column:
     return F.coalesce(c.try_cast("long"), c.try_cast("double").try_cast("long"))
 
 
-def zero_filled_long(col: Column | str) -> Column:
+def zero_filled_long(col: Column | str, data_type: DataType | None = None) -> Column:
     """Count as a long: parsed and truncated toward zero, null becomes 0,
-    negative values are kept."""
+    negative values are kept. With an integer ``data_type`` no parsing is
+    needed."""
+    if isinstance(data_type, IntegralType):
+        return F.coalesce(_col(col).cast("long"), F.lit(0).cast("long"))
     return F.coalesce(lenient_long(col), F.lit(0).cast("long"))

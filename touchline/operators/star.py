@@ -28,6 +28,19 @@ def _id(df: DataFrame, name: str) -> Column:
     return id_text(F.col(name), df.schema[name].dataType).alias(name)
 
 
+def _count(df: DataFrame, name: str) -> Column:
+    return zero_filled_long(F.col(name), df.schema[name].dataType).alias(name)
+
+
+def _number(df: DataFrame, name: str) -> Column:
+    return lenient_double(F.col(name), df.schema[name].dataType).alias(name)
+
+
+def _cleaned_date(name: str) -> Column:
+    """Date of a column already stripped by the cleaning step."""
+    return lenient_date(name, strip=False)
+
+
 def _lineage(df: DataFrame) -> list[Column]:
     return [F.col("_ingested_at")] if "_ingested_at" in df.columns else []
 
@@ -51,10 +64,10 @@ def conform_players(df: DataFrame) -> DataFrame:
         F.col("name"),
         standard_position("position").alias("position"),
         country_code("country_of_birth").alias("country_of_birth"),
-        lenient_date("date_of_birth").alias("date_of_birth"),
+        _cleaned_date("date_of_birth").alias("date_of_birth"),
         _id(df, "current_club_id"),
-        lenient_double("market_value_in_eur").alias("market_value_in_eur"),
-        lenient_double("height_in_cm").alias("height_in_cm"),
+        _number(df, "market_value_in_eur"),
+        _number(df, "height_in_cm"),
         F.col("foot"),
         *_lineage(df),
     )
@@ -84,7 +97,7 @@ def build_dim_competitions(competitions: DataFrame) -> DataFrame:
     """Competition dimension from cleaned competitions."""
     df = clean_table(competitions)
     return df.select(
-        _id(df, "competition_id"),
+        "competition_id",
         "name",
         "country_name",
         "type",
@@ -115,17 +128,17 @@ def build_dim_date(games: DataFrame, date_column: str = "date") -> DataFrame:
 def conform_appearances(df: DataFrame) -> DataFrame:
     """Project cleaned appearances into the appearance fact's columns."""
     return df.select(
-        _id(df, "appearance_id"),
+        "appearance_id",
         _id(df, "game_id"),
         _id(df, "player_id"),
         _id(df, "player_club_id"),
-        _id(df, "competition_id"),
-        lenient_date("date").alias("date"),
-        zero_filled_long("goals").alias("goals"),
-        zero_filled_long("assists").alias("assists"),
-        zero_filled_long("minutes_played").alias("minutes_played"),
-        zero_filled_long("yellow_cards").alias("yellow_cards"),
-        zero_filled_long("red_cards").alias("red_cards"),
+        "competition_id",
+        _cleaned_date("date").alias("date"),
+        _count(df, "goals"),
+        _count(df, "assists"),
+        _count(df, "minutes_played"),
+        _count(df, "yellow_cards"),
+        _count(df, "red_cards"),
         *_lineage(df),
     )
 
@@ -146,12 +159,12 @@ def match_outcome(home_goals: Column, away_goals: Column) -> Column:
 
 def conform_games(df: DataFrame) -> DataFrame:
     """Project cleaned game rows into the game fact's columns."""
-    hg = zero_filled_long("home_club_goals")
-    ag = zero_filled_long("away_club_goals")
-    date = lenient_date("date")
+    hg = zero_filled_long("home_club_goals", df.schema["home_club_goals"].dataType)
+    ag = zero_filled_long("away_club_goals", df.schema["away_club_goals"].dataType)
+    date = _cleaned_date("date")
     return df.select(
         _id(df, "game_id"),
-        _id(df, "competition_id"),
+        "competition_id",
         F.col("season").try_cast("long").alias("season"),
         date.alias("date"),
         _id(df, "home_club_id"),
@@ -177,7 +190,7 @@ def build_player_valuations(valuations: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "player_id": id_text(F.col("player_id"), df.schema["player_id"].dataType),
-            "date": lenient_date("date"),
-            "market_value_in_eur": lenient_double("market_value_in_eur"),
+            "date": _cleaned_date("date"),
+            "market_value_in_eur": lenient_double("market_value_in_eur", df.schema["market_value_in_eur"].dataType),
         }
     )

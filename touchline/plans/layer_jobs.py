@@ -7,6 +7,7 @@ tables were all stored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -38,6 +39,23 @@ GOLD_BUILDERS = {
 LAYER_ORDER = ("bronze", "quality", "silver", "gold")
 COMPLETE = "COMPLETE"
 
+# Tables of one layer are independent: their jobs are submitted together so
+# that small tables do not leave the cluster idle while a large one runs.
+PARALLEL_WRITES = 8
+
+
+def _store_all(store: TableStore, layer: str, builders: dict) -> dict[str, DataFrame]:
+    """Build and store each table of ``builders`` (name -> zero-argument
+    function giving the DataFrame) as a new version, concurrently."""
+
+    def one(name):
+        store.write(builders[name](), layer, name)
+        return name
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(one, builders))
+    return {name: store.read(layer, name) for name in builders}
+
 
 def land_bronze(
     store: TableStore,
@@ -48,11 +66,9 @@ def land_bronze(
 ) -> dict[str, DataFrame]:
     """Land each source table whole, with ``_ingested_at`` and
     ``_source_file``, as a new Bronze version. A missing source fails."""
-    out = {}
-    for name in tables:
-        df = read_source(store.spark, source_dir, name, fmt)
-        store.write(land(df, run_ts.isoformat(sep=" ")), "bronze", name)
-        out[name] = store.read("bronze", name)
+    stamp = run_ts.isoformat(sep=" ")
+    builders = {n: (lambda n=n: land(read_source(store.spark, source_dir, n, fmt), stamp)) for n in tables}
+    out = _store_all(store, "bronze", builders)
     store.mark("bronze", COMPLETE)
     return out
 
@@ -73,12 +89,12 @@ def check_bronze(store: TableStore, run_ts: datetime) -> DataFrame:
 def build_silver(store: TableStore, only=None) -> dict[str, DataFrame]:
     """Build the seven Silver tables from the stored Bronze tables and store
     each as a new version."""
-    out = {}
-    for name, (source, builder) in SILVER_BUILDERS.items():
-        if only is not None and name not in only:
-            continue
-        store.write(builder(store.read("bronze", source)), "silver", name)
-        out[name] = store.read("silver", name)
+    builders = {
+        name: (lambda s=source, b=builder: b(store.read("bronze", s)))
+        for name, (source, builder) in SILVER_BUILDERS.items()
+        if only is None or name in only
+    }
+    out = _store_all(store, "silver", builders)
     if only is None:
         store.mark("silver", COMPLETE)
     return out
@@ -86,10 +102,8 @@ def build_silver(store: TableStore, only=None) -> dict[str, DataFrame]:
 
 def build_gold(store: TableStore) -> dict[str, DataFrame]:
     """Build the three Gold marts from the stored Silver tables."""
-    out = {}
-    for name, (source, builder) in GOLD_BUILDERS.items():
-        store.write(builder(store.read("silver", source)), "gold", name)
-        out[name] = store.read("gold", name)
+    builders = {name: (lambda s=source, b=builder: b(store.read("silver", s))) for name, (source, builder) in GOLD_BUILDERS.items()}
+    out = _store_all(store, "gold", builders)
     store.mark("gold", COMPLETE)
     return out
 
@@ -239,12 +253,9 @@ def next_day_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     tables = {t: read_source(spark, sf_dir, t) for t in defaults.SOURCE_TABLES}
     nxt = next_day_snapshot(tables, read_source(spark, sf_dir, "player_snapshots"), read_source(spark, sf_dir, "game_feed_lines"))
-    staged = _TS(spark, f"{root}/incoming")
-    for name, df in nxt.items():
-        staged.write(df, "snapshot", name)
     snap_dir = f"{root}/day2-source"
-    for name in defaults.SOURCE_TABLES:
-        staged.read("snapshot", name).write.parquet(f"{snap_dir}/{name}.parquet")
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(lambda n: nxt[n].write.parquet(f"{snap_dir}/{n}.parquet"), defaults.SOURCE_TABLES))
     day2 = _TS(spark, f"{root}/day2")
     refresh(day2, snap_dir, datetime(2026, 5, 20))
     dim2 = day2.read("silver", "dim_players").select(*hist_cols)

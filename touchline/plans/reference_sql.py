@@ -21,12 +21,6 @@ def _date(x: str) -> str:
     return f"(CASE WHEN regexp_full_match({t}, '{ISO_DATE_PATTERN}') THEN try_cast(substr({t}, 1, 10) AS DATE) END)"
 
 
-def _idt(x: str) -> str:
-    """Text id: trimmed, with a whole-number decimal written as digits."""
-    t = _trim(x)
-    return f"(CASE WHEN regexp_full_match({t}, '-?[0-9]+\\.0+') THEN regexp_extract({t}, '^(-?[0-9]+)\\.', 1) ELSE {t} END)"
-
-
 def _position(x: str) -> str:
     whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in POSITION_MAP.items())
     return f"(CASE {_trim(x)} {whens} ELSE 'Unknown' END)"
@@ -98,7 +92,7 @@ FROM {_clean('clubs')}
 """
 
 DIM_COMPETITIONS_SQL = f"""
-SELECT {_idt('competition_id')} AS competition_id, name, country_name, type, confederation
+SELECT competition_id, name, country_name, type, confederation
 FROM {_clean('competitions')}
 """
 
@@ -112,9 +106,9 @@ FROM d WHERE date IS NOT NULL
 """
 
 FACT_APPEARANCES_SQL = f"""
-SELECT {_idt('appearance_id')} AS appearance_id, CAST(game_id AS VARCHAR) AS game_id,
+SELECT appearance_id, CAST(game_id AS VARCHAR) AS game_id,
        CAST(player_id AS VARCHAR) AS player_id, CAST(player_club_id AS VARCHAR) AS player_club_id,
-       {_idt('competition_id')} AS competition_id, {_date('date')} AS date,
+       competition_id, {_date('date')} AS date,
        coalesce(goals, 0) AS goals, coalesce(assists, 0) AS assists,
        coalesce(minutes_played, 0) AS minutes_played, coalesce(yellow_cards, 0) AS yellow_cards,
        coalesce(red_cards, 0) AS red_cards
@@ -122,7 +116,7 @@ FROM {_clean('appearances')}
 """
 
 FACT_GAMES_SQL = f"""
-SELECT CAST(game_id AS VARCHAR) AS game_id, {_idt('competition_id')} AS competition_id, season,
+SELECT CAST(game_id AS VARCHAR) AS game_id, competition_id, season,
        {_date('date')} AS date, CAST(home_club_id AS VARCHAR) AS home_club_id,
        CAST(away_club_id AS VARCHAR) AS away_club_id,
        coalesce(home_club_goals, 0) AS home_club_goals, coalesce(away_club_goals, 0) AS away_club_goals,
