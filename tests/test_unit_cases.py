@@ -1,5 +1,5 @@
-"""The reference project's own unit cases, restated against this library and
-independent of row order."""
+"""Small unit cases for cleaning, match outcome, season year, the four check
+kinds and the type 2 merge, independent of row order."""
 
 from datetime import date
 
