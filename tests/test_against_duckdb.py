@@ -14,7 +14,7 @@ from touchline.plans import (
     quality_jobs,
     star_jobs,
 )
-from touchline.plans.reference_sql import statements
+from touchline.plans.result_sql import statements
 from touchline.streaming import appearances_ingest, performance_stream, snapshot_history_stream
 
 MODULES = [

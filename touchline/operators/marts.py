@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.relational import trailing_mean, trailing_sum, unpivot_sides
+from touchline.operators.relational import unpivot_sides
+from touchline.operators.windows import DEFAULT_HOT_ROWS, trailing_aggregate
 
 
 def _year(col: str = "date"):
@@ -66,15 +67,15 @@ def club_season_performance(fact_games: DataFrame) -> DataFrame:
     )
 
 
-def player_valuation_trend(valuations: DataFrame, window_size: int = 3) -> DataFrame:
+def player_valuation_trend(valuations: DataFrame, window_size: int = 3, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Every valuation with the mean of the player's last three valuations up
-    to and including it (date, then value, nulls last)."""
-    order = [F.asc_nulls_last("date"), F.asc_nulls_last("market_value_in_eur")]
-    return valuations.select(
-        "player_id",
-        "date",
-        "market_value_in_eur",
-        trailing_mean("market_value_in_eur", ["player_id"], order, window_size).alias("rolling_average"),
+    to and including it (date, then value, nulls last). A player (or the
+    null player) with more than ``hot_rows`` valuations is spread over many
+    tasks."""
+    rows = valuations.select("player_id", "date", "market_value_in_eur")
+    order = [("date", True), ("market_value_in_eur", True)]
+    return trailing_aggregate(
+        rows, ["player_id"], order, "market_value_in_eur", window_size, "avg", "rolling_average", hot_rows
     )
 
 
@@ -163,31 +164,36 @@ def player_minutes_share(fact_appearances: DataFrame) -> DataFrame:
     per_player = df.groupBy(
         F.col("player_club_id").alias("club_id"), _year().alias("season_year"), "player_id"
     ).agg(F.sum("minutes_played").cast("long").alias("minutes"))
-    club_total = F.sum("minutes").over(Window.partitionBy("club_id", "season_year"))
-    return per_player.select(
+    # Club totals come from a second aggregation joined back on the club and
+    # year, rather than a window, so a club-year with very many players is
+    # spread by the join instead of sorted in one task.
+    totals = per_player.groupBy(F.col("club_id").alias("_club"), F.col("season_year").alias("_year")).agg(
+        F.sum("minutes").alias("_total")
+    )
+    j = per_player.join(
+        totals, (per_player["club_id"] == totals["_club"]) & (per_player["season_year"] == totals["_year"]), "inner"
+    )
+    return j.select(
         "club_id",
         "season_year",
         "player_id",
         "minutes",
-        F.when(club_total != 0, F.col("minutes") / club_total).alias("share"),
+        F.when(F.col("_total") != 0, F.col("minutes") / F.col("_total")).alias("share"),
     )
 
 
-def club_rolling_form(fact_games: DataFrame, last_n: int = 5) -> DataFrame:
-    """Points of each club's game and over its last five games up to it."""
+def club_rolling_form(fact_games: DataFrame, last_n: int = 5, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Points of each club's game and over its last five games up to it. A
+    club with more than ``hot_rows`` games is spread over many tasks."""
     sides = club_sides(fact_games.where(F.col("date").isNotNull())).where(F.col("club_id").isNotNull())
     sides = sides.withColumn(
         "points",
         F.when(F.col("result") == "win", F.lit(3)).when(F.col("result") == "draw", F.lit(1)).otherwise(F.lit(0)),
     )
-    order = [F.asc("date"), F.asc("game_id"), F.asc("points")]
-    return sides.select(
-        "club_id",
-        "game_id",
-        "date",
-        "points",
-        trailing_sum("points", ["club_id"], order, last_n).cast("int").alias("form_points"),
-    )
+    rows = sides.select("club_id", "game_id", "date", "points")
+    order = [("date", True), ("game_id", True), ("points", True)]
+    out = trailing_aggregate(rows, ["club_id"], order, "points", last_n, "sum", "form_points", hot_rows)
+    return out.withColumn("form_points", F.col("form_points").cast("int"))
 
 
 def unidentified_player_share(fact_appearances: DataFrame, placeholder_id: str = "0") -> DataFrame:
