@@ -179,7 +179,9 @@ def scd2_replay(
     incoming rows are ordered by date (the stored version first on a tie);
     an incoming row opens a version when it is the key's first row or its
     tracked values differ from the previous row. Each version ends where the
-    next one starts. Closed versions pass through untouched.
+    next one starts. Closed versions pass through untouched, and incoming
+    rows dated before a key's current version are ignored, so applying the
+    same snapshots again changes nothing.
     """
     at = batches[date_column].cast("date")
     hist_data, inc_data, data_cols = _align_history(history, batches.withColumn("_at", at).drop(date_column))
@@ -190,6 +192,11 @@ def scd2_replay(
     )
     inc = inc_data.select(*data_cols, F.col("_at").cast("date").alias("_at"), F.lit(1).alias("_src"))
     rows = cur.unionByName(inc)
+    # rows dated before a key's current version are already history
+    since = F.max(F.when(F.col("_src") == 0, F.col("_at"))).over(Window.partitionBy(*keys))
+    rows = rows.withColumn("_since", since)
+    rows = rows.where((F.col("_src") == 0) | F.col("_since").isNull() | (F.col("_at") >= F.col("_since")))
+    rows = rows.drop("_since")
     w = Window.partitionBy(*keys).orderBy("_at", "_src")
     first = F.lag(F.lit(1)).over(w).isNull()
     changed = F.lit(False)
