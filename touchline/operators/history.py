@@ -245,3 +245,20 @@ def as_of_lookup(
     d = facts[date_column]
     cond = (facts[key] == h["_hk"]) & (h["_from"] <= d) & (h["_to"].isNull() | (h["_to"] > d))
     return facts.join(h, cond, "left").drop("_hk", "_from", "_to")
+
+
+def apply_history_policy(
+    table_name: str,
+    history: DataFrame | None,
+    incoming: DataFrame,
+    as_of,
+    policies: dict[str, tuple[list[str], list[str]]],
+    order_by: list[str] | None = None,
+) -> DataFrame:
+    """Keep history of a table as its policy says: tables with a policy
+    ``(keys, tracked)`` get a type 2 merge; any other table is replaced by
+    the incoming snapshot."""
+    if table_name not in policies:
+        return incoming
+    keys, tracked = policies[table_name]
+    return scd2_merge(history, incoming, keys, tracked, as_of, order_by=order_by)

@@ -59,3 +59,8 @@ def unpivot_sides(df: DataFrame, sides: list[dict[str, Column]]) -> DataFrame:
     names = list(sides[0].keys())
     structs = [F.struct(*[side[n].alias(n) for n in names]) for side in sides]
     return df.select(F.inline(F.array(*structs)))
+
+
+def sort_nulls_last(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Ascending sort on ``columns``, nulls last (text sorts as text)."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in columns])

@@ -16,17 +16,24 @@ from pyspark.sql import functions as F
 
 from touchline import defaults
 from touchline.operators import marts, star
-from touchline.operators.history import scd2_merge, stamp_first_load
+from touchline.operators.history import apply_history_policy, stamp_first_load
+from touchline.operators.relational import sort_nulls_last
 from touchline.plans.common import job_store
 from touchline.plans.quality_jobs import run_checks, schema_contract
 from touchline.sources.store import TableStore
 from touchline.sources.tables import land, read_source
 
+def _sorted_dim_date(games: DataFrame) -> DataFrame:
+    """The date dimension stored in date order, so its files carry tight
+    date ranges for later filters."""
+    return sort_nulls_last(star.build_dim_date(games), ["date"])
+
+
 SILVER_BUILDERS = {
     "dim_players": ("players", star.build_dim_players),
     "dim_clubs": ("clubs", star.build_dim_clubs),
     "dim_competitions": ("competitions", star.build_dim_competitions),
-    "dim_date": ("games", star.build_dim_date),
+    "dim_date": ("games", _sorted_dim_date),
     "fact_appearances": ("appearances", star.build_fact_appearances),
     "fact_games": ("games", star.build_fact_games),
     "player_valuations": ("player_valuations", star.build_player_valuations),
@@ -81,6 +88,10 @@ def check_bronze(store: TableStore, run_ts: datetime) -> DataFrame:
     """Default quality checks on the landed tables (lineage left out); the
     JSON report is stored and failures never stop the refresh."""
     tables = {n: df.drop(*defaults.LINEAGE_COLUMNS) for n, df in landed_tables(store).items()}
+    schema = store.spark.createDataFrame(
+        schema_contract(tables), "table_name string, column_name string, present boolean"
+    )
+    store.write(schema, "quality", "schema_contract")
     results = run_checks(store, tables, run_ts)
     store.mark("quality", COMPLETE)
     return results
@@ -241,7 +252,7 @@ def next_day_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Day one through all layers with a first-load player history; then the
     next day's snapshot (the daily feeds applied) through Bronze, Silver,
     Gold and a history merge that keeps day one's versions."""
-    from touchline.plans.history_jobs import PLAYER_KEYS, PLAYER_TRACKED, store_history
+    from touchline.plans.history_jobs import store_history
     from touchline.sources.store import TableStore as _TS
 
     root = job_store(spark, "next-day").root
@@ -261,7 +272,7 @@ def next_day_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     dim2 = day2.read("silver", "dim_players").select(*hist_cols)
     deleted = day2.read("bronze", "players").select(F.col("player_id").cast("string").alias("_pid"), "is_deleted").dropDuplicates(["_pid"])
     incoming = dim2.join(deleted, dim2["player_id"] == deleted["_pid"], "left").drop("_pid").dropDuplicates()
-    merged = scd2_merge(history, incoming, PLAYER_KEYS, PLAYER_TRACKED, "2026-05-20")
+    merged = apply_history_policy("players", history, incoming, "2026-05-20", defaults.HISTORY_POLICIES)
     store_history(day2, merged)
     counts = stored_counts(day2, ALL_LAYER_TABLES)
     hist = day2.read("history", "player_history")
