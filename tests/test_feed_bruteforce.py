@@ -90,3 +90,11 @@ def test_feed_parse_matches_csv_module(spark, scale):
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g == w
+
+
+def test_large_files_scanned_in_ranges_give_the_same_records(spark):
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.01"), "game_feed_lines.parquet"))
+    plain_good, plain_bad = parse_csv_lines(lines)
+    split_good, split_bad = parse_csv_lines(lines, hot_rows=3)
+    for a, b in [(plain_good, split_good), (plain_bad, split_bad)]:
+        assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)

@@ -114,3 +114,66 @@ def trailing_aggregate(
         _distributed(heavy, keys, order, value, size, kind, out, partitions),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def _plain_prefix(df: DataFrame, keys, order: str, sums: dict, maxes: dict) -> DataFrame:
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    cols = {out: F.coalesce(F.sum(c).over(before), F.lit(0)) for out, c in sums.items()}
+    cols.update({out: F.max(c).over(upto) for out, c in maxes.items()})
+    return df.withColumns(cols)
+
+
+def _chunked_prefix(df: DataFrame, keys, order: str, sums: dict, maxes: dict, partitions: int) -> DataFrame:
+    sort = [F.asc_nulls_last(k) for k in keys] + [F.asc(order)]
+    s = df.repartitionByRange(partitions, *sort).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    s = s.checkpoint()
+    local = _plain_prefix(s, ["_pid", *keys], order, {f"_l_{o}": c for o, c in sums.items()}, {f"_l_{o}": c for o, c in maxes.items()})
+    summary = s.groupBy("_pid", *keys).agg(
+        *[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()],
+        *[F.max(c).alias(f"_t_{o}") for o, c in maxes.items()],
+    )
+    prior = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        F.col("_pid").alias("_cpid"),
+        *[F.col(k).alias(f"_c_{k}") for k in keys],
+        *[F.coalesce(F.sum(f"_t_{o}").over(prior), F.lit(0)).alias(f"_c_{o}") for o in sums],
+        *[F.max(f"_t_{o}").over(prior).alias(f"_c_{o}") for o in maxes],
+    )
+    cond = local["_pid"] == carry["_cpid"]
+    for k in keys:
+        cond = cond & local[k].eqNullSafe(carry[f"_c_{k}"])
+    # one row per (partition, key): bounded by partitions times the few hot
+    # keys each partition holds
+    j = local.join(F.broadcast(carry), cond, "left")
+    out = {o: F.col(f"_c_{o}") + F.col(f"_l_{o}") for o in sums}
+    out.update({o: F.greatest(F.col(f"_c_{o}"), F.col(f"_l_{o}")) for o in maxes})
+    return j.withColumns(out).select(*df.columns, *sums, *maxes)
+
+
+def prefix_scan(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    sums: dict[str, str] | None = None,
+    maxes: dict[str, str] | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """Running values within ``keys`` in ``order`` (unique within a key):
+    for each ``out: column`` of ``sums`` the sum over the rows strictly
+    before (0 for the first), and of ``maxes`` the maximum up to and
+    including the row. Keys with more than ``hot_rows`` rows are cut into
+    ranges scanned in parallel and joined up with each range's totals."""
+    sums, maxes = sums or {}, maxes or {}
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > hot_rows).select(*[F.col(k).alias(f"_hot_{k}") for k in keys])
+    if hot.isEmpty():
+        return _plain_prefix(df, keys, order, sums, maxes)
+    hot = F.broadcast(hot)
+    cold = df.join(hot, _key_match(df, hot, keys), "left_anti")
+    heavy = df.join(hot, _key_match(df, hot, keys), "left_semi")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _plain_prefix(cold, keys, order, sums, maxes).unionByName(
+        _chunked_prefix(heavy, keys, order, sums, maxes, partitions)
+    )

@@ -11,12 +11,13 @@ header by name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import lenient_date
 from touchline.functions.numbers import lenient_long
 from touchline.functions.text import NULL_TOKENS, strip_text
+from touchline.operators.windows import DEFAULT_HOT_ROWS, prefix_scan
 
 # One CSV field: quoted (inner quotes doubled) or unquoted without quotes
 # and commas.
@@ -42,37 +43,36 @@ GAME_FEED_COLUMNS = {
 }
 
 
-def assemble_records(lines: DataFrame, file_col="file_name", line_no_col="line_no", text_col="line") -> DataFrame:
+def assemble_records(
+    lines: DataFrame,
+    file_col="file_name",
+    line_no_col="line_no",
+    text_col="line",
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
     """Group physical lines into CSV records.
 
     Returns file_name, first_line, text (the record's lines joined by line
-    breaks) and header (the file's first line). Blank lines outside quotes
-    are skipped; copies of a (file, line number) count once.
+    breaks), header (the file's first line) and is_header. Blank lines
+    outside quotes are skipped; copies of a (file, line number) count once.
+    A file with more than ``hot_rows`` lines is scanned in parallel ranges.
     """
-    df = lines.dropDuplicates([file_col, line_no_col])
-    quotes = F.length(text_col) - F.length(F.replace(F.col(text_col), F.lit('"'), F.lit("")))
-    by_file = Window.partitionBy(file_col)
-    ordered = by_file.orderBy(line_no_col)
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    df = df.select(
-        F.col(file_col).alias("file_name"),
-        F.col(line_no_col).alias("line_no"),
-        F.col(text_col).alias("line"),
-        (F.coalesce(F.sum(quotes % 2).over(before), F.lit(0)) % 2 == 0).alias("_starts"),
-        F.min(line_no_col).over(by_file).alias("_header_line"),
+    df = lines.dropDuplicates([file_col, line_no_col]).select(
+        F.col(file_col).alias("file_name"), F.col(line_no_col).alias("line_no"), F.col(text_col).alias("line")
     )
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    df = df.withColumn("_odd", (quotes % 2).cast("long"))
+    df = prefix_scan(df, ["file_name"], "line_no", sums={"_quotes_before": "_odd"}, hot_rows=hot_rows)
+    df = df.withColumn("_starts", F.col("_quotes_before") % 2 == 0)
     df = df.where(~(F.col("_starts") & (strip_text("line") == "")))
-    upto = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    df = df.withColumn("first_line", F.max(F.when(F.col("_starts"), F.col("line_no"))).over(upto))
-    header = F.first(F.when(F.col("line_no") == F.col("_header_line"), F.col("line")), ignorenulls=True).over(
-        Window.partitionBy("file_name")
-    )
-    df = df.withColumn("_header", header)
+    df = df.withColumn("_start_line", F.when(F.col("_starts"), F.col("line_no")))
+    df = prefix_scan(df, ["file_name"], "line_no", maxes={"first_line": "_start_line"}, hot_rows=hot_rows)
+    # a file's header is its first line: one row per file, joined back
+    heads = df.groupBy(F.col("file_name").alias("_hf")).agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("_header_line"))
     records = df.groupBy("file_name", "first_line").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
-        F.first("_header").alias("header"),
-        F.first("_header_line").alias("_header_line"),
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
     )
+    records = records.join(heads, records["file_name"] == heads["_hf"], "inner")
     return records.select(
         "file_name",
         "first_line",
@@ -132,6 +132,6 @@ def parse_records(records: DataFrame, columns: dict[str, str] = GAME_FEED_COLUMN
     return good, bad
 
 
-def parse_csv_lines(lines: DataFrame, columns: dict[str, str] = GAME_FEED_COLUMNS):
+def parse_csv_lines(lines: DataFrame, columns: dict[str, str] = GAME_FEED_COLUMNS, hot_rows: int = DEFAULT_HOT_ROWS):
     """Lines of CSV files to (well-formed typed records, malformed records)."""
-    return parse_records(assemble_records(lines), columns)
+    return parse_records(assemble_records(lines, hot_rows=hot_rows), columns)
