@@ -64,8 +64,12 @@ def one_row_per_key(incoming: DataFrame, keys: list[str], order_by: list[str] |
     """One incoming row per key: the greatest ``order_by`` tuple wins. Without
     ``order_by`` a key on two different rows fails the job when it runs."""
     if order_by:
-        w = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(c) for c in order_by])
-        return incoming.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        # a partial aggregation: each task keeps its best row per key
+        cols = incoming.columns
+        best = incoming.groupBy(*keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*[F.col(c) for c in order_by])).alias("_best")
+        )
+        return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
     distinct = incoming.dropDuplicates()
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     guarded = F.when(n > 1, F.raise_error(F.lit("incoming rows repeat a key with different values"))).otherwise(

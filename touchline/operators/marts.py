@@ -259,3 +259,49 @@ def market_value_quantiles(dim_players: DataFrame, accuracy: int = 100000) -> Da
         F.percentile_approx(v, [0.5, 0.9], accuracy).alias("_q"),
     )
     return agg.select("position", "players", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def season_table(fact_games: DataFrame) -> DataFrame:
+    """League table per competition and season (the source season, the year
+    the July-June season starts): played, won, drawn, lost, goals for and
+    against, goal difference, points (3 a win, 1 a draw) and position
+    (points, then goal difference, then goals scored, then club id text).
+    Rows with a null competition, season or club are left out."""
+    df = fact_games.where(F.col("competition_id").isNotNull() & F.col("season").isNotNull())
+    outcome = F.col("match_outcome")
+
+    def side(club, gf, ga, win, loss):
+        return {
+            "competition_id": F.col("competition_id"),
+            "season": F.col("season"),
+            "club_id": F.col(club),
+            "goals_for": F.col(gf),
+            "goals_against": F.col(ga),
+            "result": F.when(outcome == win, "win").when(outcome == loss, "loss").otherwise("draw"),
+        }
+
+    sides = unpivot_sides(
+        df,
+        [
+            side("home_club_id", "home_club_goals", "away_club_goals", "home_win", "away_win"),
+            side("away_club_id", "away_club_goals", "home_club_goals", "away_win", "home_win"),
+        ],
+    ).where(F.col("club_id").isNotNull())
+    table = sides.groupBy("competition_id", "season", "club_id").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("result") == "win").alias("won"),
+        F.count_if(F.col("result") == "draw").alias("drawn"),
+        F.count_if(F.col("result") == "loss").alias("lost"),
+        F.sum("goals_for").cast("long").alias("goals_for"),
+        F.sum("goals_against").cast("long").alias("goals_against"),
+    )
+    table = table.withColumns(
+        {
+            "goal_difference": F.col("goals_for") - F.col("goals_against"),
+            "points": (F.col("won") * 3 + F.col("drawn")).cast("long"),
+        }
+    )
+    w = Window.partitionBy("competition_id", "season").orderBy(
+        F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), F.asc("club_id")
+    )
+    return table.withColumn("position", F.row_number().over(w))

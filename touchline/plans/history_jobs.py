@@ -111,6 +111,37 @@ def transfer_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def transfer_value_changes(history: DataFrame) -> DataFrame:
+    """Each club change in a player history with the market value of the
+    version before and of the version it opens."""
+    w = Window.partitionBy("player_id").orderBy("effective_date")
+    prev_club = F.lag("current_club_id").over(w)
+    df = history.select(
+        "player_id",
+        "effective_date",
+        "current_club_id",
+        "market_value_in_eur",
+        prev_club.alias("_prev_club"),
+        F.lag("market_value_in_eur").over(w).alias("_prev_value"),
+        F.lag(F.lit(1)).over(w).isNotNull().alias("_has_prev"),
+    )
+    moves = df.where(F.col("_has_prev") & ~F.col("current_club_id").eqNullSafe(F.col("_prev_club")))
+    return moves.select(
+        "player_id",
+        F.col("effective_date").alias("change_date"),
+        F.col("_prev_club").alias("from_club_id"),
+        F.col("current_club_id").alias("to_club_id"),
+        F.col("_prev_value").alias("value_before"),
+        F.col("market_value_in_eur").alias("value_after"),
+        (F.col("market_value_in_eur") - F.col("_prev_value")).alias("value_change"),
+    )
+
+
+def player_transfer_value_change(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Market value just before and just after every transfer in the player history."""
+    return transfer_value_changes(player_history_build(spark, sf_dir))
+
+
 def player_club_as_of_game(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each appearance since the history began with the player's club on the game date."""
     from touchline.operators.star import build_fact_appearances

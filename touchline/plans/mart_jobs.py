@@ -81,3 +81,8 @@ def distinct_players_per_competition_approx(spark: SparkSession, sf_dir: str) ->
 def market_value_quantiles_by_position(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated median and 90th percentile of market value per position."""
     return marts.market_value_quantiles(dim_players_build(spark, sf_dir))
+
+
+def club_season_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """League table per competition and July-June season."""
+    return marts.season_table(fact_games_build(spark, sf_dir))

@@ -493,6 +493,38 @@ FROM {_FA} f LEFT JOIN ({PLAYER_HISTORY_SQL}) h
 WHERE f.player_id IS NOT NULL AND f.date >= DATE '2026-05-19'
 """
 
+CLUB_SEASON_TABLE_SQL = f"""
+WITH s AS (
+  SELECT competition_id, season, home_club_id AS club_id, home_club_goals AS gf, away_club_goals AS ga,
+         CASE match_outcome WHEN 'home_win' THEN 'win' WHEN 'away_win' THEN 'loss' ELSE 'draw' END AS result
+  FROM {_FG} a
+  UNION ALL
+  SELECT competition_id, season, away_club_id, away_club_goals, home_club_goals,
+         CASE match_outcome WHEN 'away_win' THEN 'win' WHEN 'home_win' THEN 'loss' ELSE 'draw' END
+  FROM {_FG} b),
+t AS (
+  SELECT competition_id, season, club_id, CAST(count(*) AS BIGINT) AS played,
+         CAST(count(*) FILTER (WHERE result = 'win') AS BIGINT) AS won,
+         CAST(count(*) FILTER (WHERE result = 'draw') AS BIGINT) AS drawn,
+         CAST(count(*) FILTER (WHERE result = 'loss') AS BIGINT) AS lost,
+         CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+  FROM s WHERE competition_id IS NOT NULL AND season IS NOT NULL AND club_id IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT *, goals_for - goals_against AS goal_difference, won * 3 + drawn AS points,
+       CAST(row_number() OVER (PARTITION BY competition_id, season
+            ORDER BY won * 3 + drawn DESC, goals_for - goals_against DESC, goals_for DESC, club_id ASC) AS INTEGER) AS position
+FROM t
+"""
+
+PLAYER_TRANSFER_VALUE_CHANGE_SQL = f"""
+WITH h AS (SELECT *, lag(current_club_id) OVER w AS prev, lag(market_value_in_eur) OVER w AS prev_value,
+                  lag(1) OVER w AS has_prev
+           FROM ({PLAYER_HISTORY_SQL}) x WINDOW w AS (PARTITION BY player_id ORDER BY effective_date))
+SELECT player_id, effective_date AS change_date, prev AS from_club_id, current_club_id AS to_club_id,
+       prev_value AS value_before, market_value_in_eur AS value_after, market_value_in_eur - prev_value AS value_change
+FROM h WHERE has_prev IS NOT NULL AND current_club_id IS DISTINCT FROM prev
+"""
+
 _TABLE_COUNTS = {t: f"(SELECT count(*) FROM {t})" for t in SOURCE_COLUMNS}
 BRONZE_INGEST_SNAPSHOT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST({_TABLE_COUNTS[t]} AS BIGINT) AS row_count, "
@@ -595,4 +627,6 @@ def statements() -> dict[str, str]:
         "appearances_stream_ingest": RAW_APPEARANCES_SQL,
         "player_performance_stream": PLAYER_SEASON_PERFORMANCE_SQL,
         "snapshot_stream_history": PLAYER_HISTORY_SQL,
+        "club_season_table": CLUB_SEASON_TABLE_SQL,
+        "player_transfer_value_change": PLAYER_TRANSFER_VALUE_CHANGE_SQL,
     }
