@@ -41,6 +41,7 @@ HISTORY = {
     "transfer_events",
     "player_club_as_of_game",
     "snapshot_stream_history",
+    "player_transfer_value_change",
 }
 
 
