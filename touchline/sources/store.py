@@ -77,27 +77,38 @@ class TableStore:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _candidates(self, layer: str, name: str) -> list[str]:
+        return [v for v in list_dirs(self.spark, self.table_path(layer, name)) if v.startswith("v")]
+
+    def _complete(self, layer: str, name: str, version: str) -> bool:
+        return path_exists(self.spark, f"{self.table_path(layer, name)}/{version}/_SUCCESS")
+
     def versions(self, layer: str, name: str) -> list[str]:
         """Complete versions of a table, oldest first."""
-        base = self.table_path(layer, name)
-        return [
-            v
-            for v in list_dirs(self.spark, base)
-            if v.startswith("v") and path_exists(self.spark, f"{base}/{v}/_SUCCESS")
-        ]
+        return [v for v in self._candidates(layer, name) if self._complete(layer, name, v)]
+
+    def latest_version(self, layer: str, name: str) -> str | None:
+        """The newest complete version; markers are checked from the newest
+        back, so this stays cheap however many versions a table has."""
+        for v in reversed(self._candidates(layer, name)):
+            if self._complete(layer, name, v):
+                return v
+        return None
 
     def exists(self, layer: str, name: str) -> bool:
-        return bool(self.versions(layer, name))
+        return self.latest_version(layer, name) is not None
 
     def latest_path(self, layer: str, name: str) -> str:
-        vs = self.versions(layer, name)
-        if not vs:
+        v = self.latest_version(layer, name)
+        if v is None:
             raise FileNotFoundError(f"no stored version of {layer}/{name} under {self.root}")
-        return f"{self.table_path(layer, name)}/{vs[-1]}"
+        return f"{self.table_path(layer, name)}/{v}"
 
     def has_tag(self, layer: str, name: str, tag: str) -> bool:
         """Whether a complete version carrying ``tag`` exists."""
-        return any(v.endswith(f"-{tag}") for v in self.versions(layer, name))
+        return any(
+            self._complete(layer, name, v) for v in self._candidates(layer, name) if v.endswith(f"-{tag}")
+        )
 
     def tables(self, layer: str) -> list[str]:
         """Names of the tables stored in ``layer``."""

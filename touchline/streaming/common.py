@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources.store import TableStore, path_exists
@@ -41,11 +39,12 @@ def log_batch(store: TableStore, layer: str, df: DataFrame, batch_id: int) -> No
 
 
 def read_log(store: TableStore, layer: str) -> DataFrame | None:
-    """Every logged micro-batch, each once."""
-    parts = [store.read(layer, name) for name in store.tables(layer)]
-    if not parts:
+    """Every logged micro-batch, each once, as a single scan of the newest
+    complete attempt of each batch."""
+    paths = [store.latest_path(layer, name) for name in store.tables(layer)]
+    if not paths:
         return None
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return store.spark.read.parquet(*paths)
 
 
 def run_available(query_builder, checkpoint: str) -> None:
