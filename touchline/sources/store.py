@@ -136,3 +136,75 @@ class TableStore:
         if not fs.exists(p):
             return False
         return any(s.getPath().getName().startswith(f"_{marker}-") for s in fs.listStatus(p))
+
+
+class PartitionedTable:
+    """A table whose partitions are replaced batch by batch.
+
+    Each batch writes only the partitions it changes, with ``partitionBy``,
+    into its own folder ``batch=<tag>-<attempt>``; a batch counts once Spark
+    wrote its ``_SUCCESS`` marker. The table is, per partition, the newest
+    counted batch that wrote it. A batch that died half way is ignored and
+    its retry writes a fresh attempt folder, so nothing is overwritten or
+    deleted and a replayed batch can see that it already counted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part_col: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.part_col = part_col
+
+    def batches(self) -> list[str]:
+        """Counted batch folders, oldest first (tags sort in batch order)."""
+        return [
+            d
+            for d in list_dirs(self.spark, self.root)
+            if d.startswith("batch=") and path_exists(self.spark, f"{self.root}/{d}/_SUCCESS")
+        ]
+
+    def has_batch(self, tag: str) -> bool:
+        return any(d.startswith(f"batch={tag}-") for d in self.batches())
+
+    def write_batch(self, df: DataFrame, tag: str) -> None:
+        path = f"{self.root}/batch={tag}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
+
+    def part_paths(self, parts=None) -> list[str]:
+        """Newest counted folder of each partition (or of ``parts``)."""
+        wanted = None if parts is None else {f"{self.part_col}={p}" for p in parts}
+        newest = {}
+        for b in self.batches():
+            for p in list_dirs(self.spark, f"{self.root}/{b}"):
+                if p.startswith(f"{self.part_col}=") and (wanted is None or p in wanted):
+                    newest[p] = f"{self.root}/{b}/{p}"
+        return [newest[p] for p in sorted(newest)]
+
+    def log_paths(self, parts=None) -> list[str]:
+        """Every counted batch's folders of ``parts``, for a table used as an
+        append-only log (one counted attempt per batch tag)."""
+        wanted = None if parts is None else {f"{self.part_col}={p}" for p in parts}
+        seen, paths = set(), []
+        for b in self.batches():
+            tag = b[len("batch=") :].rsplit("-", 1)[0]
+            if tag in seen:
+                continue
+            seen.add(tag)
+            for p in list_dirs(self.spark, f"{self.root}/{b}"):
+                if p.startswith(f"{self.part_col}=") and (wanted is None or p in wanted):
+                    paths.append(f"{self.root}/{b}/{p}")
+        return paths
+
+    def read_log(self, schema, parts=None) -> DataFrame:
+        """All counted batches (or their given partitions) of an append-only log."""
+        return self._read(self.log_paths(parts), schema)
+
+    def read(self, schema, parts=None) -> DataFrame:
+        """The table (or the given partitions); empty with ``schema`` when
+        nothing is stored."""
+        return self._read(self.part_paths(parts), schema)
+
+    def _read(self, paths, schema) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.option("basePath", self.root).parquet(*paths)
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

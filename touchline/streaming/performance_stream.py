@@ -3,35 +3,45 @@
 Exact repeated rows are dropped by the stream's deduplication state, which
 spans all batches, so a copy arriving much later still counts once. Each
 micro-batch is cleaned and aggregated like the batch mart and added to the
-stored mart, written as a new version tagged with the batch id; a replayed
-batch finds its tag and is not added twice.
+stored mart; only the seasons the batch touches are rewritten, in a folder
+tagged with the batch id, so a replayed batch finds its tag and is not
+added twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from touchline.operators.cleaning import drop_all_null_rows, strip_strings
 from touchline.operators.marts import player_season_performance
 from touchline.operators.star import conform_appearances
 from touchline.plans.common import job_store
-from touchline.sources.store import TableStore
+from touchline.sources.store import PartitionedTable, TableStore
 from touchline.sources.tables import source_path
 from touchline.streaming.common import batch_tag, read_stream, run_available
 
 MART_KEYS = ["player_id", "season_year"]
 MART_SUMS = ["total_goals", "total_assists", "total_minutes", "matches_played"]
+MART_SCHEMA = StructType(
+    [StructField("player_id", StringType()), StructField("season_year", IntegerType())]
+    + [StructField(c, LongType()) for c in MART_SUMS]
+)
 
 
-def merge_into_mart(store: TableStore, delta: DataFrame, tag: str) -> None:
-    """Add per-key sums of ``delta`` to the stored mart (new version)."""
-    if store.has_tag("gold", "player_performance", tag):
+def merge_into_mart(mart: PartitionedTable, delta: DataFrame, tag: str) -> None:
+    """Add per-key sums of ``delta`` to the stored mart, rewriting only the
+    years the batch touches (late rows of an old season rewrite that season)."""
+    if mart.has_batch(tag):
         return
-    if store.exists("gold", "player_performance"):
-        delta = store.read("gold", "player_performance").unionByName(delta)
-    merged = delta.groupBy(*MART_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in MART_SUMS])
-    store.write(merged, "gold", "player_performance", tag=tag)
+    # the distinct years of one batch: a handful of values
+    years = [r[0] for r in delta.select("season_year").distinct().collect()]
+    if not years:
+        return
+    current = mart.read(MART_SCHEMA, parts=years)
+    merged = current.unionByName(delta).groupBy(*MART_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in MART_SUMS])
+    mart.write_batch(merged, tag)
 
 
 def performance_stream(
@@ -44,16 +54,20 @@ def performance_stream(
     """Update the stored mart with every appearance file not seen yet."""
     stream = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     distinct_rows = stream.dropDuplicates()
+    mart = PartitionedTable(spark, store.table_path("gold", "player_performance"), "season_year")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        tag = batch_tag(batch_id)
+        if mart.has_batch(tag):
+            return
         facts = conform_appearances(drop_all_null_rows(strip_strings(batch)))
-        merge_into_mart(store, player_season_performance(facts), batch_tag(batch_id))
+        delta = player_season_performance(facts).select(*[f.name for f in MART_SCHEMA.fields])
+        # the batch runs once, into a staged table the later steps read
+        store.write(delta, "staging", f"performance-{tag}")
+        merge_into_mart(mart, store.read("staging", f"performance-{tag}"), tag)
 
     run_available(distinct_rows.writeStream.foreachBatch(apply), checkpoint)
-    if not store.exists("gold", "player_performance"):
-        empty = conform_appearances(spark.createDataFrame([], stream.schema))
-        return player_season_performance(empty)
-    return store.read("gold", "player_performance")
+    return mart.read(MART_SCHEMA)
 
 
 def player_performance_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

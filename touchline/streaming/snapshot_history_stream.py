@@ -6,12 +6,16 @@ Instead every batch is logged, and the players it touches are rebuilt from
 the start rows and all their logged lines with :func:`scd2_replay`; other
 players' versions are kept. The result depends only on which lines have
 arrived, so a replayed batch changes nothing.
+
+The log and the history are split into buckets by a hash of the player id:
+a batch reads and rewrites only the buckets of the players it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from touchline.functions.numbers import id_text
 from touchline.operators.history import scd2_replay
@@ -24,34 +28,67 @@ from touchline.plans.history_jobs import (
     history_start,
     latest_feed_rows,
 )
-from touchline.sources.store import TableStore
+from touchline.sources.store import PartitionedTable, TableStore
 from touchline.sources.tables import source_path
-from touchline.streaming.common import batch_tag, log_batch, read_log, read_stream, run_available
+from touchline.streaming.common import batch_tag, read_stream, run_available
+
+BUCKETS = 64
+START_TAG = "a000000000000"
+
+
+def bucket(player_id: Column) -> Column:
+    """Bucket of a text player id."""
+    return F.pmod(F.xxhash64(player_id), F.lit(BUCKETS)).cast("int")
+
 
+class HistoryStreamState:
+    """Stored start rows, feed log and history of one history stream."""
 
-def start_history(store: TableStore, players: DataFrame, as_of: str = HISTORY_START) -> None:
-    """Store the start rows and the first history version, once."""
-    if not store.exists("history", "start"):
-        store.write(history_start(build_dim_players(players), as_of), "history", "start")
-    if not store.exists("history", "player_history"):
-        store.write(store.read("history", "start"), "history", "player_history")
+    def __init__(self, store: TableStore):
+        self.store = store
+        self.history = PartitionedTable(store.spark, store.table_path("history", "player_history"), "_bucket")
+        self.log = PartitionedTable(store.spark, store.table_path("feed_log", "player_snapshots"), "_bucket")
 
+    def start(self, players: DataFrame, as_of: str = HISTORY_START) -> None:
+        """Store the start rows and the first history version, once."""
+        if not self.store.exists("history", "start"):
+            start = history_start(build_dim_players(players), as_of)
+            self.store.write(start.withColumn("_bucket", bucket(F.col("player_id"))), "history", "start")
+        if not self.history.batches():
+            self.history.write_batch(self.store.read("history", "start"), START_TAG)
 
-def apply_feed_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    def history_schema(self):
+        return self.store.read("history", "start").schema
+
+    def current(self) -> DataFrame:
+        return self.history.read(self.history_schema()).drop("_bucket")
+
+
+def apply_feed_batch(state: HistoryStreamState, batch: DataFrame, batch_id: int) -> None:
     tag = batch_tag(batch_id)
-    if store.has_tag("history", "player_history", tag):
+    if state.history.has_batch(tag):
+        return
+    pid = id_text(F.col("player_id"), batch.schema["player_id"].dataType)
+    if not state.log.has_batch(tag):
+        state.log.write_batch(batch.withColumn("_bucket", bucket(pid)), tag)
+    log_schema = StructType(batch.schema.fields + [StructField("_bucket", IntegerType())])
+    logged = [p for p in state.log.log_paths() if f"/batch={tag}-" in p]
+    this = state.store.spark.read.option("basePath", state.log.root).parquet(*logged) if logged else None
+    if this is None:
         return
-    log_batch(store, "feed_log", batch, batch_id)
-    lines = read_log(store, "feed_log")
-    touched = batch.select(id_text(F.col("player_id"), batch.schema["player_id"].dataType).alias("_pid")).distinct()
-    start = store.read("history", "start")
-    old = store.read("history", "player_history")
-    own_start = start.join(touched, start["player_id"] == touched["_pid"], "left_semi")
-    feed = latest_feed_rows(lines)
-    own_feed = feed.join(touched, feed["player_id"] == touched["_pid"], "left_semi")
-    rebuilt = scd2_replay(own_start, own_feed, PLAYER_KEYS, PLAYER_TRACKED, "snapshot_date")
-    kept = old.join(touched, old["player_id"] == touched["_pid"], "left_anti")
-    store.write(kept.unionByName(rebuilt.select(*old.columns)), "history", "player_history", tag=tag)
+    touched = this.select(id_text(F.col("player_id"), batch.schema["player_id"].dataType).alias("_pid")).distinct()
+    # at most BUCKETS values
+    buckets = [r[0] for r in touched.select(bucket(F.col("_pid"))).distinct().collect()]
+    lines = state.log.read_log(log_schema, parts=buckets).drop("_bucket")
+    lines = lines.join(touched, id_text(lines["player_id"], lines.schema["player_id"].dataType) == touched["_pid"], "left_semi")
+    start = state.store.read("history", "start")
+    start = start.join(touched, start["player_id"] == touched["_pid"], "left_semi").drop("_bucket")
+    rebuilt = scd2_replay(start, latest_feed_rows(lines), PLAYER_KEYS, PLAYER_TRACKED, "snapshot_date")
+    schema = state.history_schema()
+    base = state.history.read(schema, parts=buckets)
+    kept = base.join(touched, base["player_id"] == touched["_pid"], "left_anti")
+    rebuilt = rebuilt.withColumn("_bucket", bucket(F.col("player_id"))).select(*schema.fieldNames())
+    state.history.write_batch(kept.unionByName(rebuilt), tag)
 
 
 def history_stream(
@@ -63,10 +100,11 @@ def history_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply every feed file not seen yet to the stored player history."""
-    start_history(store, players)
+    state = HistoryStreamState(store)
+    state.start(players)
     stream = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(lambda b, i: apply_feed_batch(store, b, i)), checkpoint)
-    return store.read("history", "player_history")
+    run_available(stream.writeStream.foreachBatch(lambda b, i: apply_feed_batch(state, b, i)), checkpoint)
+    return state.current()
 
 
 def snapshot_stream_history(spark: SparkSession, sf_dir: str) -> DataFrame:
