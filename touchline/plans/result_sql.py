@@ -525,6 +525,78 @@ SELECT player_id, effective_date AS change_date, prev AS from_club_id, current_c
 FROM h WHERE has_prev IS NOT NULL AND current_club_id IS DISTINCT FROM prev
 """
 
+_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_NULL_TOKENS = "('', 'NA', 'N/A', 'NULL', 'None', 'nan')"
+
+
+def _unquote(x: str) -> str:
+    return f"(CASE WHEN {x} LIKE '\"%' THEN replace(substr({x}, 2, length({x}) - 2), '\"\"', '\"') ELSE {x} END)"
+
+
+def _feed_int(x: str) -> str:
+    t = _trim(x)
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) "
+        f"ELSE TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS BIGINT) END)"
+    )
+
+
+_FEED_COLUMNS = [
+    ("game_id", "long"), ("competition_id", "string"), ("season", "long"), ("round", "string"),
+    ("date", "date"), ("home_club_id", "long"), ("away_club_id", "long"), ("home_club_goals", "long"),
+    ("away_club_goals", "long"), ("home_club_name", "string"), ("away_club_name", "string"),
+    ("attendance", "long"), ("competition_type", "string"),
+]
+
+
+def _feed_value(name: str, kind: str) -> str:
+    v = f"vals[list_position(hnames, '{name}')]"
+    if kind == "long":
+        return f"{_feed_int(v)} AS {name}"
+    if kind == "date":
+        return f"{_date(v)} AS {name}"
+    return f"{v} AS {name}"
+
+
+GAME_FEED_CSV_PARSE_SQL = f"""
+WITH l AS (SELECT DISTINCT file_name, line_no, line FROM game_feed_lines),
+q AS (SELECT *, (length(line) - length(replace(line, '"', ''))) % 2 AS odd FROM l),
+p AS (SELECT *, coalesce(sum(odd) OVER (PARTITION BY file_name ORDER BY line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 = 0 AS starts FROM q),
+p2 AS (SELECT * FROM p WHERE NOT (starts AND {_trim('line')} = '')),
+r AS (SELECT *, max(CASE WHEN starts THEN line_no END) OVER (PARTITION BY file_name ORDER BY line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS first_line FROM p2),
+h AS (SELECT file_name, arg_min(line, line_no) AS header, min(line_no) AS header_line FROM p2 GROUP BY 1),
+rec AS (SELECT file_name, first_line, string_agg(line, chr(10) ORDER BY line_no) AS text FROM r GROUP BY 1, 2),
+b AS (SELECT rec.*, h.header FROM rec JOIN h USING (file_name) WHERE rec.first_line <> h.header_line),
+f AS (SELECT file_name, first_line,
+             regexp_extract_all(',' || text, ',({_FIELD})', 1) AS raw,
+             regexp_full_match(text, '(?:{_FIELD})(?:,(?:{_FIELD}))*') AS valid,
+             list_transform(regexp_extract_all(',' || header, ',({_FIELD})', 1), lambda x: {_trim(_unquote('x'))}) AS hnames
+      FROM b),
+v AS (SELECT *, list_transform(raw, lambda x: CASE WHEN x LIKE '"%' THEN {_unquote('x')}
+                                             WHEN x IN {_NULL_TOKENS} THEN NULL ELSE x END) AS vals
+      FROM f WHERE valid AND len(raw) = 13)
+SELECT file_name, first_line, {", ".join(_feed_value(n, k) for n, k in _FEED_COLUMNS)}
+FROM v
+"""
+
+GAME_FEED_UPSERT_SQL = f"""
+WITH rec AS (SELECT * FROM ({GAME_FEED_CSV_PARSE_SQL}) x WHERE game_id IS NOT NULL),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY file_name DESC, first_line DESC) AS rn
+                       FROM rec) WHERE rn = 1),
+feed AS (
+  SELECT CAST(game_id AS VARCHAR) AS game_id, {_trim('competition_id')} AS competition_id, season, date,
+         CAST(home_club_id AS VARCHAR) AS home_club_id, CAST(away_club_id AS VARCHAR) AS away_club_id,
+         coalesce(home_club_goals, 0) AS home_club_goals, coalesce(away_club_goals, 0) AS away_club_goals,
+         CASE WHEN coalesce(home_club_goals, 0) > coalesce(away_club_goals, 0) THEN 'home_win'
+              WHEN coalesce(home_club_goals, 0) < coalesce(away_club_goals, 0) THEN 'away_win' ELSE 'draw' END AS match_outcome,
+         CAST(year(date) AS INTEGER) AS season_year
+  FROM win)
+SELECT * FROM {_FG} g WHERE game_id NOT IN (SELECT game_id FROM feed)
+UNION ALL SELECT * FROM feed
+"""
+
 _TABLE_COUNTS = {t: f"(SELECT count(*) FROM {t})" for t in SOURCE_COLUMNS}
 BRONZE_INGEST_SNAPSHOT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST({_TABLE_COUNTS[t]} AS BIGINT) AS row_count, "
@@ -628,5 +700,8 @@ def statements() -> dict[str, str]:
         "player_performance_stream": PLAYER_SEASON_PERFORMANCE_SQL,
         "snapshot_stream_history": PLAYER_HISTORY_SQL,
         "club_season_table": CLUB_SEASON_TABLE_SQL,
+        "game_feed_csv_parse": GAME_FEED_CSV_PARSE_SQL,
+        "game_feed_upsert": GAME_FEED_UPSERT_SQL,
+        "game_feed_stream_upsert": GAME_FEED_UPSERT_SQL,
         "player_transfer_value_change": PLAYER_TRANSFER_VALUE_CHANGE_SQL,
     }
