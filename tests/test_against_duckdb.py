@@ -15,7 +15,7 @@ from touchline.plans import (
     star_jobs,
 )
 from touchline.plans.result_sql import statements
-from touchline.streaming import appearances_ingest, performance_stream, snapshot_history_stream
+from touchline.streaming import appearances_ingest, game_feed_stream, performance_stream, snapshot_history_stream
 
 MODULES = [
     cleaning_jobs,
@@ -26,6 +26,7 @@ MODULES = [
     quality_jobs,
     star_jobs,
     appearances_ingest,
+    game_feed_stream,
     performance_stream,
     snapshot_history_stream,
 ]
