@@ -5,7 +5,7 @@ plain SQL so the Spark jobs can be compared with an independent engine.
 
 from __future__ import annotations
 
-from touchline.defaults import COUNTRY_CODES, POSITION_MAP
+from touchline.defaults import COUNTRY_CODES, POSITION_MAP, REQUIRED_COLUMNS
 from touchline.functions.dates import ISO_DATE_PATTERN
 from touchline.functions.text import WHITESPACE
 
@@ -597,6 +597,13 @@ SELECT * FROM {_FG} g WHERE game_id NOT IN (SELECT game_id FROM feed)
 UNION ALL SELECT * FROM feed
 """
 
+BRONZE_SCHEMA_CONTRACT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, EXISTS (SELECT 1 FROM information_schema.columns "
+    f"WHERE table_name = '{t}' AND column_name = '{c}') AS present"
+    for t, cols in REQUIRED_COLUMNS.items()
+    for c in cols
+)
+
 _TABLE_COUNTS = {t: f"(SELECT count(*) FROM {t})" for t in SOURCE_COLUMNS}
 BRONZE_INGEST_SNAPSHOT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST({_TABLE_COUNTS[t]} AS BIGINT) AS row_count, "
@@ -700,6 +707,7 @@ def statements() -> dict[str, str]:
         "player_performance_stream": PLAYER_SEASON_PERFORMANCE_SQL,
         "snapshot_stream_history": PLAYER_HISTORY_SQL,
         "club_season_table": CLUB_SEASON_TABLE_SQL,
+        "bronze_schema_contract": BRONZE_SCHEMA_CONTRACT_SQL,
         "game_feed_csv_parse": GAME_FEED_CSV_PARSE_SQL,
         "game_feed_upsert": GAME_FEED_UPSERT_SQL,
         "game_feed_stream_upsert": GAME_FEED_UPSERT_SQL,
