@@ -64,3 +64,13 @@ def unpivot_sides(df: DataFrame, sides: list[dict[str, Column]]) -> DataFrame:
 def sort_nulls_last(df: DataFrame, columns: list[str]) -> DataFrame:
     """Ascending sort on ``columns``, nulls last (text sorts as text)."""
     return df.orderBy(*[F.asc_nulls_last(c) for c in columns])
+
+
+def distinct_union(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows of either key set (null equals null)."""
+    return a.unionByName(b).distinct()
+
+
+def difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows of ``a`` not in ``b`` (null equals null)."""
+    return a.subtract(b.select(*a.columns))

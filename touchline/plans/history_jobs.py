@@ -10,7 +10,7 @@ from touchline import defaults
 from touchline.functions.numbers import id_text, lenient_double
 from touchline.functions.text import strip_text
 from touchline.operators import history as h
-from touchline.operators.relational import align_to, latest_per_key
+from touchline.operators.relational import align_to, difference, latest_per_key, union_all_by_name
 from touchline.operators.star import build_dim_players, country_code, standard_position
 from touchline.plans.common import job_store, src
 from touchline.sources.store import TableStore
@@ -159,7 +159,7 @@ def append_feed_rows(players: DataFrame, snapshots: DataFrame) -> DataFrame:
     target = players.withColumn("is_deleted", F.lit(None).cast("boolean"))
     shared = [c for c in snapshots.columns if c in target.columns]
     feed = align_to(snapshots.select(*shared), target.schema, extra_last=False)
-    return target.unionByName(feed)
+    return union_all_by_name(target, feed)
 
 
 def snapshot_batch_append(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -215,8 +215,10 @@ def new_player_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     agg = per_day.groupBy("player_id").agg(
         F.min("snapshot_date").alias("first_seen"), F.count(F.lit(1)).alias("days")
     )
-    known = players.where(F.col("player_id").isNotNull()).select(F.col("player_id").alias("_pk")).distinct()
-    return agg.join(known, agg["player_id"] == known["_pk"], "left_anti")
+    feed_ids = snaps.select("player_id").where(F.col("player_id").isNotNull())
+    known = players.select("player_id").where(F.col("player_id").isNotNull())
+    new_ids = difference(feed_ids, known).withColumnRenamed("player_id", "_new")
+    return agg.join(new_ids, agg["player_id"] == new_ids["_new"], "left_semi")
 
 
 VALUATION_KEYS, VALUATION_TRACKED = defaults.HISTORY_POLICIES["player_valuations"]
