@@ -72,5 +72,7 @@ def distinct_union(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def difference(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct rows of ``a`` not in ``b`` (null equals null)."""
-    return a.subtract(b.select(*a.columns))
+    """Distinct rows of ``a`` not in ``b`` (null equals null). Each side is
+    made distinct first, so copies of one row collapse in the map-side
+    aggregation before anything is joined."""
+    return a.distinct().subtract(b.select(*a.columns).distinct())
