@@ -95,3 +95,11 @@ def test_upsert_replaces_and_inserts(spark):
     assert got["7"].home_club_goals == 3
     twice = upsert_games(once, good)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_empty_first_field_is_kept(spark):
+    # invented lines: a record whose game id is missing
+    rows = [("c.csv", 1, HEADER), ("c.csv", 2, ",GB1,2025,1. Matchday,2026-05-19,1,2,0,0,A,B,1,other"), ("c.csv", 3, ",,,,,,,,,,,,")]
+    good, bad = parse_csv_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    got = sorted((r.first_line, r.game_id, r.competition_id) for r in good.collect())
+    assert got == [(2, None, "GB1"), (3, None, None)] and bad.count() == 0

@@ -22,7 +22,9 @@ from touchline.operators.windows import DEFAULT_HOT_ROWS, prefix_scan
 # One CSV field: quoted (inner quotes doubled) or unquoted without quotes
 # and commas.
 FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-FIELD_SPLIT = r'(?:^|,)(' + FIELD + r')'
+# Every field is matched with the comma before it (a comma is put in front
+# of the record), so no match is empty and an empty first field is kept.
+FIELD_SPLIT = r',(' + FIELD + r')'
 WELL_FORMED = r'^(?:' + FIELD + r')(?:,(?:' + FIELD + r'))*$'
 
 # Columns of an incoming game file and their types.
@@ -84,7 +86,7 @@ def assemble_records(
 
 def split_fields(text: Column) -> Column:
     """The raw fields of a record (quoted fields still quoted)."""
-    return F.regexp_extract_all(text, F.lit(FIELD_SPLIT), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_SPLIT), 1)
 
 
 def field_value(raw: Column, null_tokens=NULL_TOKENS) -> Column:
