@@ -154,12 +154,15 @@ class PartitionedTable:
         self.root = root.rstrip("/")
         self.part_col = part_col
 
-    def batches(self) -> list[str]:
-        """Counted batch folders, oldest first (tags sort in batch order)."""
+    def batches(self, before: str | None = None) -> list[str]:
+        """Counted batch folders, oldest first (tags sort in batch order);
+        with ``before``, only batches whose tag sorts before it."""
         return [
             d
             for d in list_dirs(self.spark, self.root)
-            if d.startswith("batch=") and path_exists(self.spark, f"{self.root}/{d}/_SUCCESS")
+            if d.startswith("batch=")
+            and (before is None or d[len("batch=") :].rsplit("-", 1)[0] < before)
+            and path_exists(self.spark, f"{self.root}/{d}/_SUCCESS")
         ]
 
     def has_batch(self, tag: str) -> bool:
@@ -169,11 +172,12 @@ class PartitionedTable:
         path = f"{self.root}/batch={tag}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
 
-    def part_paths(self, parts=None) -> list[str]:
-        """Newest counted folder of each partition (or of ``parts``)."""
+    def part_paths(self, parts=None, before: str | None = None) -> list[str]:
+        """Newest counted folder of each partition (or of ``parts``), as of
+        the batches before ``before`` when given."""
         wanted = None if parts is None else {f"{self.part_col}={p}" for p in parts}
         newest = {}
-        for b in self.batches():
+        for b in self.batches(before):
             for p in list_dirs(self.spark, f"{self.root}/{b}"):
                 if p.startswith(f"{self.part_col}=") and (wanted is None or p in wanted):
                     newest[p] = f"{self.root}/{b}/{p}"
@@ -198,10 +202,10 @@ class PartitionedTable:
         """All counted batches (or their given partitions) of an append-only log."""
         return self._read(self.log_paths(parts), schema)
 
-    def read(self, schema, parts=None) -> DataFrame:
-        """The table (or the given partitions); empty with ``schema`` when
-        nothing is stored."""
-        return self._read(self.part_paths(parts), schema)
+    def read(self, schema, parts=None, before: str | None = None) -> DataFrame:
+        """The table (or the given partitions, as of the batches before
+        ``before``); empty with ``schema`` when nothing is stored."""
+        return self._read(self.part_paths(parts, before), schema)
 
     def _read(self, paths, schema) -> DataFrame:
         if not paths:

@@ -1,46 +1,115 @@
 """Incoming game files parsed and upserted into the stored game fact as
 their lines stream in.
 
-A file's lines may arrive over several micro-batches. Each batch is logged;
-the files it touches are re-parsed from all their logged lines, replacing
-those files' earlier records and quarantined records; the stored game table
-is then the base game fact with every parsed record upserted. A replayed
-batch finds its tag and changes nothing.
+A file's lines may arrive over several micro-batches, so each batch is
+logged and the files it touches are parsed again from all their logged
+lines. Their records replace those files' earlier records (and quarantined
+records). The game ids those records carried before or carry now are then
+settled: the record of the greatest file name and first line wins, and an
+id left without any record falls back to its row in the base game fact.
+
+Log and records are split into buckets by a hash of the file name and the
+game table by a hash of the game id, so a batch reads and rewrites only the
+buckets it touches. What is stored is tagged with the batch id; a replayed
+batch sees its tag and reads the state as it was before that batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from touchline.operators.relational import distinct_union
 from touchline.operators.star import build_fact_games
 from touchline.plans.common import job_store, src
-from touchline.plans.feed_jobs import upsert_games
+from touchline.plans.feed_jobs import FACT_GAME_COLUMNS, feed_to_fact
 from touchline.sources.feed import parse_csv_lines
-from touchline.sources.store import TableStore
+from touchline.sources.store import PartitionedTable, TableStore
 from touchline.sources.tables import source_path
-from touchline.streaming.common import batch_tag, log_batch, read_log, read_stream, run_available
+from touchline.streaming.common import batch_tag, read_stream, run_available
+
+BUCKETS = 64
+START_TAG = "a000000000000"
+
+
+def bucket(col: Column) -> Column:
+    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
+
+
+def _with_bucket(schema: StructType) -> StructType:
+    return StructType([f for f in schema.fields if f.name != "_bucket"] + [StructField("_bucket", IntegerType())])
+
 
+def _values(df: DataFrame, col: str) -> list:
+    # bucket numbers only: at most BUCKETS values
+    return [r[0] for r in df.select(col).distinct().collect()]
 
-def _replace_files(store: TableStore, layer: str, name: str, fresh: DataFrame, touched: DataFrame, tag: str) -> None:
-    if store.exists(layer, name):
-        old = store.read(layer, name)
-        fresh = old.join(touched, "file_name", "left_anti").unionByName(fresh)
-    store.write(fresh, layer, name, tag=tag)
 
+class FeedStreamState:
+    """Stored log, records, quarantine and game table of one feed stream."""
 
-def apply_lines_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    def __init__(self, store: TableStore):
+        spark = store.spark
+        self.store = store
+        self.log = PartitionedTable(spark, store.table_path("feed_log", "game_feed_lines"), "_bucket")
+        self.records = PartitionedTable(spark, store.table_path("feed", "game_records"), "_bucket")
+        self.quarantine = PartitionedTable(spark, store.table_path("quarantine", "game_records"), "_bucket")
+        self.games = PartitionedTable(spark, store.table_path("silver", "fact_games"), "_bucket")
+
+    def start(self, games: DataFrame) -> None:
+        if not self.store.exists("silver", "base_games"):
+            base = build_fact_games(games).select(*FACT_GAME_COLUMNS)
+            self.store.write(base.withColumn("_bucket", bucket(F.col("game_id"))), "silver", "base_games")
+        if not self.games.batches():
+            self.games.write_batch(self.store.read("silver", "base_games"), START_TAG)
+
+    def base(self) -> DataFrame:
+        return self.store.read("silver", "base_games")
+
+    def current(self) -> DataFrame:
+        return self.games.read(self.base().schema).drop("_bucket")
+
+
+def apply_lines_batch(state: FeedStreamState, batch: DataFrame, batch_id: int) -> None:
     tag = batch_tag(batch_id)
-    if store.has_tag("silver", "fact_games", tag):
+    if state.games.has_batch(tag):
+        return
+    spark = state.store.spark
+    if not state.log.has_batch(tag):
+        state.log.write_batch(batch.withColumn("_bucket", bucket(F.col("file_name"))), tag)
+    logged = [p for p in state.log.log_paths() if f"/batch={tag}-" in p]
+    if not logged:
         return
-    log_batch(store, "feed_log", batch, batch_id)
-    touched = batch.select("file_name").distinct()
-    lines = read_log(store, "feed_log").join(touched, "file_name", "left_semi")
+    this = spark.read.option("basePath", state.log.root).parquet(*logged)
+    touched = this.select("file_name").distinct()
+    file_buckets = _values(this, "_bucket")
+    log_schema = _with_bucket(batch.schema)
+    lines = state.log.read_log(log_schema, parts=file_buckets).drop("_bucket").join(touched, "file_name", "left_semi")
     good, bad = parse_csv_lines(lines)
-    if not store.has_tag("feed", "game_records", tag):
-        _replace_files(store, "feed", "game_records", good, touched, tag)
-        _replace_files(store, "quarantine", "game_records", bad, touched, tag)
-    records = store.read("feed", "game_records")
-    store.write(upsert_games(store.read("silver", "base_games"), records), "silver", "fact_games", tag=tag)
+    good = good.withColumn("_bucket", bucket(F.col("file_name")))
+    bad = bad.withColumn("_bucket", bucket(F.col("file_name")))
+    rec_schema, bad_schema = good.schema, bad.schema
+    before_rec = state.records.read(rec_schema, parts=file_buckets, before=tag)
+    if not state.records.has_batch(tag):
+        state.records.write_batch(before_rec.join(touched, "file_name", "left_anti").unionByName(good), tag)
+        old_bad = state.quarantine.read(bad_schema, parts=file_buckets, before=tag)
+        state.quarantine.write_batch(old_bad.join(touched, "file_name", "left_anti").unionByName(bad), tag)
+    # game ids whose winner may change: those of the touched files, before and now
+    old_ids = before_rec.join(touched, "file_name", "left_semi").select("game_id")
+    affected = distinct_union(old_ids, good.select("game_id")).where(F.col("game_id").isNotNull())
+    affected = affected.select(F.col("game_id").cast("string").alias("_id"))
+    records = state.records.read(rec_schema).drop("_bucket")
+    records = records.join(affected, records["game_id"].cast("string") == affected["_id"], "left_semi")
+    winners = feed_to_fact(records)
+    winners = winners.withColumn("_bucket", bucket(F.col("game_id")))
+    game_buckets = [r[0] for r in affected.select(bucket(F.col("_id"))).distinct().collect()]
+    base = state.base()
+    current = state.games.read(base.schema, parts=game_buckets, before=tag)
+    kept = current.join(affected, current["game_id"] == affected["_id"], "left_anti")
+    fallback = base.join(affected, base["game_id"] == affected["_id"], "left_semi")
+    fallback = fallback.join(winners.select(F.col("game_id").alias("_w")), F.col("game_id") == F.col("_w"), "left_anti")
+    state.games.write_batch(kept.unionByName(winners.select(*base.columns)).unionByName(fallback), tag)
 
 
 def game_feed_stream(
@@ -52,13 +121,11 @@ def game_feed_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upsert every feed file not seen yet into the stored game fact."""
-    if not store.exists("silver", "base_games"):
-        store.write(build_fact_games(games), "silver", "base_games")
+    state = FeedStreamState(store)
+    state.start(games)
     stream = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(lambda b, i: apply_lines_batch(store, b, i)), checkpoint)
-    if not store.exists("silver", "fact_games"):
-        return store.read("silver", "base_games")
-    return store.read("silver", "fact_games")
+    run_available(stream.writeStream.foreachBatch(lambda b, i: apply_lines_batch(state, b, i)), checkpoint)
+    return state.current()
 
 
 def game_feed_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
