@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -170,7 +171,10 @@ class PartitionedTable:
 
     def write_batch(self, df: DataFrame, tag: str) -> None:
         path = f"{self.root}/batch={tag}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
+        # one task per partition value writes it: one file per partition,
+        # not one per task and partition
+        out = df.repartition(F.col(self.part_col))
+        out.write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
 
     def part_paths(self, parts=None, before: str | None = None) -> list[str]:
         """Newest counted folder of each partition (or of ``parts``), as of

@@ -29,7 +29,8 @@ from touchline.sources.store import PartitionedTable, TableStore
 from touchline.sources.tables import source_path
 from touchline.streaming.common import batch_tag, read_stream, run_available
 
-BUCKETS = 64
+# Buckets per stored table; a batch rewrites only the buckets it touches.
+BUCKETS = 32
 START_TAG = "a000000000000"
 
 
