@@ -55,3 +55,18 @@ def test_csv_snapshot_round_trip(spark, scale):
     for t, df in tables.items():
         back = read_csv_table(spark, paths[t], schema=df.schema)
         _same(back, df)
+
+
+def test_refresh_from_a_csv_snapshot_matches_parquet(spark):
+    sf = data_dir("sf0.001")
+    folder = os.path.join(tempfile.mkdtemp(prefix="touchline-csv-"), "snapshot")
+    export_csv_snapshot({t: read_source(spark, sf, t) for t in SOURCE_TABLES}, folder)
+    from_csv, from_parquet = _store(spark), _store(spark)
+    refresh(from_csv, folder, RUN, fmt="csv")
+    refresh(from_parquet, sf, RUN)
+    for t in SOURCE_TABLES:
+        _same(from_csv.read("bronze", t).drop("_source_file"), from_parquet.read("bronze", t).drop("_source_file"))
+    # every stored table is the same, apart from where it was read from
+    for layer, names in [("silver", SILVER_BUILDERS), ("gold", GOLD_BUILDERS)]:
+        for name in names:
+            _same(from_csv.read(layer, name).drop("_source_file"), from_parquet.read(layer, name).drop("_source_file"))

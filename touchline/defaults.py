@@ -39,6 +39,38 @@ COUNTRY_CODES = {
 
 SOURCE_TABLES = ("players", "games", "appearances", "clubs", "competitions", "player_valuations")
 
+# Types of the source columns, applied by name when a snapshot arrives as CSV.
+SOURCE_SCHEMAS = {
+    "players": (
+        "player_id bigint, name string, position string, sub_position string, current_club_id bigint, "
+        "current_club_name string, current_club_domestic_competition_id string, country_of_birth string, "
+        "country_of_citizenship string, date_of_birth string, foot string, height_in_cm double, "
+        "market_value_in_eur double, last_season bigint"
+    ),
+    "games": (
+        "game_id bigint, competition_id string, season bigint, round string, date string, home_club_id bigint, "
+        "away_club_id bigint, home_club_goals bigint, away_club_goals bigint, home_club_position bigint, "
+        "away_club_position bigint, home_club_name string, away_club_name string, attendance bigint, "
+        "referee string, competition_type string"
+    ),
+    "appearances": (
+        "appearance_id string, game_id bigint, player_id bigint, player_club_id bigint, "
+        "player_current_club_id bigint, date string, player_name string, competition_id string, "
+        "yellow_cards bigint, red_cards bigint, goals bigint, assists bigint, minutes_played bigint"
+    ),
+    "clubs": (
+        "club_id bigint, name string, domestic_competition_id string, squad_size bigint, average_age double, "
+        "stadium_name string, stadium_seats bigint, coach_name string, last_season bigint"
+    ),
+    "competitions": (
+        "competition_id string, name string, country_name string, type string, confederation string, sub_type string"
+    ),
+    "player_valuations": (
+        "player_id bigint, date string, market_value_in_eur bigint, current_club_name string, "
+        "current_club_id bigint, player_club_domestic_competition_id string"
+    ),
+}
+
 # Columns the Silver and Gold layers need from each Bronze table.
 REQUIRED_COLUMNS = {
     "players": ["player_id", "name", "position", "current_club_id"],

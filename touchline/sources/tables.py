@@ -39,12 +39,19 @@ def source_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
-def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """A source table ``<base>/<name>.<fmt>`` (file or folder), read by
-    column name. A missing table raises an error."""
+    column name. CSV may also sit in a folder ``<base>/<name>``; it is read
+    by header and typed by name with ``schema`` (default: the football
+    source types). A missing table raises an error."""
     path = source_path(base, name, fmt)
     if fmt == "csv":
-        return read_csv_table(spark, path)
+        from touchline.defaults import SOURCE_SCHEMAS
+        from touchline.sources.store import path_exists
+
+        if not path_exists(spark, path) and path_exists(spark, f"{base.rstrip('/')}/{name}"):
+            path = f"{base.rstrip('/')}/{name}"
+        return read_csv_table(spark, path, schema=schema or SOURCE_SCHEMAS.get(name))
     return spark.read.format(fmt).load(path)
 
 
