@@ -70,3 +70,11 @@ def test_refresh_from_a_csv_snapshot_matches_parquet(spark):
     for layer, names in [("silver", SILVER_BUILDERS), ("gold", GOLD_BUILDERS)]:
         for name in names:
             _same(from_csv.read(layer, name).drop("_source_file"), from_parquet.read(layer, name).drop("_source_file"))
+
+
+def test_csv_whole_decimal_ids_keep_their_value(spark, tmp_path):
+    path = str(tmp_path / "t.csv")
+    with open(path, "w") as f:
+        f.write('id,name\n631.0,"A, B"\n,C\nx,D\n')
+    rows = read_csv_table(spark, path, schema="id bigint, name string").collect()
+    assert sorted(((r.id, r.name) for r in rows), key=str) == sorted([(631, "A, B"), (None, "C"), (None, "D")], key=str)

@@ -73,14 +73,22 @@ def read_csv_table(spark: SparkSession, path: str, schema=None, tokens_as_null=F
         return df
     from pyspark.sql.types import StructType, _parse_datatype_string
 
+    from pyspark.sql.types import IntegralType
+
+    from touchline.functions.numbers import lenient_long
+
     st = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
     have = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name).try_cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in st.fields
-        ]
-    )
+
+    def typed(f):
+        if f.name not in have:
+            return F.lit(None).cast(f.dataType)
+        if isinstance(f.dataType, IntegralType):
+            # whole numbers written as decimals ("631.0") keep their value
+            return lenient_long(F.col(f.name)).try_cast(f.dataType)
+        return F.col(f.name).try_cast(f.dataType)
+
+    return df.select(*[typed(f).alias(f.name) for f in st.fields])
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
