@@ -86,14 +86,17 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
+#: A scattered 64-bit value for every byte, to be summed by ``RangeHash``.
+BYTE_VALUES = mix64(np.arange(1, 257, dtype=np.uint64))
+
+
 class RangeHash:
-    """64-bit hashes of many byte ranges of one array, in time linear in the
-    array: a polynomial prefix sum over random byte values, brought to a
-    common power with the inverse of the base, then mixed."""
+    """64-bit hashes of many ranges of one array of 64-bit values, in time
+    linear in the array: a polynomial prefix sum, brought to a common power
+    with the inverse of the base, then mixed."""
 
     _BASE = 0x9E3779B97F4A7C15 | 1
     _INVERSE = pow(_BASE, -1, 1 << 64)
-    _VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     _up = _down = np.ones(1, dtype=np.uint64)
 
     @classmethod
@@ -104,11 +107,10 @@ class RangeHash:
             cls._up = np.concatenate([cls._up, cls._up * up])
             cls._down = np.concatenate([cls._down, cls._down * down])
 
-    def __init__(self, data: np.ndarray, values: np.ndarray | None = None):
-        self._powers(len(data) + 1)
-        terms = (self._VALUES[data] if values is None else values) * self._up[: len(data)]
-        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(terms, out=self.sums[1:])
+    def __init__(self, values: np.ndarray):
+        self._powers(len(values) + 1)
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * self._up[: len(values)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         raw = (self.sums[ends] - self.sums[starts]) * self._down[starts]

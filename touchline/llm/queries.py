@@ -12,7 +12,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import decontamination, language, mixing, simhash, token_store
+from touchline.llm import (
+    decontamination,
+    language,
+    mixing,
+    parsing,
+    recompression,
+    simhash,
+    suffix_index,
+    tag_paths,
+    token_store,
+)
 from touchline.session import new_work_dir
 
 #: The tokenizer used for output, a file in the folder TOKENIZER_DIR names.
@@ -86,3 +96,29 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_language_model(docs, ~held_out)
     found = language.identify_languages(docs, model)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    texts = tag_paths.extract_main_text(table(spark, folder, "pages"), keep=("url",))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def fingerprint_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how like they stay to those of the
+    same texts with their last third replaced."""
+    return parsing.edit_likeness(table(spark, folder, "documents"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur
+    anywhere else."""
+    cleaned = suffix_index.remove_repeated_bytes(table(spark, folder, "documents"), width=400)
+    return cleaned.drop("kept")
+
+
+def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without sequences of 20 words that an
+    earlier place already has."""
+    cleaned = recompression.remove_repeated_words(table(spark, folder, "documents"), width=20)
+    return cleaned.drop("kept")

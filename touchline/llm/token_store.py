@@ -10,8 +10,10 @@ decoding what stands before it.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -91,49 +93,64 @@ class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across
     white space, remembering the ids of words it has met.
 
-    New words are encoded together, kept apart by one of the tokenizer's own
-    special tokens. The memory is emptied when it holds ``CACHED_WORDS``.
+    New words are encoded many at a time with a space between them; the
+    offsets of the tokens tell whose they are. If the tokenizer is seen to
+    split ASCII letters from the punctuation after them, such words go to its
+    vocabulary model piece by piece, so that ``The``, ``the`` and ``the,``
+    share work. The memory is emptied when it holds ``CACHED_WORDS``.
     """
 
+    _PIECES = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.marks = [t.content for t in added.values()]
-        self.mark_id, mark = next(iter(added.items()))
-        self.mark = mark.content
-        self.known: dict[str, bytes] = {}  # word -> its ids as 32-bit integers
+        self.model = self.tokenizer.model
+        self.known: dict[str, bytes] = {"": b""}  # word -> its ids as 32-bit integers
+        self.splits = self._ids("Ab,.") == self._piece("ab") + self._piece(",.")
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _plain(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+    def _piece(self, piece: str) -> bytes:
+        ids = self.known.get(piece)
+        if ids is None:
+            ids = self.known[piece] = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+        return ids
 
     def _learn(self, words: list[str]) -> None:
-        marked = {w for w in words if any(m in w for m in self.marks)}
-        self.known.update((w, self._plain(w).tobytes()) for w in marked)
-        words = [w for w in words if w not in marked]
-        for a in range(0, len(words), 4096):
-            some = words[a : a + 4096]
-            ids = self._plain(self.mark.join(some))
-            stops = np.flatnonzero(ids == self.mark_id)
-            ids = ids.tobytes()
-            firsts, ends = [0, *(4 * stops + 4).tolist()], [*(4 * stops).tolist(), len(ids)]
-            self.known.update((w, ids[i:j]) for w, i, j in zip(some, firsts, ends))
+        if self.splits:
+            rest = []
+            for word in words:
+                if parts := self._PIECES.fullmatch(word):
+                    self.known[word] = self._piece(parts[1].lower()) + self._piece(parts[2])
+                else:
+                    rest.append(word)
+            words = rest
+        for a in range(0, len(words), 128):
+            some = words[a : a + 128]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ends = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1)
+            begins = np.array(found.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
+            cuts = (4 * np.searchsorted(begins, ends)).tolist()
+            ids = np.array(found.ids, dtype=np.uint32).tobytes()
+            self.known.update((w, ids[i:j]) for w, i, j in zip(some, [0, *cuts], cuts))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.known = {"": b""}
         split = []
         for text in texts:
             for space in "\t\n\v\f\r":
                 text = text.replace(space, " ")
             split.append(text.split(" "))
-        new = {w for words in split for w in words if w not in self.known}
+        new = set().union(*split).difference(self.known)
         if new:
             self._learn(sorted(new))
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in words]), dtype=np.uint32) for words in split]
+        ids_of = self.known.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, words)), dtype=np.uint32) for words in split]
 
 
 _encoders: dict[str, WordEncoder] = {}
