@@ -16,6 +16,7 @@ from touchline.llm import (
     decontamination,
     language,
     mixing,
+    neural_lm,
     parsing,
     recompression,
     simhash,
@@ -122,3 +123,11 @@ def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
     earlier place already has."""
     cleaned = recompression.remove_repeated_words(table(spark, folder, "documents"), width=20)
     return cleaned.drop("kept")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all documents under models learned from four
+    fifths of them; ``held_out`` marks the fifth that was not learned from."""
+    docs = table(spark, folder, "documents")
+    scores = neural_lm.score_documents(docs, F.coalesce(id_remainder(5) != 1, F.lit(True)))
+    return scores.withColumn("held_out", ~F.col("learned")).drop("learned")
