@@ -74,18 +74,20 @@ class LogBilinearModel:
         return np.where(self.common[at] == words, self.own[at], ending)
 
     def copy(self) -> LogBilinearModel:
-        return replace(self, **{n: getattr(self, n).copy() for n in _LEARNED})
+        """A model to train, in single precision."""
+        return replace(self, **{n: getattr(self, n).astype(np.float32) for n in _LEARNED})
 
     def train(self, one: np.ndarray, two: np.ndarray, then: np.ndarray, seed: int, rate: float, squares: dict) -> None:
         """One pass of noise-contrastive steps over (context, class) triples,
         in place. ``squares`` keeps the sums of squared slopes that scale the
         steps."""
         random = np.random.default_rng(seed)
-        logs = np.log(NOISE * self.share)
+        logs = np.log(NOISE * self.share).astype(np.float32)
         order = random.permutation(len(then))
 
         def scatter(index, weights):
-            return np.stack([np.bincount(index, weights=w, minlength=CLASSES) for w in weights.T], axis=1)
+            columns = np.ascontiguousarray(weights.T, dtype=np.float64)
+            return np.stack([np.bincount(index, weights=w, minlength=CLASSES) for w in columns], axis=1)
 
         for a in range(0, len(then), BATCH):
             rows = order[a : a + BATCH]
@@ -200,14 +202,14 @@ def _fit(texts: DataFrame, model: LogBilinearModel) -> LogBilinearModel:
 
         def run(batches, model=model, epoch=epoch):
             own, total = model.copy(), 0
-            squares = {n: np.full(getattr(model, n).shape, 1e-6) for n in _LEARNED}
+            squares = {n: np.full(getattr(model, n).shape, 1e-6, dtype=np.float32) for n in _LEARNED}
             for k, piece in enumerate(text_slices(batches, "text")):
                 words, endings, rows = _tokens(piece.column("text"))
                 classes = model.classes(words, endings)
                 own.train(*_contexts(classes, rows), classes, 1000 * epoch + k, RATE / (1 + epoch), squares)
                 total += len(classes)
             if total:
-                values = np.concatenate([getattr(own, n).ravel() for n in _LEARNED])
+                values = np.concatenate([getattr(own, n).ravel().astype(np.float64) for n in _LEARNED])
                 yield pa.record_batch(
                     [pa.array(np.arange(len(values))), pa.array(values * total), pa.array(np.full(len(values), float(total)))],
                     names=["place", "value", "weight"],
