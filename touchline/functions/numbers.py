@@ -39,19 +39,27 @@ def id_text(col: Column | str, data_type: DataType | None = None) -> Column:
     return F.when(t.rlike(r"^-?[0-9]+\.0+$"), F.regexp_extract(t, r"^(-?[0-9]+)\.", 1)).otherwise(t)
 
 
+def _parsed_double(c: Column) -> Column:
+    """Text as a double. Spark's cast also takes a type suffix, as in ``5d``,
+    which is no number in data."""
+    return F.when(~c.cast("string").rlike(r"[0-9.][dDfF]\s*$"), c.try_cast("double"))
+
+
 def lenient_double(col: Column | str, data_type: DataType | None = None) -> Column:
     """Parse a number as double; bad text and NaN give null (kept, never zero)."""
     c = _col(col)
     if isinstance(data_type, IntegralType):
         return c.cast("double")
-    return nan_to_null(c.try_cast("double"))
+    if isinstance(data_type, (DoubleType, FloatType)):
+        return nan_to_null(c.cast("double"))
+    return nan_to_null(_parsed_double(c))
 
 
 def lenient_long(col: Column | str) -> Column:
     """Parse a number and truncate it toward zero ('2.0' gives 2, '-2.7'
     gives -2); bad text gives null."""
     c = _col(col)
-    return F.coalesce(c.try_cast("long"), c.try_cast("double").try_cast("long"))
+    return F.coalesce(c.try_cast("long"), _parsed_double(c).try_cast("long"))
 
 
 def zero_filled_long(col: Column | str, data_type: DataType | None = None) -> Column:

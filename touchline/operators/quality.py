@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from touchline.operators.relational import missing_keys
 
+RESULT_SCHEMA = (
+    "table_name string, check_type string, column_name string, passed boolean, failed_count bigint, total_rows bigint"
+)
 RESULT_COLUMNS = ["table_name", "check_type", "column_name", "passed", "failed_count", "total_rows"]
 
 
@@ -120,7 +123,10 @@ def check_duplicates(df: DataFrame, table_name: str, key_columns: list[str]) ->
 
 
 def union_results(results: list[DataFrame | None]) -> DataFrame:
+    """All results as one table, empty if no rule applied."""
     present = [r for r in results if r is not None]
+    if not present:
+        return SparkSession.active().createDataFrame([], RESULT_SCHEMA)
     return reduce(lambda a, b: a.unionByName(b), present)
 
 

@@ -18,7 +18,7 @@ from touchline import defaults
 from touchline.operators import marts, star
 from touchline.operators.history import apply_history_policy, stamp_first_load
 from touchline.operators.relational import sort_nulls_last
-from touchline.plans.common import job_store
+from touchline.plans.common import job_store, src
 from touchline.plans.quality_jobs import run_checks, schema_contract
 from touchline.sources.store import TableStore
 from touchline.sources.tables import land, read_source
@@ -181,10 +181,9 @@ def bronze_ingest_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze_schema_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Required columns present in each landed table (schemas only, no scan)."""
-    store = job_store(spark, "bronze")
-    landed = land_bronze(store, sf_dir, datetime.now())
-    rows = schema_contract(landed)
+    """Required columns present in each table as it would be landed (landing
+    keeps a table's columns); reads schemas only."""
+    rows = schema_contract({t: src(spark, sf_dir, t) for t in defaults.REQUIRED_COLUMNS})
     return spark.createDataFrame(rows, "table_name string, column_name string, present boolean")
 
 

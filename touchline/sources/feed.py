@@ -20,12 +20,13 @@ from touchline.functions.text import NULL_TOKENS, strip_text
 from touchline.operators.windows import DEFAULT_HOT_ROWS, prefix_scan
 
 # One CSV field: quoted (inner quotes doubled) or unquoted without quotes
-# and commas.
-FIELD = r'"(?:[^"]|"")*"|[^,"]*'
+# and commas. Possessive repeats keep the match from recursing, however long
+# a field is.
+FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 # Every field is matched with the comma before it (a comma is put in front
 # of the record), so no match is empty and an empty first field is kept.
 FIELD_SPLIT = r',(' + FIELD + r')'
-WELL_FORMED = r'^(?:' + FIELD + r')(?:,(?:' + FIELD + r'))*$'
+WELL_FORMED = r'^(?:' + FIELD + r')(?:,(?:' + FIELD + r'))*+$'
 
 # Columns of an incoming game file and their types.
 GAME_FEED_COLUMNS = {

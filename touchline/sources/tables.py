@@ -62,7 +62,8 @@ def read_sources(spark: SparkSession, base: str, names, fmt: str = "parquet") ->
 def read_csv_table(spark: SparkSession, path: str, schema=None, tokens_as_null=False) -> DataFrame:
     """Read CSV by header name. With ``schema`` (a DDL string or StructType)
     columns are typed by name after reading, never by position: the text is
-    read first and then cast with ``try_cast``."""
+    read first and then cast with ``try_cast``. Columns that the schema doesn't
+    know stay text at the end; those the file lacks stay absent."""
     raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     df = raw.select(
         *[F.when(F.col(c) == EMPTY_SENTINEL, F.lit("")).otherwise(F.col(c)).alias(c) for c in raw.columns]
@@ -81,14 +82,14 @@ def read_csv_table(spark: SparkSession, path: str, schema=None, tokens_as_null=F
     have = set(df.columns)
 
     def typed(f):
-        if f.name not in have:
-            return F.lit(None).cast(f.dataType)
         if isinstance(f.dataType, IntegralType):
             # whole numbers written as decimals ("631.0") keep their value
             return lenient_long(F.col(f.name)).try_cast(f.dataType)
         return F.col(f.name).try_cast(f.dataType)
 
-    return df.select(*[typed(f).alias(f.name) for f in st.fields])
+    known = {f.name for f in st.fields}
+    extra = [F.col(c) for c in df.columns if c not in known]
+    return df.select(*[typed(f).alias(f.name) for f in st.fields if f.name in have], *extra)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
