@@ -77,7 +77,7 @@ def test_valuation_history_versions(spark):
 def test_next_day_refresh_keeps_history(spark):
     sf = data_dir("sf0.001")
     rows = {(r.layer, r.table_name): r.row_count for r in layer_jobs.next_day_refresh(spark, sf).collect()}
-    assert len(rows) == 17
+    assert len(rows) == 18
     assert rows[("history", "player_history")] >= rows[("silver", "dim_players")] - 1
     restarted = {(r.layer, r.table_name): (r.row_count, r.rerun) for r in layer_jobs.refresh_restart_after_stop(spark, sf).collect()}
     full = {(r.layer, r.table_name): r.row_count for r in layer_jobs.full_refresh_run(spark, sf).collect()}

@@ -12,7 +12,7 @@ def _literal_map(mapping: Mapping[str, str]) -> Column:
     pairs = []
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
-    return F.create_map(*pairs)
+    return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
 
 
 def map_with_default(col: Column | str, mapping: Mapping[str, str], default: str) -> Column:

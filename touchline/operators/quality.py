@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from touchline.operators.cleaning import data_columns, drop_exact_duplicates
 from touchline.operators.relational import missing_keys
 
 RESULT_SCHEMA = (
@@ -182,6 +183,41 @@ def report_document(results: DataFrame, run_date: str) -> DataFrame:
     )
 
 
+def _screen(df: DataFrame, key: str, rules: list[tuple[str, Column]], marks: list[tuple[DataFrame, Column]] = ()) -> DataFrame:
+    """Distinct rows of ``df`` (lineage aside) with ``broken_rules``, the
+    names of the rules each breaks, and ``quarantined``, whether there are
+    any. A ``key`` that several different rows share breaks a rule of its
+    own. ``marks`` are (table, condition) pairs joined before the rules."""
+    rows = drop_exact_duplicates(df, data_columns(df))
+    shared = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    shared = shared.select(F.col(key).alias("_shared"), F.lit(True).alias("_is_shared"))
+    out = rows.join(shared, F.col(key).eqNullSafe(F.col("_shared")), "left")
+    for table, condition in marks:
+        out = out.join(table, condition, "left")
+    rules = [*rules, (f"shared_{key}", F.col("_is_shared"))]
+    names = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))
+    return out.select(*df.columns, names.alias("broken_rules")).withColumn("quarantined", F.size("broken_rules") > 0)
+
+
+def screen_appearances(appearances: DataFrame, players: DataFrame) -> DataFrame:
+    """Appearances with the trust rules each breaks: no player or game id,
+    negative minutes or goals, an unknown player, an id on different rows."""
+    known = players.where(F.col("player_id").isNotNull()).select(F.col("player_id").alias("_player")).distinct()
+    rules = [
+        ("null_player_id", F.col("player_id").isNull()),
+        ("null_game_id", F.col("game_id").isNull()),
+        ("negative_minutes", F.col("minutes_played") < 0),
+        ("negative_goals", F.col("goals") < 0),
+        ("orphan_player", F.col("player_id").isNotNull() & F.col("_player").isNull()),
+    ]
+    return _screen(appearances, "appearance_id", rules, [(known, F.col("player_id") == F.col("_player"))])
+
+
+def screen_games(games: DataFrame) -> DataFrame:
+    """Games with the trust rules each breaks: no id, an id on different rows."""
+    return _screen(games, "game_id", [("null_game_id", F.col("game_id").isNull())])
+
+
 def rule_violations(
     appearances: DataFrame,
     players: DataFrame,

@@ -22,6 +22,7 @@ from touchline.functions.mapping import map_with_default, map_with_passthrough
 from touchline.functions.numbers import id_text, lenient_double, zero_filled_long
 from touchline.functions.text import strip_text
 from touchline.operators.cleaning import clean_table
+from touchline.settings import RefreshSettings
 
 
 def _id(df: DataFrame, name: str) -> Column:
@@ -45,25 +46,25 @@ def _lineage(df: DataFrame) -> list[Column]:
     return [F.col("_ingested_at")] if "_ingested_at" in df.columns else []
 
 
-def standard_position(col: Column | str) -> Column:
+def standard_position(col: Column | str, positions=POSITION_MAP, other: str = POSITION_DEFAULT) -> Column:
     """Raw position label to the standard taxonomy (trimmed, case-sensitive)."""
     c = F.col(col) if isinstance(col, str) else col
-    return map_with_default(strip_text(c), POSITION_MAP, POSITION_DEFAULT)
+    return map_with_default(strip_text(c), positions, other)
 
 
-def country_code(col: Column | str) -> Column:
+def country_code(col: Column | str, countries=COUNTRY_CODES) -> Column:
     """Known country name to its code (trimmed, case-sensitive); others kept."""
     c = F.col(col) if isinstance(col, str) else col
-    return map_with_passthrough(strip_text(c), COUNTRY_CODES)
+    return map_with_passthrough(strip_text(c), countries)
 
 
-def conform_players(df: DataFrame) -> DataFrame:
+def conform_players(df: DataFrame, settings: RefreshSettings = RefreshSettings()) -> DataFrame:
     """Project cleaned players into the player dimension's columns."""
     return df.select(
         _id(df, "player_id"),
         F.col("name"),
-        standard_position("position").alias("position"),
-        country_code("country_of_birth").alias("country_of_birth"),
+        standard_position("position", settings.positions, settings.other_position).alias("position"),
+        country_code("country_of_birth", settings.countries).alias("country_of_birth"),
         _cleaned_date("date_of_birth").alias("date_of_birth"),
         _id(df, "current_club_id"),
         _number(df, "market_value_in_eur"),
@@ -73,10 +74,11 @@ def conform_players(df: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_players(players: DataFrame) -> DataFrame:
-    """Player dimension: cleaned players, standard positions, country codes,
-    text ids, parsed birth date and NaN market values as null."""
-    return conform_players(clean_table(players))
+def build_dim_players(players: DataFrame, settings: RefreshSettings = RefreshSettings()) -> DataFrame:
+    """Player dimension: cleaned players, positions and countries labelled by
+    the mappings of ``settings``, text ids, parsed birth date and NaN market
+    values as null."""
+    return conform_players(clean_table(players), settings)
 
 
 def build_dim_clubs(clubs: DataFrame) -> DataFrame:

@@ -15,13 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import defaults
-from touchline.operators import marts, star
-from touchline.operators.history import apply_history_policy, stamp_first_load
-from touchline.operators.relational import sort_nulls_last
+from touchline.operators import marts, quality, star
+from touchline.operators.cleaning import data_columns
+from touchline.operators.history import apply_history_policy
+from touchline.operators.relational import align_to, latest_per_key, sort_nulls_last
 from touchline.plans.common import job_store, src
+from touchline.plans.feed_jobs import parse_and_quarantine
+from touchline.plans.history_jobs import (
+    FIRST_FEED_DAY,
+    HISTORY_START,
+    keyed_update,
+    latest_feed_values,
+    soft_delete,
+    store_history,
+)
 from touchline.plans.quality_jobs import run_checks, schema_contract
+from touchline.settings import RefreshSettings
 from touchline.sources.store import TableStore
-from touchline.sources.tables import land, read_source
+from touchline.sources.tables import land, read_source, source_path
+
 
 def _sorted_dim_date(games: DataFrame) -> DataFrame:
     """The date dimension stored in date order, so its files carry tight
@@ -51,12 +63,12 @@ COMPLETE = "COMPLETE"
 PARALLEL_WRITES = 8
 
 
-def _store_all(store: TableStore, layer: str, builders: dict) -> dict[str, DataFrame]:
+def _store_all(store: TableStore, layer: str, builders: dict, partition_by=None) -> dict[str, DataFrame]:
     """Build and store each table of ``builders`` (name -> zero-argument
     function giving the DataFrame) as a new version, concurrently."""
 
     def one(name):
-        store.write(builders[name](), layer, name)
+        store.write(builders[name](), layer, name, partition_by=partition_by)
         return name
 
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
@@ -75,48 +87,75 @@ def land_bronze(
     ``_source_file``, as a new Bronze version. A missing source fails."""
     stamp = run_ts.isoformat(sep=" ")
     builders = {n: (lambda n=n: land(read_source(store.spark, source_dir, n, fmt), stamp)) for n in tables}
-    out = _store_all(store, "bronze", builders)
-    store.mark("bronze", COMPLETE)
-    return out
+    return _store_all(store, "bronze", builders)
 
 
 def landed_tables(store: TableStore, tables=defaults.SOURCE_TABLES) -> dict[str, DataFrame]:
     return {t: store.read("bronze", t) for t in tables if store.exists("bronze", t)}
 
 
-def check_bronze(store: TableStore, run_ts: datetime) -> DataFrame:
-    """Default quality checks on the landed tables (lineage left out); the
-    JSON report is stored and failures never stop the refresh."""
+def check_bronze(store: TableStore, run_ts: datetime, settings: RefreshSettings = RefreshSettings()) -> DataFrame:
+    """Quality checks on the landed tables (lineage left out); the JSON
+    report is stored and failures never stop the refresh."""
     tables = {n: df.drop(*defaults.LINEAGE_COLUMNS) for n, df in landed_tables(store).items()}
     schema = store.spark.createDataFrame(
         schema_contract(tables), "table_name string, column_name string, present boolean"
     )
     store.write(schema, "quality", "schema_contract")
-    results = run_checks(store, tables, run_ts)
-    store.mark("quality", COMPLETE)
-    return results
-
-
-def build_silver(store: TableStore, only=None) -> dict[str, DataFrame]:
-    """Build the seven Silver tables from the stored Bronze tables and store
-    each as a new version."""
-    builders = {
-        name: (lambda s=source, b=builder: b(store.read("bronze", s)))
-        for name, (source, builder) in SILVER_BUILDERS.items()
-        if only is None or name in only
+    return run_checks(store, tables, run_ts, settings)
+
+
+def screen_bronze(store: TableStore) -> None:
+    """Set aside the landed appearances and games that break a trust rule.
+
+    Each table is stored once in layer ``screened``, split by the column
+    ``quarantined``; ``broken_rules`` lists every rule a row breaks. Silver
+    reads only the trusted part (see :func:`trusted_rows`).
+    """
+    appearances, games = store.read("bronze", "appearances"), store.read("bronze", "games")
+    screened = {
+        "appearances": lambda: quality.screen_appearances(appearances, store.read("bronze", "players")),
+        "games": lambda: quality.screen_games(games),
     }
-    out = _store_all(store, "silver", builders)
-    if only is None:
-        store.mark("silver", COMPLETE)
-    return out
+    _store_all(store, "screened", screened, partition_by=["quarantined"])
+
+
+def trusted_rows(store: TableStore, name: str) -> DataFrame:
+    """The rows of a screened table that break no rule, as they were landed."""
+    return store.read("screened", name).where("quarantined = 'false'").drop("quarantined", "broken_rules")
+
+
+def quarantined_rows(store: TableStore, name: str) -> DataFrame:
+    """The rows of a screened table that were set aside, with their rules."""
+    return store.read("screened", name).where("quarantined = 'true'").drop("quarantined")
+
+
+def build_silver(
+    store: TableStore,
+    only=None,
+    settings: RefreshSettings = RefreshSettings(),
+    bronze: TableStore | None = None,
+    screened: tuple[str, ...] = (),
+) -> dict[str, DataFrame]:
+    """Build the seven Silver tables (or those in ``only``) from the stored
+    Bronze tables and store each as a new version. Bronze is read from
+    ``store`` or from ``bronze``; of the tables named in ``screened`` only
+    the trusted rows are used."""
+    source_store = bronze or store
+
+    def build(name):
+        source, builder = SILVER_BUILDERS[name]
+        table = trusted_rows(source_store, source) if source in screened else source_store.read("bronze", source)
+        return builder(table, settings) if name == "dim_players" else builder(table)
+
+    names = [n for n in SILVER_BUILDERS if only is None or n in only]
+    return _store_all(store, "silver", {n: (lambda n=n: build(n)) for n in names})
 
 
 def build_gold(store: TableStore) -> dict[str, DataFrame]:
     """Build the three Gold marts from the stored Silver tables."""
     builders = {name: (lambda s=source, b=builder: b(store.read("silver", s))) for name, (source, builder) in GOLD_BUILDERS.items()}
-    out = _store_all(store, "gold", builders)
-    store.mark("gold", COMPLETE)
-    return out
+    return _store_all(store, "gold", builders)
 
 
 def refresh(
@@ -126,24 +165,27 @@ def refresh(
     resume: bool = False,
     layers=LAYER_ORDER,
     fmt: str = "parquet",
+    settings: RefreshSettings = RefreshSettings(),
 ) -> list[str]:
-    """Run the layers in order. With ``resume``, layers already complete in
-    ``store`` are skipped and the rest are rebuilt from the stored previous
-    layer. Returns the layers that ran."""
+    """Run the layers in order. A run is known by its ``run_ts``: with
+    ``resume``, the layers that this very run completed last are kept, and
+    from the first other layer on all are built again from the stored
+    previous layer. Returns the layers that ran."""
+    run = run_ts.isoformat()
+    steps = {
+        "bronze": lambda: land_bronze(store, source_dir, run_ts, fmt=fmt),
+        "quality": lambda: check_bronze(store, run_ts, settings),
+        "silver": lambda: build_silver(store, settings=settings),
+        "gold": lambda: build_gold(store),
+    }
     ran = []
     for layer in LAYER_ORDER:
         if layer not in layers:
             continue
-        if resume and store.has_mark(layer, COMPLETE):
+        if resume and not ran and store.marked_run(layer, COMPLETE) == run:
             continue
-        if layer == "bronze":
-            land_bronze(store, source_dir, run_ts, fmt=fmt)
-        elif layer == "quality":
-            check_bronze(store, run_ts)
-        elif layer == "silver":
-            build_silver(store)
-        elif layer == "gold":
-            build_gold(store)
+        steps[layer]()
+        store.mark(layer, COMPLETE, run)
         ran.append(layer)
     return ran
 
@@ -198,8 +240,9 @@ def silver_layer_build(spark: SparkSession, sf_dir: str) -> DataFrame:
 def gold_layer_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the Gold marts from stored Silver tables; their row counts."""
     store = job_store(spark, "gold")
-    land_bronze(store, sf_dir, datetime.now())
-    build_silver(store)
+    silver = [source for source, _ in GOLD_BUILDERS.values()]
+    land_bronze(store, sf_dir, datetime.now(), tables=[SILVER_BUILDERS[s][0] for s in silver])
+    build_silver(store, only=silver)
     build_gold(store)
     return stored_counts(store, {"gold": ALL_LAYER_TABLES["gold"]}).drop("layer")
 
@@ -224,58 +267,159 @@ def refresh_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.withColumn("rerun", F.col("layer").isin(*ran))
 
 
-def next_day_snapshot(tables: dict[str, DataFrame], snapshots: DataFrame, feed_lines: DataFrame) -> dict[str, DataFrame]:
-    """The next day's source tables: players take the club and deletion flag
-    of their latest feed line, games take the incoming game files (raw
-    types), other tables are carried over."""
-    from touchline.plans.history_jobs import keyed_update, latest_feed_values, soft_delete
-    from touchline.sources.feed import parse_csv_lines
-    from touchline.operators.relational import latest_per_key, align_to
-
-    latest = latest_feed_values(snapshots, ["current_club_id", "is_deleted"])
-    players = soft_delete(keyed_update(tables["players"], latest, "player_id", ["current_club_id"]), latest, "player_id")
-    good, _ = parse_csv_lines(feed_lines)
-    rec = good.where(F.col("game_id").isNotNull())
-    cols = [c for c in rec.columns if c not in ("file_name", "first_line")]
-    winners = latest_per_key(rec, ["game_id"], ["file_name", "first_line"], [c for c in cols if c != "game_id"])
-    games = tables["games"]
-    winners = align_to(winners.withColumn("date", F.col("date").cast("string")), games.schema, extra_last=False)
+def table_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """One row: rows of ``new``, its distinct rows that ``old`` lacks and
+    those that only ``old`` has. Lineage is left out, null equals null, and
+    both tables are counted in one grouping."""
+    cols = data_columns(new)
+    both = new.select(*cols, F.lit(1).alias("_new"), F.lit(0).alias("_old")).unionByName(
+        old.select(*cols, F.lit(0).alias("_new"), F.lit(1).alias("_old"))
+    )
+    rows = both.groupBy(*cols).agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
+    return rows.agg(
+        F.coalesce(F.sum("_new"), F.lit(0)).cast("long").alias("row_count"),
+        F.count_if((F.col("_new") > 0) & (F.col("_old") == 0)).alias("added"),
+        F.count_if((F.col("_new") == 0) & (F.col("_old") > 0)).alias("removed"),
+    )
+
+
+def quarantined_refresh_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A refresh whose Silver and Gold rest on trusted rows only, compared
+    table by table with a plain refresh of the same Bronze tables."""
+    plain = job_store(spark, "refresh")
+    refresh(plain, sf_dir, datetime.now())
+    screen_bronze(plain)
+    trusted = job_store(spark, "trusted-refresh")
+    build_silver(trusted, bronze=plain, screened=("appearances", "games"))
+    build_gold(trusted)
+    parts = [
+        table_changes(trusted.read(layer, t), plain.read(layer, t)).select(
+            F.lit(layer).alias("layer"), F.lit(t).alias("table_name"), "row_count", "added", "removed"
+        )
+        for layer in ("silver", "gold")
+        for t in ALL_LAYER_TABLES[layer]
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# An example of a caller's own rules and mappings.
+SCOUTING_SETTINGS = RefreshSettings(
+    null_rules=[
+        ("players", "date_of_birth"),
+        ("clubs", "squad_size"),
+        ("players", "agent_name"),
+        ("referees", "name"),
+    ],
+    range_rules=[
+        ("players", "height_in_cm", 150, 210),
+        ("games", "attendance", 1000, None),
+        ("clubs", "squad_size", 18, 40),
+    ],
+    referential_rules=[
+        ("games", "home_club_id", "clubs", "club_id"),
+        ("player_valuations", "player_id", "players", "player_id"),
+        ("games", "competition_id", "competitions", "competition_id"),
+    ],
+    duplicate_rules=[("players", ["player_id"]), ("player_valuations", ["player_id", "date"])],
+    positions={"Attack": "FW", "Midfield": "MF", "Defender": "DF", "Goalkeeper": "GK"},
+    countries={"Türkiye": "TR"},
+)
+
+
+def refresh_report(store: TableStore) -> DataFrame:
+    """The last run's checks, and how many players carry each position and
+    country label."""
+    players = store.read("silver", "dim_players")
+    labels = players.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label")) for c in ("position", "country_of_birth")])
+        )
+    )
+    counts = labels.where(F.col("label").isNotNull()).groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("total_rows"))
+    columns = ["table_name", "check_type", "column_name", "label", "passed", "failed_count", "total_rows"]
+    checks = store.read("quality", "results").withColumn("label", F.lit(None).cast("string"))
+    counts = counts.withColumns(
+        {
+            "table_name": F.lit("dim_players"),
+            "check_type": F.lit("label"),
+            "passed": F.lit(None).cast("boolean"),
+            "failed_count": F.lit(None).cast("long"),
+        }
+    )
+    return checks.select(*columns).unionByName(counts.select(*columns))
+
+
+def own_settings_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A refresh by the caller's own rules and mappings, and its report."""
+    store = job_store(spark, "own-settings")
+    refresh(store, sf_dir, datetime.now(), settings=SCOUTING_SETTINGS)
+    return refresh_report(store)
+
+
+def players_after_feed(players: DataFrame, feed: DataFrame) -> DataFrame:
+    """The players table after one day's feed: listed players take every
+    column of their latest line, and unknown players are added."""
+    columns = [c for c in feed.columns if c in players.columns and c != "player_id"]
+    latest = latest_feed_values(feed.where(F.col("player_id").isNotNull()), [*columns, "is_deleted"])
+    typed = align_to(latest, players.schema, extra_last=False)
+    known = players.select(F.col("player_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
+    added = typed.join(known, F.col("player_id") == F.col("_known"), "left_anti")
+    rows = keyed_update(players, typed, "player_id", columns).unionByName(added)
+    return soft_delete(rows, latest, "player_id")
+
+
+def games_after_feed(games: DataFrame, records: DataFrame) -> DataFrame:
+    """The games table with the records of incoming files in place of the
+    rows of the same game ids."""
+    rec = records.where(F.col("game_id").isNotNull())
+    cols = [c for c in rec.columns if c not in ("file_name", "first_line", "game_id")]
+    winners = latest_per_key(rec, ["game_id"], ["file_name", "first_line"], cols)
+    winners = align_to(winners, games.schema, extra_last=False)
     kept = games.join(winners.select(F.col("game_id").alias("_id")), F.col("game_id") == F.col("_id"), "left_anti")
-    out = dict(tables)
-    out["players"] = players
-    out["games"] = kept.unionByName(winners)
-    return out
+    return kept.unionByName(winners)
+
+
+def merge_histories(store: TableStore, as_of: str) -> None:
+    """Bring the player and valuation histories in ``store`` up to its Silver
+    tables. The first call starts them. Valuations without a player or a date
+    have no key and stay out; of several for one key the greatest counts."""
+    players = store.read("silver", "dim_players").select(*defaults.PLAYER_HISTORY_COLUMNS)
+    valuations = store.read("silver", "player_valuations").select("player_id", "date", "market_value_in_eur", "current_club_id")
+    valuations = valuations.where(F.col("player_id").isNotNull() & F.col("date").isNotNull())
+    incoming = {
+        "players": ("player_history", players, None),
+        "player_valuations": ("valuation_history", valuations, ["market_value_in_eur", "current_club_id"]),
+    }
+    for table, (name, rows, order) in incoming.items():
+        history = store.read("history", name) if store.exists("history", name) else None
+        merged = apply_history_policy(table, history, rows, as_of, defaults.HISTORY_POLICIES, order_by=order)
+        store_history(store, merged, name)
 
 
 def next_day_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Day one through all layers with a first-load player history; then the
-    next day's snapshot (the daily feeds applied) through Bronze, Silver,
-    Gold and a history merge that keeps day one's versions."""
-    from touchline.plans.history_jobs import store_history
-    from touchline.sources.store import TableStore as _TS
-
-    root = job_store(spark, "next-day").root
-    day1 = _TS(spark, f"{root}/day1")
-    refresh(day1, sf_dir, datetime(2026, 5, 19))
-    hist_cols = defaults.PLAYER_HISTORY_COLUMNS
-    start = day1.read("silver", "dim_players").select(*hist_cols).dropDuplicates()
-    history = store_history(day1, stamp_first_load(start.withColumn("is_deleted", F.lit(None).cast("boolean")), "2026-05-19"))
-
-    tables = {t: read_source(spark, sf_dir, t) for t in defaults.SOURCE_TABLES}
-    nxt = next_day_snapshot(tables, read_source(spark, sf_dir, "player_snapshots"), read_source(spark, sf_dir, "game_feed_lines"))
-    snap_dir = f"{root}/day2-source"
+    """Two days in one store: a snapshot through all layers, then the next
+    day's, made by applying that day's player feed and the incoming game
+    files. Player and valuation histories keep the first day's versions.
+    Returns the row counts of every stored table."""
+    store = job_store(spark, "next-day")
+    store_next_day(store, sf_dir)
+    return stored_counts(store, ALL_LAYER_TABLES | {"history": ["player_history", "valuation_history"]})
+
+
+def store_next_day(store: TableStore, sf_dir: str) -> None:
+    """Run both days of :func:`next_day_refresh` in ``store``."""
+    spark = store.spark
+    refresh(store, sf_dir, datetime.fromisoformat(HISTORY_START))
+    merge_histories(store, HISTORY_START)
+
+    day = F.lit(FIRST_FEED_DAY).cast("date")
+    feed = read_source(spark, sf_dir, "player_snapshots").where(F.col("snapshot_date") == day)
+    records = parse_and_quarantine(store, read_source(spark, sf_dir, "game_feed_lines"))
+    tables = {t: (lambda t=t: read_source(spark, sf_dir, t)) for t in defaults.SOURCE_TABLES}
+    tables["players"] = lambda: players_after_feed(read_source(spark, sf_dir, "players"), feed)
+    tables["games"] = lambda: games_after_feed(read_source(spark, sf_dir, "games"), records)
+    folder = f"{store.root}/incoming/{FIRST_FEED_DAY}"
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        list(pool.map(lambda n: nxt[n].write.parquet(f"{snap_dir}/{n}.parquet"), defaults.SOURCE_TABLES))
-    day2 = _TS(spark, f"{root}/day2")
-    refresh(day2, snap_dir, datetime(2026, 5, 20))
-    dim2 = day2.read("silver", "dim_players").select(*hist_cols)
-    deleted = day2.read("bronze", "players").select(F.col("player_id").cast("string").alias("_pid"), "is_deleted").dropDuplicates(["_pid"])
-    incoming = dim2.join(deleted, dim2["player_id"] == deleted["_pid"], "left").drop("_pid").dropDuplicates()
-    merged = apply_history_policy("players", history, incoming, "2026-05-20", defaults.HISTORY_POLICIES)
-    store_history(day2, merged)
-    counts = stored_counts(day2, ALL_LAYER_TABLES)
-    hist = day2.read("history", "player_history")
-    hcounts = hist.agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("is_current")).alias("current")
-    ).select(F.lit("history").alias("layer"), F.lit("player_history").alias("table_name"), "row_count")
-    return counts.unionByName(hcounts)
+        list(pool.map(lambda t: tables[t]().write.parquet(source_path(folder, t)), tables))
+    refresh(store, folder, datetime.fromisoformat(FIRST_FEED_DAY))
+    merge_histories(store, FIRST_FEED_DAY)

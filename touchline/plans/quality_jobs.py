@@ -11,6 +11,7 @@ from touchline import defaults
 from touchline.operators import quality
 from touchline.operators.relational import missing_keys
 from touchline.plans.common import job_store, src
+from touchline.settings import RefreshSettings
 from touchline.sources.store import TableStore, new_version_name
 
 
@@ -77,14 +78,14 @@ def appearance_rule_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quarantine_violations(job_store(spark, "quarantine"), t["appearances"], t["players"])
 
 
-def default_suite(tables: dict[str, DataFrame]) -> DataFrame:
-    """The eight default checks, skipping absent tables and columns."""
+def suite(tables: dict[str, DataFrame], settings: RefreshSettings = RefreshSettings()) -> DataFrame:
+    """The checks of ``settings``, skipping absent tables and columns."""
     return quality.run_quality_suite(
         tables,
-        defaults.NULL_RULES,
-        defaults.RANGE_RULES,
-        defaults.REFERENTIAL_RULES,
-        defaults.DUPLICATE_RULES,
+        settings.null_rules,
+        settings.range_rules,
+        settings.referential_rules,
+        settings.duplicate_rules,
     )
 
 
@@ -98,10 +99,15 @@ def write_report(store: TableStore, results: DataFrame, run_ts: datetime) -> str
     return path
 
 
-def run_checks(store: TableStore, tables: dict[str, DataFrame], run_ts: datetime) -> DataFrame:
-    """Run the default suite, store the results and the JSON report, and
-    return the stored results. A failed check never stops the run."""
-    store.write(default_suite(tables), "quality", "results")
+def run_checks(
+    store: TableStore,
+    tables: dict[str, DataFrame],
+    run_ts: datetime,
+    settings: RefreshSettings = RefreshSettings(),
+) -> DataFrame:
+    """Run the checks of ``settings``, store the results and the JSON report,
+    and return the stored results. A failed check never stops the run."""
+    store.write(suite(tables, settings), "quality", "results")
     results = store.read("quality", "results")
     write_report(store, results, run_ts)
     return results
@@ -117,7 +123,7 @@ def quality_report_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Checks run, passed and failed, read back from the run's JSON report."""
     t = _tables(spark, sf_dir, ["appearances", "games", "players"])
     store = job_store(spark, "quality")
-    store.write(default_suite(t), "quality", "results")
+    store.write(suite(t), "quality", "results")
     results = store.read("quality", "results")
     path = write_report(store, results, datetime.now())
     report = spark.read.json(path)

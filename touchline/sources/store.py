@@ -105,12 +105,6 @@ class TableStore:
             raise FileNotFoundError(f"no stored version of {layer}/{name} under {self.root}")
         return f"{self.table_path(layer, name)}/{v}"
 
-    def has_tag(self, layer: str, name: str, tag: str) -> bool:
-        """Whether a complete version carrying ``tag`` exists."""
-        return any(
-            self._complete(layer, name, v) for v in self._candidates(layer, name) if v.endswith(f"-{tag}")
-        )
-
     def tables(self, layer: str) -> list[str]:
         """Names of the tables stored in ``layer``."""
         return [n for n in list_dirs(self.spark, f"{self.root}/{layer}") if self.exists(layer, n)]
@@ -128,15 +122,18 @@ class TableStore:
         """The newest complete version of ``layer/name``."""
         return self.spark.read.parquet(self.latest_path(layer, name))
 
-    def mark(self, layer: str, marker: str, text: str = "") -> None:
-        """Record that a step finished (e.g. every table of a layer is stored)."""
-        write_text_file(self.spark, f"{self.root}/{layer}/_{marker}-{new_version_name()}", text)
+    def mark(self, layer: str, marker: str, run: str) -> None:
+        """Record that ``run`` finished a step (e.g. every table of a layer
+        is stored)."""
+        write_text_file(self.spark, f"{self.root}/{layer}/_{marker}-{new_version_name()}", run)
 
-    def has_mark(self, layer: str, marker: str) -> bool:
+    def marked_run(self, layer: str, marker: str) -> str | None:
+        """The run that finished this step last."""
         fs, p, _ = _fs(self.spark, f"{self.root}/{layer}")
         if not fs.exists(p):
-            return False
-        return any(s.getPath().getName().startswith(f"_{marker}-") for s in fs.listStatus(p))
+            return None
+        marks = sorted(n for s in fs.listStatus(p) if (n := s.getPath().getName()).startswith(f"_{marker}-"))
+        return read_text_file(self.spark, f"{self.root}/{layer}/{marks[-1]}") if marks else None
 
 
 class PartitionedTable:
