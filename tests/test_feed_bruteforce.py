@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tests.compare import data_dir
+from touchline.operators import windows
 from touchline.sources.feed import GAME_FEED_COLUMNS, parse_csv_lines
 
 NULLS = {"", "NA", "N/A", "NULL", "None", "nan"}
@@ -92,9 +93,10 @@ def test_feed_parse_matches_csv_module(spark, scale):
         assert g == w
 
 
-def test_large_files_scanned_in_ranges_give_the_same_records(spark):
+def test_large_files_scanned_in_ranges_give_the_same_records(spark, monkeypatch):
     lines = spark.read.parquet(os.path.join(data_dir("sf0.01"), "game_feed_lines.parquet"))
     plain_good, plain_bad = parse_csv_lines(lines)
-    split_good, split_bad = parse_csv_lines(lines, hot_rows=3)
+    monkeypatch.setattr(windows, "RANGE_LENGTH", 7)
+    split_good, split_bad = parse_csv_lines(lines)
     for a, b in [(plain_good, split_good), (plain_bad, split_bad)]:
         assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)

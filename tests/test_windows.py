@@ -1,13 +1,15 @@
-"""The distributed path of trailing windows gives the plain window's result."""
+"""Windows cut into ranges give the result of one plain window per key."""
 
 import math
-import os
+import random
+from datetime import date, timedelta
 
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tests.compare import data_dir
-from touchline.operators.marts import club_rolling_form, player_valuation_trend
-from touchline.operators.star import build_fact_games, build_player_valuations
-from touchline.operators.windows import trailing_aggregate
+from touchline.operators import windows
+from touchline.operators.windows import running_value, trailing_aggregate
 
 
 def _rows(df):
@@ -17,27 +19,30 @@ def _rows(df):
     return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=str)
 
 
-def _same(a, b):
-    assert _rows(a) == _rows(b)
-
-
-def test_hot_key_split_matches_plain_window(spark):
-    # one key holds most rows, with ties, nulls, NaN and a null key
-    rows = [("hot", i // 3, float(i % 7) if i % 5 else None) for i in range(400)]
-    rows += [("hot", 5, float("nan")), ("cold", 1, 2.0), ("cold", 2, None), (None, 1, 4.0), (None, 1, 4.0)]
-    df = spark.createDataFrame(rows, "k string, d int, v double")
-    order = [("d", True), ("v", True)]
-    plain = trailing_aggregate(df, ["k"], order, "v", 3, "avg", "m", hot_rows=10**9)
-    split = trailing_aggregate(df, ["k"], order, "v", 3, "avg", "m", hot_rows=50)
-    _same(split, plain)
-    plain_sum = trailing_aggregate(df.fillna(0.0, ["v"]), ["k"], order, "v", 5, "sum", "s", hot_rows=10**9)
-    split_sum = trailing_aggregate(df.fillna(0.0, ["v"]), ["k"], order, "v", 5, "sum", "s", hot_rows=1)
-    _same(split_sum, plain_sum)
-
-
-def test_marts_with_every_key_hot(spark):
-    sf = data_dir("sf0.01")
-    vals = build_player_valuations(spark.read.parquet(os.path.join(sf, "player_valuations.parquet")))
-    _same(player_valuation_trend(vals, hot_rows=2), player_valuation_trend(vals))
-    games = build_fact_games(spark.read.parquet(os.path.join(sf, "games.parquet")))
-    _same(club_rolling_form(games, hot_rows=1), club_rolling_form(games))
+@pytest.mark.parametrize("size", [2, 3, 5])
+def test_trailing_aggregate_equals_a_plain_window(spark, size):
+    # one key holds most rows; ties, nulls, NaN, a null key, months without rows
+    pick = random.Random(size)
+    start = date(2024, 1, 1)
+    rows = [
+        (pick.choice(["hot"] * 8 + ["cold", None]), pick.choice([None, start + timedelta(days=pick.randrange(400))]), v)
+        for v in pick.choices([None, float("nan"), 1.0, 2.0, 5.0], k=300)
+    ]
+    df = spark.createDataFrame(rows, "k string, d date, v double")
+    frame = Window.partitionBy("k").orderBy(F.asc_nulls_last("d"), F.asc_nulls_last("v")).rowsBetween(1 - size, 0)
+    v = F.when(~F.isnan("v"), F.col("v"))
+    assert _rows(trailing_aggregate(df, "k", "d", ["v"], "v", size, "avg", "m")) == _rows(df.withColumn("m", F.avg(v).over(frame)))
+    whole = df.fillna(0.0).replace(float("nan"), 0.0)
+    got = trailing_aggregate(whole, "k", "d", ["v"], "v", size, "sum", "m")
+    assert _rows(got) == _rows(whole.withColumn("m", F.sum("v").over(frame)))
+
+
+def test_running_values_join_up_over_ranges(spark, monkeypatch):
+    monkeypatch.setattr(windows, "RANGE_LENGTH", 7)
+    rows = [(k, i, i % 3 if i % 4 else None) for k in ("a", "b", None) for i in range(0, 60, 1 if k else 9)]
+    df = spark.createDataFrame(rows, "k string, i long, v long")
+    w = Window.partitionBy("k").orderBy("i")
+    before = F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    assert _rows(running_value(df, "k", "i", "v", "sum_before", "o")) == _rows(df.withColumn("o", before))
+    upto = F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    assert _rows(running_value(df, "k", "i", "v", "max_upto", "o")) == _rows(df.withColumn("o", upto))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.relational import unpivot_sides
-from touchline.operators.windows import DEFAULT_HOT_ROWS, trailing_aggregate
+from touchline.operators.windows import trailing_aggregate
 
 
 def _year(col: str = "date"):
@@ -67,16 +67,12 @@ def club_season_performance(fact_games: DataFrame) -> DataFrame:
     )
 
 
-def player_valuation_trend(valuations: DataFrame, window_size: int = 3, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def player_valuation_trend(valuations: DataFrame, window_size: int = 3) -> DataFrame:
     """Every valuation with the mean of the player's last three valuations up
-    to and including it (date, then value, nulls last). A player (or the
-    null player) with more than ``hot_rows`` valuations is spread over many
-    tasks."""
+    to and including it (date, then value, nulls last)."""
     rows = valuations.select("player_id", "date", "market_value_in_eur")
-    order = [("date", True), ("market_value_in_eur", True)]
-    return trailing_aggregate(
-        rows, ["player_id"], order, "market_value_in_eur", window_size, "avg", "rolling_average", hot_rows
-    )
+    value = "market_value_in_eur"
+    return trailing_aggregate(rows, "player_id", "date", [value], value, window_size, "avg", "rolling_average")
 
 
 def competition_season_summary(fact_games: DataFrame) -> DataFrame:
@@ -182,17 +178,15 @@ def player_minutes_share(fact_appearances: DataFrame) -> DataFrame:
     )
 
 
-def club_rolling_form(fact_games: DataFrame, last_n: int = 5, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Points of each club's game and over its last five games up to it. A
-    club with more than ``hot_rows`` games is spread over many tasks."""
+def club_rolling_form(fact_games: DataFrame, last_n: int = 5) -> DataFrame:
+    """Points of each club's game and over its last five games up to it."""
     sides = club_sides(fact_games.where(F.col("date").isNotNull())).where(F.col("club_id").isNotNull())
     sides = sides.withColumn(
         "points",
         F.when(F.col("result") == "win", F.lit(3)).when(F.col("result") == "draw", F.lit(1)).otherwise(F.lit(0)),
     )
     rows = sides.select("club_id", "game_id", "date", "points")
-    order = [("date", True), ("game_id", True), ("points", True)]
-    out = trailing_aggregate(rows, ["club_id"], order, "points", last_n, "sum", "form_points", hot_rows)
+    out = trailing_aggregate(rows, "club_id", "date", ["game_id", "points"], "points", last_n, "sum", "form_points")
     return out.withColumn("form_points", F.col("form_points").cast("int"))
 
 

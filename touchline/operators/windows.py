@@ -1,33 +1,18 @@
-"""Trailing windows that stay distributed when one key is very large.
+"""Windows over long keys, cut into ranges so that no key has to fit one task.
 
-A window partitioned by a key sorts each key's rows in one task, which is
-fine for ordinary keys and fatal for a key holding a large share of the
-table. :func:`trailing_aggregate` counts rows per key first. Ordinary keys
-use the plain window. Rows of hot keys (more than ``hot_rows`` rows) are
-range-partitioned on the full sort order, so one key spreads over many
-tasks; every row gets its consecutive position in that order from
-per-partition row counts, and the frame of each row (itself and the
-``size - 1`` rows before it) is gathered by sending each row to the
-positions of the frames it belongs to and grouping by (key, position).
-Every shuffle in that path is balanced whatever the key distribution.
+A window partitioned by a key sorts all rows of the key in one task. Here a
+key is always cut into ranges of its order (calendar months, or blocks of
+line numbers), each range is a window of its own, and what a range needs from
+the ranges before it is worked out from a few values per range.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.session import checkpoint_root
-
-# Keys with more rows than this go through the distributed path.
-DEFAULT_HOT_ROWS = 2_000_000
-
-
-def _sort_columns(order: list[tuple[str, bool]], tail: list[str]) -> list[Column]:
-    cols = [F.asc_nulls_last(c) if asc else F.desc_nulls_last(c) for c, asc in order]
-    return cols + [F.asc_nulls_last(c) for c in tail]
+# Positions in one range of a running scan.
+RANGE_LENGTH = 100_000
 
 
 def _aggregate(kind: str, v: Column) -> Column:
@@ -38,142 +23,61 @@ def _aggregate(kind: str, v: Column) -> Column:
     raise ValueError(f"unknown aggregate {kind}")
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[f"_hot_{k}"])
-    return cond
-
-
-def _plain(df: DataFrame, keys, order, value, size, kind, out) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(*_sort_columns(order, [])).rowsBetween(-(size - 1), 0)
-    return df.withColumn(out, _aggregate(kind, F.col(value)).over(w))
-
-
-def _distributed(df: DataFrame, keys, order, value, size, kind, out, partitions: int) -> DataFrame:
-    cols = df.columns
-    ordered = [c for c, _ in order]
-    rest = [c for c in cols if c not in keys and c not in ordered]
-    # keys first, then the order, then every other column: a total order up
-    # to identical rows, so positions do not depend on how ties fall
-    sort = [F.asc_nulls_last(k) for k in keys] + _sort_columns(order, rest)
-    s = df.repartitionByRange(partitions, *sort).sortWithinPartitions(*sort)
-    s = s.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    s = s.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    # positions are read twice (partition sizes, then the rows): store them
-    # once in the shared checkpoint folder so both reads see the same ones
-    checkpoint_root(df.sparkSession)
-    s = s.checkpoint()
-    # one row per partition: the count of rows in the partitions before it
-    sizes = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(F.col("_pid").alias("_opid"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    s = s.join(F.broadcast(offsets), s["_pid"] == offsets["_opid"]).withColumn("_pos", F.col("_off") + F.col("_local"))
-    row = F.struct(*[F.col(c) for c in cols])
-    copies = s.select(
-        *keys,
-        F.col(value).alias("_v"),
-        F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("_j"),
-        row.alias("_row"),
-        "_pos",
-    ).select(*keys, "_v", "_j", (F.col("_pos") + F.col("_j")).alias("_target"), F.when(F.col("_j") == 0, F.col("_row")).alias("_row"))
-    frames = copies.groupBy(*keys, "_target").agg(
-        F.max_by("_row", F.col("_j") == 0).alias("_row"),
-        F.max((F.col("_j") == 0).cast("int")).alias("_self"),
-        _aggregate(kind, F.col("_v")).alias("_agg"),
-    )
-    frames = frames.where(F.col("_self") == 1)
-    return frames.select(*[F.col(f"_row.{c}").alias(c) for c in cols], F.col("_agg").alias(out))
-
-
 def trailing_aggregate(
-    df: DataFrame,
-    keys: list[str],
-    order: list[tuple[str, bool]],
-    value: str,
-    size: int,
-    kind: str,
-    out: str,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    df: DataFrame, key: str, date: str, ties: list[str], value: str, size: int, kind: str, out: str
 ) -> DataFrame:
     """Add ``out``: the ``kind`` ("avg" or "sum") of ``value`` over each row
-    and up to ``size - 1`` rows before it, within ``keys`` in ``order``
-    ((column, ascending) pairs, nulls last). Averages skip nulls and NaN and
-    are null when nothing is left. Null keys form their own group."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > hot_rows).select(*[F.col(k).alias(f"_hot_{k}") for k in keys])
-    if hot.isEmpty():
-        return _plain(df, keys, order, value, size, kind, out)
-    # at most (table rows / hot_rows) keys: a bounded broadcast
-    hot = F.broadcast(hot)
-    cold = df.join(hot, _key_match(df, hot, keys), "left_anti")
-    heavy = df.join(hot, _key_match(df, hot, keys), "left_semi")
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = [
-        _plain(cold, keys, order, value, size, kind, out),
-        _distributed(heavy, keys, order, value, size, kind, out, partitions),
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def _plain_prefix(df: DataFrame, keys, order: str, sums: dict, maxes: dict) -> DataFrame:
-    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    cols = {out: F.coalesce(F.sum(c).over(before), F.lit(0)) for out, c in sums.items()}
-    cols.update({out: F.max(c).over(upto) for out, c in maxes.items()})
-    return df.withColumns(cols)
-
-
-def _chunked_prefix(df: DataFrame, keys, order: str, sums: dict, maxes: dict, partitions: int) -> DataFrame:
-    sort = [F.asc_nulls_last(k) for k in keys] + [F.asc(order)]
-    s = df.repartitionByRange(partitions, *sort).withColumn("_pid", F.spark_partition_id())
-    checkpoint_root(df.sparkSession)
-    s = s.checkpoint()
-    local = _plain_prefix(s, ["_pid", *keys], order, {f"_l_{o}": c for o, c in sums.items()}, {f"_l_{o}": c for o, c in maxes.items()})
-    summary = s.groupBy("_pid", *keys).agg(
-        *[F.sum(c).alias(f"_t_{o}") for o, c in sums.items()],
-        *[F.max(c).alias(f"_t_{o}") for o, c in maxes.items()],
-    )
-    prior = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        F.col("_pid").alias("_cpid"),
-        *[F.col(k).alias(f"_c_{k}") for k in keys],
-        *[F.coalesce(F.sum(f"_t_{o}").over(prior), F.lit(0)).alias(f"_c_{o}") for o in sums],
-        *[F.max(f"_t_{o}").over(prior).alias(f"_c_{o}") for o in maxes],
-    )
-    cond = local["_pid"] == carry["_cpid"]
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(carry[f"_c_{k}"])
-    # one row per (partition, key): bounded by partitions times the few hot
-    # keys each partition holds
-    j = local.join(F.broadcast(carry), cond, "left")
-    out = {o: F.col(f"_c_{o}") + F.col(f"_l_{o}") for o in sums}
-    out.update({o: F.greatest(F.col(f"_c_{o}"), F.col(f"_l_{o}")) for o in maxes})
-    return j.withColumns(out).select(*df.columns, *sums, *maxes)
-
-
-def prefix_scan(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    sums: dict[str, str] | None = None,
-    maxes: dict[str, str] | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """Running values within ``keys`` in ``order`` (unique within a key):
-    for each ``out: column`` of ``sums`` the sum over the rows strictly
-    before (0 for the first), and of ``maxes`` the maximum up to and
-    including the row. Keys with more than ``hot_rows`` rows are cut into
-    ranges scanned in parallel and joined up with each range's totals."""
-    sums, maxes = sums or {}, maxes or {}
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > hot_rows).select(*[F.col(k).alias(f"_hot_{k}") for k in keys])
-    if hot.isEmpty():
-        return _plain_prefix(df, keys, order, sums, maxes)
-    hot = F.broadcast(hot)
-    cold = df.join(hot, _key_match(df, hot, keys), "left_anti")
-    heavy = df.join(hot, _key_match(df, hot, keys), "left_semi")
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _plain_prefix(cold, keys, order, sums, maxes).unionByName(
-        _chunked_prefix(heavy, keys, order, sums, maxes, partitions)
-    )
+    and up to ``size - 1`` rows before it, within ``key`` by ``date``, then
+    ``ties`` (ascending, nulls last). ``value`` must be one of the ``ties``,
+    so that rows in a tie are equal. Averages skip nulls and NaN and are null
+    when nothing is left. A null key is a key of its own.
+
+    Each month of a key is one window. It starts with the last ``size - 1``
+    rows of earlier months, which are found among the last rows of that many
+    months before it.
+    """
+    if size < 2:
+        raise ValueError("a trailing window has two rows or more")
+    order = [F.asc_nulls_last(c) for c in (date, *ties)]
+    rows = df.withColumn("_month", F.trunc(date, "month"))
+    month = [key, "_month"]
+
+    latest_first = Window.partitionBy(*month).orderBy(*[F.desc_nulls_first(c) for c in (date, *ties)])
+    last = rows.withColumn("_back", F.row_number().over(latest_first)).where(F.col("_back") < size)
+    # at most size - 1 rows a month, oldest first
+    row = F.struct((-F.col("_back")).alias("_place"), date, *ties)
+    tails = last.groupBy(*month).agg(F.sort_array(F.collect_list(row)).alias("_tail"))
+    earlier = Window.partitionBy(key).orderBy(F.asc_nulls_last("_month")).rowsBetween(-(size - 1), -1)
+    carried = tails.select(*month, F.flatten(F.collect_list("_tail").over(earlier)).alias("_rows"))
+    first = F.greatest(F.size("_rows") - (size - 2), F.lit(1))
+    carried = carried.select(*month, F.posexplode(F.slice("_rows", first, size - 1)))
+    carried = carried.select(*month, F.col("pos").alias("_carried"), *[F.col(f"col.{c}").alias(c) for c in (date, *ties)])
+
+    both = rows.unionByName(carried, allowMissingColumns=True)
+    frame = Window.partitionBy(*month).orderBy(F.asc_nulls_last("_carried"), *order).rowsBetween(-(size - 1), 0)
+    both = both.withColumn(out, _aggregate(kind, F.col(value)).over(frame))
+    return both.where(F.col("_carried").isNull()).select(*df.columns, out)
+
+
+def running_value(df: DataFrame, key: str, position: str, value: str, kind: str, out: str) -> DataFrame:
+    """Add ``out``, within ``key`` by ``position`` (a number, once per key):
+    the sum of ``value`` over the rows before each row (``kind`` "sum_before")
+    or its maximum up to the row ("max_upto"). Every ``RANGE_LENGTH``
+    positions are scanned on their own; ranges are joined up by their totals."""
+    rows = df.withColumn("_range", F.floor(F.col(position) / RANGE_LENGTH))
+    span = Window.partitionBy(key, "_range").orderBy(position)
+    earlier = Window.partitionBy("_key").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    if kind == "sum_before":
+        total, zero = F.sum, F.lit(0)
+        inner = F.coalesce(F.sum(value).over(span.rowsBetween(Window.unboundedPreceding, -1)), zero)
+        joined = F.col("_inner") + F.coalesce("_before", zero)
+    elif kind == "max_upto":
+        total = F.max
+        inner = F.max(value).over(span.rowsBetween(Window.unboundedPreceding, 0))
+        joined = F.greatest("_inner", "_before")
+    else:
+        raise ValueError(f"unknown running value {kind}")
+    totals = rows.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_at")).agg(total(value).alias("_total"))
+    totals = totals.select("_key", "_at", total("_total").over(earlier).alias("_before"))
+    match = F.col(key).eqNullSafe(F.col("_key")) & F.col("_range").eqNullSafe(F.col("_at"))
+    return rows.withColumn("_inner", inner).join(totals, match, "left").select(*df.columns, joined.alias(out))

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import lenient_date
-from touchline.functions.numbers import lenient_long
+from touchline.functions.numbers import lenient_double, lenient_long
 from touchline.functions.text import NULL_TOKENS, strip_text
-from touchline.operators.windows import DEFAULT_HOT_ROWS, prefix_scan
+from touchline.operators.windows import running_value
 
 # One CSV field: quoted (inner quotes doubled) or unquoted without quotes
 # and commas. Possessive repeats keep the match from recursing, however long
@@ -28,6 +28,18 @@ FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 FIELD_SPLIT = r',(' + FIELD + r')'
 WELL_FORMED = r'^(?:' + FIELD + r')(?:,(?:' + FIELD + r'))*+$'
 
+# Columns that incoming player files may have.
+PLAYER_FILE_COLUMNS = {
+    "player_id": "long",
+    "name": "string",
+    "position": "string",
+    "current_club_id": "long",
+    "market_value_in_eur": "double",
+    "date_of_birth": "string",
+    "is_deleted": "boolean",
+    "agent_name": "string",
+}
+
 # Columns of an incoming game file and their types.
 GAME_FEED_COLUMNS = {
     "game_id": "long",
@@ -46,42 +58,48 @@ GAME_FEED_COLUMNS = {
 }
 
 
-def assemble_records(
-    lines: DataFrame,
-    file_col="file_name",
-    line_no_col="line_no",
-    text_col="line",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
+def assemble_records(lines: DataFrame, file_col="file_name", line_no_col="line_no", text_col="line") -> DataFrame:
     """Group physical lines into CSV records.
 
     Returns file_name, first_line, text (the record's lines joined by line
-    breaks), header (the file's first line) and is_header. Blank lines
-    outside quotes are skipped; copies of a (file, line number) count once.
-    A file with more than ``hot_rows`` lines is scanned in parallel ranges.
+    breaks), header (the file's first line), is_header and unclosed. Blank
+    lines outside quotes are skipped; copies of a (file, line number) count
+    once. A quote that is never closed would make one record of all the lines
+    after it: these lines stay single records, marked ``unclosed``.
     """
     df = lines.dropDuplicates([file_col, line_no_col]).select(
         F.col(file_col).alias("file_name"), F.col(line_no_col).alias("line_no"), F.col(text_col).alias("line")
     )
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     df = df.withColumn("_odd", (quotes % 2).cast("long"))
-    df = prefix_scan(df, ["file_name"], "line_no", sums={"_quotes_before": "_odd"}, hot_rows=hot_rows)
-    df = df.withColumn("_starts", F.col("_quotes_before") % 2 == 0)
-    df = df.where(~(F.col("_starts") & (strip_text("line") == "")))
-    df = df.withColumn("_start_line", F.when(F.col("_starts"), F.col("line_no")))
-    df = prefix_scan(df, ["file_name"], "line_no", maxes={"first_line": "_start_line"}, hot_rows=hot_rows)
-    # a file's header is its first line: one row per file, joined back
-    heads = df.groupBy(F.col("file_name").alias("_hf")).agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("_header_line"))
+    df = running_value(df, "file_name", "line_no", "_odd", "sum_before", "_quotes_before")
+    starts = F.col("_quotes_before") % 2 == 0
+    df = df.where(~(starts & (strip_text("line") == "")))
+    df = df.withColumn("_start_line", F.when(starts, F.col("line_no")))
+    df = running_value(df, "file_name", "line_no", "_start_line", "max_upto", "first_line")
+    # one row per file, joined back
+    files = df.groupBy(F.col("file_name").alias("_file")).agg(
+        F.min_by("line", "line_no").alias("header"),
+        F.min("line_no").alias("_header_line"),
+        F.max("_start_line").alias("_last_start"),
+        (F.sum("_odd") % 2 == 1).alias("_open"),
+    )
+    df = df.join(files, df["file_name"] == files["_file"], "inner")
+    df = df.withColumn("unclosed", F.col("_open") & (F.col("first_line") == F.col("_last_start")))
+    df = df.withColumn("first_line", F.when(F.col("unclosed"), F.col("line_no")).otherwise(F.col("first_line")))
     records = df.groupBy("file_name", "first_line").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_parts"),
+        F.first("header").alias("header"),
+        F.first("_header_line").alias("_header_line"),
+        F.first("unclosed").alias("unclosed"),
     )
-    records = records.join(heads, records["file_name"] == heads["_hf"], "inner")
     return records.select(
         "file_name",
         "first_line",
         F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"),
         "header",
         (F.col("first_line") == F.col("_header_line")).alias("is_header"),
+        "unclosed",
     )
 
 
@@ -97,44 +115,76 @@ def field_value(raw: Column, null_tokens=NULL_TOKENS) -> Column:
     return F.when(raw.startswith('"'), inner).when(~raw.isin(*null_tokens), raw)
 
 
-def parse_records(records: DataFrame, columns: dict[str, str] = GAME_FEED_COLUMNS):
-    """Split assembled records into typed columns, matched to the header by
-    name. Returns (well_formed, malformed); a record is malformed when it is
-    not valid CSV or has other than ``len(columns)`` fields."""
-    body = records.where(~F.col("is_header"))
-    header = F.transform(split_fields(F.col("header")), lambda f: strip_text(field_value(f)))
-    raw = split_fields(F.col("text"))
-    df = body.select(
+def _typed(value: Column, kind: str) -> Column:
+    if kind == "long":
+        return lenient_long(value)
+    if kind == "double":
+        return lenient_double(value)
+    if kind == "date":
+        return lenient_date(value)
+    if kind == "boolean":
+        text = F.lower(strip_text(value))
+        return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
+    return value
+
+
+def parse_records(records: DataFrame, columns: dict[str, str], fields: int | None = None) -> DataFrame:
+    """Split assembled records into typed columns, matched to their file's
+    header by name; a column that the header lacks is null.
+
+    ``reason`` tells why a record is malformed (else it is null): it isn't
+    valid CSV, or hasn't ``fields`` fields (default: as many as its header).
+    ``text`` and ``field_count`` are kept for malformed records, ``header``
+    lists the names in the header and ``other_columns`` maps those not in
+    ``columns`` to their text.
+    """
+    names = F.transform(split_fields(F.col("header")), lambda f: strip_text(field_value(f)))
+    df = records.where(~F.col("is_header")).select(
         "file_name",
         "first_line",
         "text",
-        header.alias("_header"),
-        raw.alias("_raw"),
-        F.col("text").rlike(WELL_FORMED).alias("_valid"),
+        names.alias("header"),
+        split_fields(F.col("text")).alias("_raw"),
+        (~F.col("unclosed") & F.col("text").rlike(WELL_FORMED)).alias("_valid"),
     )
-    df = df.withColumn("field_count", F.when(F.col("_valid"), F.size("_raw")))
-    ok = F.col("_valid") & (F.col("field_count") == len(columns))
+    count = F.size("_raw")
+    expected = F.size("header") if fields is None else F.lit(fields)
+    reason = F.when(~F.col("_valid"), "invalid quoting").when(count != expected, "wrong field count")
     values = F.transform("_raw", lambda f: field_value(f))
     typed = []
     for name, kind in columns.items():
-        idx = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        v = F.when(idx > 0, F.element_at(values, F.greatest(idx, F.lit(1))))
-        if kind == "long":
-            v = lenient_long(v)
-        elif kind == "date":
-            v = lenient_date(v)
-        typed.append(v.alias(name))
-    good = df.where(ok).select("file_name", "first_line", *typed)
-    bad = df.where(~ok).select(
+        at = F.array_position(F.col("header"), F.lit(name)).cast("int")
+        value = F.when(at > 0, F.try_element_at(values, F.greatest(at, F.lit(1))))
+        typed.append(_typed(value, kind).alias(name))
+    others = F.array_compact(F.array_except("header", F.array(*[F.lit(c) for c in columns])))
+    others = F.map_from_arrays(
+        others, F.transform(others, lambda n: F.try_element_at(values, F.array_position(F.col("header"), n).cast("int")))
+    )
+    return df.select(
         "file_name",
         "first_line",
-        "text",
-        "field_count",
-        F.when(~F.col("_valid"), "invalid quoting").otherwise("wrong field count").alias("reason"),
+        *typed,
+        F.when(reason.isNotNull(), F.col("text")).alias("text"),
+        F.when(F.col("_valid") & reason.isNotNull(), count).alias("field_count"),
+        reason.alias("reason"),
+        "header",
+        F.when(reason.isNull(), others).alias("other_columns"),
     )
+
+
+def split_parsed(parsed: DataFrame, columns=GAME_FEED_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Parsed records as (well-formed typed records, malformed records)."""
+    good = parsed.where(F.col("reason").isNull()).select("file_name", "first_line", *columns)
+    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "first_line", "text", "field_count", "reason")
     return good, bad
 
 
-def parse_csv_lines(lines: DataFrame, columns: dict[str, str] = GAME_FEED_COLUMNS, hot_rows: int = DEFAULT_HOT_ROWS):
-    """Lines of CSV files to (well-formed typed records, malformed records)."""
-    return parse_records(assemble_records(lines, hot_rows=hot_rows), columns)
+def parse_game_lines(lines: DataFrame, columns: dict[str, str] = GAME_FEED_COLUMNS) -> DataFrame:
+    """Parsed records of incoming game files, which have one field for each
+    of ``columns``."""
+    return parse_records(assemble_records(lines), columns, len(columns))
+
+
+def parse_csv_lines(lines: DataFrame, columns: dict[str, str] = GAME_FEED_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Lines of game files to (well-formed typed records, malformed records)."""
+    return split_parsed(parse_game_lines(lines, columns), columns)
