@@ -78,3 +78,19 @@ def test_csv_whole_decimal_ids_keep_their_value(spark, tmp_path):
         f.write('id,name\n631.0,"A, B"\n,C\nx,D\n')
     rows = read_csv_table(spark, path, schema="id bigint, name string").collect()
     assert sorted(((r.id, r.name) for r in rows), key=str) == sorted([(631, "A, B"), (None, "C"), (None, "D")], key=str)
+
+
+def test_export_quotes_padded_text_and_replaces_an_earlier_one(spark, tmp_path):
+    schema = "competition_id string, name string"
+    first = spark.createDataFrame([("a", " padded ")], schema).coalesce(1)
+    second = spark.createDataFrame([("b", 'say "x",\ny '), (None, ""), ("c", "NA")], schema).coalesce(1)
+    for table in (first, second, first.limit(0)):
+        paths = export_csv_snapshot({"competitions": table}, str(tmp_path))
+        text = "\n".join(r[0] for r in spark.read.text(paths["competitions"] + "/*.txt").collect())
+        if table is first:
+            assert text == 'competition_id,name\na," padded "'
+        _same(read_csv_table(spark, paths["competitions"], schema=schema), table)
+        if table is second:
+            # ingest takes null tokens as null
+            rows = read_source(spark, str(tmp_path), "competitions", "csv").collect()
+            assert sorted(map(tuple, rows), key=str) == [("b", 'say "x",\ny '), ("c", None), (None, None)]

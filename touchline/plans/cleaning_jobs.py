@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from touchline.operators.cleaning import clean_counts, drop_exact_duplicates, st
 from touchline.operators.profiling import column_profile, profile_tables
 from touchline.operators.star import country_code, standard_position
 from touchline.plans.common import job_store, src
+from touchline.sources.store import new_version_name
 from touchline.sources.tables import read_csv_table, write_csv_table
 
 # Raw text date columns of the source tables.
@@ -76,12 +78,11 @@ def column_distinct_profile_approx(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def export_csv_snapshot(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table as a CSV folder named after it; returns the paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{folder}/{name}"
-        write_csv_table(df, path)
-        paths[name] = path
+    """Write each table as CSV into a new version folder under its name, which
+    takes the place of an earlier export; returns the paths."""
+    paths = {name: f"{folder}/{name}/{new_version_name()}" for name in tables}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda name: write_csv_table(tables[name], paths[name]), tables))
     return paths
 
 

@@ -68,6 +68,15 @@ def new_version_name(tag: str | None = None) -> str:
     return f"{name}-{tag}" if tag else name
 
 
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version folder in ``path``; markers are checked
+    from the newest back, so this stays cheap however many there are."""
+    for name in reversed(list_dirs(spark, path)):
+        if name.startswith("v") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
 class TableStore:
     """Versioned tables under ``root``, addressed as ``layer/name``."""
 
@@ -88,22 +97,14 @@ class TableStore:
         """Complete versions of a table, oldest first."""
         return [v for v in self._candidates(layer, name) if self._complete(layer, name, v)]
 
-    def latest_version(self, layer: str, name: str) -> str | None:
-        """The newest complete version; markers are checked from the newest
-        back, so this stays cheap however many versions a table has."""
-        for v in reversed(self._candidates(layer, name)):
-            if self._complete(layer, name, v):
-                return v
-        return None
-
     def exists(self, layer: str, name: str) -> bool:
-        return self.latest_version(layer, name) is not None
+        return newest_version(self.spark, self.table_path(layer, name)) is not None
 
     def latest_path(self, layer: str, name: str) -> str:
-        v = self.latest_version(layer, name)
-        if v is None:
+        path = newest_version(self.spark, self.table_path(layer, name))
+        if path is None:
             raise FileNotFoundError(f"no stored version of {layer}/{name} under {self.root}")
-        return f"{self.table_path(layer, name)}/{v}"
+        return path
 
     def tables(self, layer: str) -> list[str]:
         """Names of the tables stored in ``layer``."""
@@ -166,12 +167,20 @@ class PartitionedTable:
     def has_batch(self, tag: str) -> bool:
         return any(d.startswith(f"batch={tag}-") for d in self.batches())
 
-    def write_batch(self, df: DataFrame, tag: str) -> None:
-        path = f"{self.root}/batch={tag}-{uuid.uuid4().hex[:8]}"
-        # one task per partition value writes it: one file per partition,
-        # not one per task and partition
-        out = df.repartition(F.col(self.part_col))
-        out.write.mode("errorifexists").partitionBy(self.part_col).parquet(path)
+    def write_batch(self, df: DataFrame, tag: str, replaced=()) -> None:
+        """Store ``df`` as batch ``tag``. It replaces the partitions it has
+        rows for and those listed in ``replaced``, which may end up empty."""
+        batch = f"batch={tag}-{uuid.uuid4().hex[:8]}"
+        if replaced:
+            names = "\n".join(f"{self.part_col}={p}" for p in replaced)
+            write_text_file(self.spark, f"{self.root}/_replaced-{batch}", names)
+        # few files per partition value, while a large one is split over tasks
+        out = df.hint("rebalance", F.col(self.part_col))
+        out.write.mode("errorifexists").partitionBy(self.part_col).parquet(f"{self.root}/{batch}")
+
+    def _replaced(self, batch: str) -> list[str]:
+        path = f"{self.root}/_replaced-{batch}"
+        return read_text_file(self.spark, path).split("\n") if path_exists(self.spark, path) else []
 
     def part_paths(self, parts=None, before: str | None = None) -> list[str]:
         """Newest counted folder of each partition (or of ``parts``), as of
@@ -179,6 +188,8 @@ class PartitionedTable:
         wanted = None if parts is None else {f"{self.part_col}={p}" for p in parts}
         newest = {}
         for b in self.batches(before):
+            for p in self._replaced(b):
+                newest.pop(p, None)
             for p in list_dirs(self.spark, f"{self.root}/{b}"):
                 if p.startswith(f"{self.part_col}=") and (wanted is None or p in wanted):
                     newest[p] = f"{self.root}/{b}/{p}"

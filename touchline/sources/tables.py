@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.text import NULL_TOKENS
@@ -24,15 +24,6 @@ CSV_READ_OPTIONS = {
     "emptyValue": EMPTY_SENTINEL,
     "mode": "PERMISSIVE",
 }
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": None,
-    "emptyValue": '""',
-}
 
 
 def source_path(base: str, name: str, fmt: str = "parquet") -> str:
@@ -41,24 +32,22 @@ def source_path(base: str, name: str, fmt: str = "parquet") -> str:
 
 def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """A source table ``<base>/<name>.<fmt>`` (file or folder), read by
-    column name. CSV may also sit in a folder ``<base>/<name>``; it is read
-    by header and typed by name with ``schema`` (default: the football
-    source types). A missing table raises an error."""
+    column name. CSV may also sit in a folder ``<base>/<name>``, of which the
+    newest export is taken; it is read by header and typed by name with
+    ``schema`` (default: the football source types), and null tokens such as
+    ``NA`` are null. A missing table raises an error."""
     path = source_path(base, name, fmt)
     if fmt == "csv":
         from touchline.defaults import SOURCE_SCHEMAS
-        from touchline.sources.store import path_exists
+        from touchline.sources.store import newest_version, path_exists
 
-        if not path_exists(spark, path) and path_exists(spark, f"{base.rstrip('/')}/{name}"):
-            path = f"{base.rstrip('/')}/{name}"
-        return read_csv_table(spark, path, schema=schema or SOURCE_SCHEMAS.get(name))
+        folder = f"{base.rstrip('/')}/{name}"
+        if not path_exists(spark, path) and path_exists(spark, folder):
+            path = newest_version(spark, folder) or folder
+        return read_csv_table(spark, path, schema=schema or SOURCE_SCHEMAS.get(name), tokens_as_null=True)
     return spark.read.format(fmt).load(path)
 
 
-def read_sources(spark: SparkSession, base: str, names, fmt: str = "parquet") -> dict[str, DataFrame]:
-    return {n: read_source(spark, base, n, fmt) for n in names}
-
-
 def read_csv_table(spark: SparkSession, path: str, schema=None, tokens_as_null=False) -> DataFrame:
     """Read CSV by header name. With ``schema`` (a DDL string or StructType)
     columns are typed by name after reading, never by position: the text is
@@ -92,12 +81,27 @@ def read_csv_table(spark: SparkSession, path: str, schema=None, tokens_as_null=F
     return df.select(*[typed(f).alias(f.name) for f in st.fields if f.name in have], *extra)
 
 
+def _csv_field(text: Column) -> Column:
+    """Null as nothing, and quotes around the empty string and any text with
+    a comma, a quote, a line break or white space at its ends."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when((text == "") | text.rlike(r'[,"\r\n]|^\s|\s$'), quoted).otherwise(text)
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write CSV with a header so that :func:`read_csv_table` gives the same
-    rows and text back: text with a comma, quote or line break is quoted
-    with inner quotes doubled, outer spaces are written as they are, null is
-    an empty unquoted field and the empty string is ``""``."""
-    df.write.mode("errorifexists").options(**{k: v for k, v in CSV_WRITE_OPTIONS.items() if v is not None}).csv(path)
+    """Write CSV, a header in every file, so that :func:`read_csv_table`
+    gives the same rows and text back. Spark's own CSV writer leaves padded
+    text unquoted, so the lines are put together here."""
+    names = df.sparkSession.range(1).select(F.concat_ws(",", *[_csv_field(F.lit(c)) for c in df.columns]).alias("line"))
+    header = names.first()["line"]
+    line = F.concat_ws(",", *[_csv_field(F.col(c).cast("string")) for c in df.columns])
+    if df.isEmpty():
+        lines = names
+    else:
+        # a task writes one file, and its first row brings the header along
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        lines = df.select(F.when(first, F.concat(F.lit(header + "\n"), line)).otherwise(line).alias("line"))
+    lines.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
 
 
 def land(df: DataFrame, run_ts: str, source: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from touchline.operators.relational import distinct_union
 from touchline.operators.star import build_fact_games
 from touchline.plans.common import job_store, src
 from touchline.plans.feed_jobs import FACT_GAME_COLUMNS, feed_to_fact
-from touchline.sources.feed import parse_csv_lines
+from touchline.sources.feed import parse_game_lines, split_parsed
 from touchline.sources.store import PartitionedTable, TableStore
 from touchline.sources.tables import source_path
 from touchline.streaming.common import batch_tag, read_stream, run_available
@@ -87,15 +87,18 @@ def apply_lines_batch(state: FeedStreamState, batch: DataFrame, batch_id: int) -
     file_buckets = _values(this, "_bucket")
     log_schema = _with_bucket(batch.schema)
     lines = state.log.read_log(log_schema, parts=file_buckets).drop("_bucket").join(touched, "file_name", "left_semi")
-    good, bad = parse_csv_lines(lines)
+    state.store.write(parse_game_lines(lines), "parsed", f"game_records_{tag}")
+    good, bad = split_parsed(state.store.read("parsed", f"game_records_{tag}"))
     good = good.withColumn("_bucket", bucket(F.col("file_name")))
     bad = bad.withColumn("_bucket", bucket(F.col("file_name")))
     rec_schema, bad_schema = good.schema, bad.schema
     before_rec = state.records.read(rec_schema, parts=file_buckets, before=tag)
     if not state.records.has_batch(tag):
-        state.records.write_batch(before_rec.join(touched, "file_name", "left_anti").unionByName(good), tag)
+        kept = before_rec.join(touched, "file_name", "left_anti")
+        state.records.write_batch(kept.unionByName(good), tag, file_buckets)
+    if not state.quarantine.has_batch(tag):
         old_bad = state.quarantine.read(bad_schema, parts=file_buckets, before=tag)
-        state.quarantine.write_batch(old_bad.join(touched, "file_name", "left_anti").unionByName(bad), tag)
+        state.quarantine.write_batch(old_bad.join(touched, "file_name", "left_anti").unionByName(bad), tag, file_buckets)
     # game ids whose winner may change: those of the touched files, before and now
     old_ids = before_rec.join(touched, "file_name", "left_semi").select("game_id")
     affected = distinct_union(old_ids, good.select("game_id")).where(F.col("game_id").isNotNull())
@@ -110,7 +113,7 @@ def apply_lines_batch(state: FeedStreamState, batch: DataFrame, batch_id: int) -
     kept = current.join(affected, current["game_id"] == affected["_id"], "left_anti")
     fallback = base.join(affected, base["game_id"] == affected["_id"], "left_semi")
     fallback = fallback.join(winners.select(F.col("game_id").alias("_w")), F.col("game_id") == F.col("_w"), "left_anti")
-    state.games.write_batch(kept.unionByName(winners.select(*base.columns)).unionByName(fallback), tag)
+    state.games.write_batch(kept.unionByName(winners.select(*base.columns)).unionByName(fallback), tag, game_buckets)
 
 
 def game_feed_stream(
