@@ -51,15 +51,6 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col("is_current"))
 
 
-def _changed(left: DataFrame | None, right: DataFrame | None, tracked: list[str], lp="", rp="") -> Column:
-    cond = F.lit(False)
-    for c in tracked:
-        lc = left[c] if left is not None else F.col(lp + c)
-        rc = right[c] if right is not None else F.col(rp + c)
-        cond = cond | ~lc.eqNullSafe(rc)
-    return cond
-
-
 def one_row_per_key(incoming: DataFrame, keys: list[str], order_by: list[str] | None = None) -> DataFrame:
     """One incoming row per key: the greatest ``order_by`` tuple wins. Without
     ``order_by`` a key on two different rows fails the job when it runs."""

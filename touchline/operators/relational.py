@@ -28,14 +28,6 @@ def align_to(df: DataFrame, target_schema, extra_last: bool = True) -> DataFrame
     return df.select(*cols)
 
 
-def null_safe_key_condition(left: DataFrame, right: DataFrame, left_keys, right_keys=None) -> Column:
-    right_keys = right_keys or left_keys
-    cond = F.lit(True)
-    for lk, rk in zip(left_keys, right_keys):
-        cond = cond & left[lk].eqNullSafe(right[rk])
-    return cond
-
-
 def missing_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Distinct non-null child keys with no equal parent key, and the number
     of child rows carrying each. The child is aggregated before the join, so
