@@ -98,6 +98,27 @@ def test_main_text_leaves_furniture_out(spark):
     assert {r.page_id: r.text for r in tag_paths.extract_main_text(rows).collect()} == {1: want, 2: ""}
 
 
+@pytest.mark.parametrize("around", ["article", "div class='post'"])
+def test_main_text_keeps_lists_tables_and_captions(around):
+    story = "This paragraph, made up for the test, tells a part of the story; it is long, and it ends. " * 7
+    page = f"""<body><nav><a href="/">Home</a></nav><div class="logo">Site name</div><ul><li><a href="/a">Section</a></li></ul>
+    <{around}><section><h1>An unpunctuated title</h1></section><p>{story}</p><ul><li>a list item without any marks</li><li>two</li></ul>
+    <section><h2>Figures</h2><table><caption>Goals by year</caption><tr><th>Year<th>Goals<tr><td>2019<td>31</table>
+    <figure><img src="x"><figcaption>The ground at night</figcaption></figure></section><div class="share">Share this</div>
+    <p>{story}</p></{around.split()[0]}><div>Imprint</div><footer>All rights reserved.</footer></body>"""
+    parts = ["An unpunctuated title", story.strip(), "a list item without any marks", "two", "Figures", "Goals by year"]
+    parts += ["Year", "Goals", "2019", "31", "The ground at night", story.strip()]
+    assert tag_paths.main_text(page).split("\n") == parts
+
+
+def test_main_text_keeps_a_title_beside_the_text():
+    story = "This paragraph, made up for the test, tells a part of the story; it is long, and it ends. " * 7
+    page = f"<div><div id=logo><h1>Site</h1></div><h1>Title</h1><div id=text><p>{story}</p><ul><li>item</ul></div><div>Imprint</div></div>"
+    assert tag_paths.main_text(page).split("\n") == ["Title", story.strip(), "item"]
+    header = f"<main><article><header><h1>Title</h1></header><div><p>{story}</p></div><div><ol><li>item</ol></div></article></main>"
+    assert tag_paths.main_text(header).split("\n") == ["Title", story.strip(), "item"]
+
+
 @pytest.mark.parametrize("top", [1, 255, 256, 70000, 2**32 - 1])
 def test_codes_round_trip_and_random_access(top):
     ids = np.random.default_rng(top).integers(0, top, 3000, endpoint=True, dtype=np.uint32)

@@ -4,14 +4,17 @@ A page is read into blocks of text, each with the path of block elements from
 the root down to it. Per path, the text outside links and its punctuation are
 added up and divided by the number of blocks: running text scores high on
 both, menus and labels on neither. The two ratios are smoothed over paths that
-share most of their way, fused into one score, and blocks on paths that reach
-a share of the page's best score are the content.
+share most of their way and fused into one score. Blocks on paths that reach a
+share of the page's best score are running text, and show where the content
+is. The elements that hold them are then taken whole, so that the lists,
+tables, captions and headings between the paragraphs stay.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -22,6 +25,7 @@ from touchline.llm.arrow_text import text_slices
 
 THRESHOLD = 0.12
 SHARED_WAY = 0.6  # weight of a path one step away when smoothing
+MOST = 0.8  # share of the running text that the main element holds
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -46,6 +50,8 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
+#: Elements that can hold a whole text; all others are parts of one.
+_HOLDERS = frozenset("article body center div html main td th".split())
 _NEVER_CONTENT = frozenset("nav footer aside form menu button dialog".split())
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _FURNITURE = re.compile(
@@ -57,9 +63,10 @@ _FURNITURE = re.compile(
 _PUNCTUATION = re.compile(r"[.,;:!?…¿¡、。，！？،؟।]")
 
 
-@dataclass
+@dataclass(eq=False)
 class _Block:
     path: tuple[str, ...]
+    within: tuple[tuple[int, str], ...]  # number and name of each element on the path
     barred: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -73,8 +80,8 @@ def page_blocks(page: str) -> list[_Block]:
     """Text blocks in page order. A block is the text between two starts or
     ends of block elements; line breaks and other markup in it are white space
     or nothing."""
-    stack: list[tuple[str, str, bool]] = []  # element, its label, whether it or one above it is no content
-    blocks, links, at = [], 0, 0
+    stack: list[tuple[str, str, bool, int]] = []  # element, its label, whether it or one above it is no content, its number
+    blocks, links, at, count = [], 0, 0, 0
     block = None
 
     def text(piece: str):
@@ -84,7 +91,8 @@ def page_blocks(page: str) -> list[_Block]:
         if block is None:
             if piece.isspace():
                 return
-            block = _Block(tuple(label for _, label, _ in stack), bool(stack) and stack[-1][2])
+            path, within = tuple(e[1] for e in stack), tuple((e[3], e[0]) for e in stack)
+            block = _Block(path, within, bool(stack) and stack[-1][2])
             blocks.append(block)
         piece = html.unescape(piece) if "&" in piece else piece
         block.parts.append(piece)
@@ -117,14 +125,15 @@ def page_blocks(page: str) -> list[_Block]:
             while stack and (stack[-1][0] == "p" or name in _ENDED_BY.get(stack[-1][0], ())):
                 stack.pop()
             marks = " ".join(m.strip("\"'") for m in _CLASS.findall(token["attributes"] or ""))
-            inside = any(e in ("article", "main") for e, _, _ in stack)
+            inside = any(e in ("article", "main") for e, *_ in stack)
             barred = (
                 bool(stack and stack[-1][2])
                 or name in _NEVER_CONTENT
                 or (name == "header" and not inside)
                 or (name not in ("html", "body", "article", "main") and bool(_FURNITURE.search(marks)))
             )
-            stack.append((name, f"{name}.{marks.split()[0]}" if marks.split() else name, barred))
+            count += 1
+            stack.append((name, f"{name}.{marks.split()[0]}" if marks.split() else name, barred, count))
         elif token["raw"]:
             text(" ")
     text(page[at:])
@@ -140,6 +149,39 @@ def _closeness(a: tuple[str, ...], b: tuple[str, ...]) -> float:
     return SHARED_WAY ** (len(a) + len(b) - 2 * shared)
 
 
+def _holder(block: _Block) -> int:
+    """The element whose text a block belongs to: the outermost article around
+    it, else the nearest element that can hold a whole text; 0 is the page."""
+    articles = [k for k, name in block.within if name == "article"]
+    return articles[0] if articles else next((k for k, name in reversed(block.within) if name in _HOLDERS), 0)
+
+
+def _content_elements(running: list[_Block]) -> set[int]:
+    """Elements to take whole, given the page's running text: the smallest one
+    with most of that text, and those of the other running blocks unless they
+    reach around it."""
+    held: Counter[int] = Counter()
+    above: dict[int, tuple[int, ...]] = {0: ()}
+    for block in running:
+        last, way = _holder(block), [0]
+        for k, name in block.within:
+            if way[-1] == last:
+                break
+            if name in _HOLDERS:
+                above.setdefault(k, tuple(way))
+                way.append(k)
+        for k in way:
+            held[k] += len(block.text)
+    main = max((k for k in held if held[k] >= MOST * held[0]), key=lambda k: len(above[k]))
+    return {main} | {k for k in map(_holder, running) if k not in above[main]}
+
+
+def _heads(title: _Block, text: _Block) -> bool:
+    """Whether a block is a top heading that stands directly in an element
+    around the text."""
+    return title.within[-1:] != () and title.within[-1][1] == "h1" and title.within[:-1] == text.within[: len(title.within) - 1]
+
+
 def main_text(page: str | None) -> str:
     """The content blocks of a page joined by line breaks; empty if none."""
     blocks = [b for b in page_blocks(page or "") if not b.barred and b.text]
@@ -158,7 +200,11 @@ def main_text(page: str | None) -> str:
         near = [(_closeness(path, other), *ratios[other]) for other in ratios]
         score[path] = sum(w * length for w, length, _ in near) * sum(w * marks for w, _, marks in near)
     least = THRESHOLD * max(score.values())
-    return "\n".join(b.text for b in blocks if score[b.path] >= least)
+    running = [b for b in blocks if score[b.path] >= least]
+    whole, kept = _content_elements(running), set(running)
+    start = blocks.index(running[0])
+    kept.update(b for b in blocks[:start] if _heads(b, running[0]))
+    return "\n".join(b.text for b in blocks if b in kept or 0 in whole or any(k in whole for k, _ in b.within))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:
