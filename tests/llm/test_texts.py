@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchline.llm import decontamination, language, mixing, neural_lm, parsing, tag_paths, token_store
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, id int, hits string"
@@ -155,3 +156,21 @@ def test_mix_reaches_its_budget(docs):
     assert len(rows) == 103 and abs(taken / sum(r.n_tokens for r in rows) - 0.6) < 0.1
     assert mixing.mixed_documents(docs, levels, budget_share=0.6).columns == docs.columns
     assert mixing.mix_documents(docs.limit(0), levels).count() == 0
+
+
+def test_pipeline_mix_keeps_a_corpus_that_has_its_target_weights(spark):
+    shape = [(s, lang) for s, n in (("src0", 5), ("src1", 3), ("src5", 2)) for lang, m in (("en", 4), ("de", 2), ("fr", 2), ("es", 2)) for _ in range(n * m)]
+    docs = spark.createDataFrame([(k, "five words in each text", lang, s) for k, (s, lang) in enumerate(shape)], "doc_id int, text string, lang string, source string")
+    assert sorted(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == list(range(100))
+
+
+def test_short_leaves_repeat_before_others_lose_documents(spark):
+    def copies(short):
+        rows = [(k, "one two three four", "a" if k < short else "b") for k in range(40 + short)]
+        docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+        mix = mixing.mix_documents(docs, {"source": F.col("source")}, budget_share=None)
+        return {r.source: (r.least, r.n) for r in mix.groupBy("source").agg(F.min("copies").alias("least"), F.sum("copies").alias("n")).collect()}
+
+    assert copies(20) == {"a": (2, 40), "b": (1, 40)}
+    taken = copies(8)  # four epochs of the short source are fewer than the other's documents
+    assert taken["a"] == (4, 32) and taken["b"][0] == 0 and abs(taken["b"][1] - 32) <= 1

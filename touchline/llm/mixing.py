@@ -56,11 +56,24 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[str, dict[s
     return nodes
 
 
+def _keeping_budget(sizes: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], max_epochs: int) -> float:
+    """The budget that loses the least text to the weights: enough to take
+    every document once, but no more than the shortest leaf can follow in
+    ``max_epochs`` of its documents, and never less than all tokens."""
+    # nodes that can supply any budget get their exact shares of one token
+    ample = sizes.select(*levels, F.when(F.col("size") > 0, 1.0).otherwise(0.0).alias("supply"))
+    shares = leaf_budgets(ample, levels, weights, 1.0).withColumnRenamed("budget", "share")
+    at_share = F.col("size") / F.col("share")
+    found = sizes.join(shares, levels).agg(F.sum("size"), F.max(at_share), F.min(at_share)).first()
+    total, all_once, shortest = (float(v or 0) for v in found)
+    return max(total, min(all_once, shortest * max_epochs))
+
+
 def mix_documents(
     docs: DataFrame,
     levels: dict[str, Column],
     weights: dict[str, dict[str, float]] | None = None,
-    budget_share: float = 0.5,
+    budget_share: float | None = 0.5,
     max_epochs: int = 4,
     seed: int = 17,
     id_col: str = "doc_id",
@@ -71,7 +84,10 @@ def mix_documents(
 
     ``levels`` names the tree's levels from the root down, each with the
     expression that places a row (a null value is the leaf ``unknown``). The
-    budget is ``budget_share`` of all tokens (words between ASCII white space).
+    budget is ``budget_share`` of all tokens (words between ASCII white space);
+    with None it follows from the data: at least all tokens of the leaves that
+    have a weight, and more where further epochs of short leaves let the others
+    keep more of their documents at the target weights.
     A leaf's documents are put in a seeded random order, anew for each epoch,
     and its tokens are taken from the front of those epochs, at most
     ``max_epochs`` of them; a document is taken if its middle is within the budget.
@@ -92,9 +108,12 @@ def mix_documents(
         "mixing",
     )
     sizes = rows.groupBy(*names).agg(F.sum("n_tokens").alias("size"))
-    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    if budget_share is None:
+        budget = _keeping_budget(sizes, names, weights or {}, max_epochs)
+    else:
+        budget = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] * budget_share
     supply = sizes.withColumn("supply", F.col("size") * max_epochs)
-    budgets = leaf_budgets(supply, names, weights or {}, total * budget_share)
+    budgets = leaf_budgets(supply, names, weights or {}, budget)
     leaves = sizes.join(budgets, names, "left").select(
         *names, "size", F.coalesce("budget", F.lit(0.0)).alias("budget")
     )
