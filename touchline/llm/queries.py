@@ -20,6 +20,7 @@ from touchline.llm import (
     parsing,
     recompression,
     simhash,
+    speculative_bpe,
     suffix_index,
     tag_paths,
     token_store,
@@ -67,12 +68,26 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_documents(table(spark, folder, "documents"), mix_levels(), MIX_WEIGHTS, budget_share=0.5)
 
 
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents and the texts they decode to, as digests."""
+    encoded = speculative_bpe.encode_documents(table(spark, folder, "documents"), tokenizer_path())
+    return speculative_bpe.decode_documents(encoded, tokenizer_path()).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents, read the files back and report
     each document's place, length and checksum in them."""
     path = f"{new_work_dir(spark, 'tokens')}/documents"
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    token_store.write_tokens(table(spark, folder, "documents"), path, tokenizer, END_ID)
+    token_store.write_tokens(table(spark, folder, "documents"), path, tokenizer_path(), END_ID)
     return token_store.read_tokens(spark, path)
 
 
