@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from touchline.llm import (
     decontamination,
     language,
+    merkle,
     mixing,
     neural_lm,
     parsing,
@@ -146,3 +147,24 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     scores = neural_lm.score_documents(docs, F.coalesce(id_remainder(5) != 1, F.lit(True)))
     return scores.withColumn("held_out", ~F.col("learned")).drop("learned")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest digests and proofs of all documents, and whether each still
+    leads to the root after the lengths of a seventh of them were changed."""
+
+    def leaf(n_chars: Column) -> Column:
+        return merkle.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    changed = F.when(id_remainder(7) == 0, leaf(F.col("n_chars") + 1))
+    docs = table(spark, folder, "documents").select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), changed.alias("changed"))
+    proofs = merkle.manifest(docs, "lang", "doc_id", "leaf", keep=("changed",))
+    folded = merkle.fold(F.coalesce("changed", "leaf"), F.col("proof"))
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
