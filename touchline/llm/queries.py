@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import (
     decontamination,
+    divergence,
     language,
     merkle,
     mixing,
@@ -168,3 +169,9 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
         merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
         folded.alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the word use of each source differs from the language's other
+    sources, and the terms it uses more than its language does."""
+    return divergence.source_divergence(table(spark, folder, "documents"), min_docs=10, top=10)
