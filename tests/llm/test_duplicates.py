@@ -100,6 +100,21 @@ def test_repeated_bytes_match_counting(docs):
         assert (bytes(row.kept), row.kept_sha256) == (kept, hashlib.sha256(kept).hexdigest())
 
 
+def test_a_passage_in_thousands_of_surroundings_matches_counting(spark):
+    rng, width = random.Random(11), 60
+    around = ["".join(rng.choices("abcdef ", k=40)) for _ in range(300)]
+    passage = "a phrase of fifty-five letters that stands everywhere. "
+    texts = [rng.choice(around) + passage + rng.choice(around) for _ in range(3000)]
+    seen = Counter(t[i : i + width] for t in texts for i in range(len(t) - width + 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    for row in suffix_index.remove_repeated_bytes(docs, width=width).collect():
+        text, gone = texts[row.doc_id], set()
+        for i in range(len(text) - width + 1):
+            if seen[text[i : i + width]] > 1:
+                gone.update(range(i, i + width))
+        assert bytes(row.kept).decode() == "".join(c for i, c in enumerate(text) if i not in gone)
+
+
 def test_suffix_order_and_match_lengths():
     data = np.frombuffer(b"banana\xffbandana\x00\xff\x00\xffaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa\xff", dtype=np.uint8)
     text = data.tobytes()

@@ -20,7 +20,7 @@ from touchline.llm.arrow_text import BYTE_VALUES, RangeHash, text_bytes, text_sl
 from touchline.llm.repeats import covered, equal_runs, keyed, repeated_windows, with_runs
 
 GRAM = 128
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 1 << 20  # a Python worker needs about 120 bytes for each while it builds an index
 _PLACE_BITS = np.uint64(28)
 _SEPARATOR = 255  # no byte of a UTF-8 text
 
@@ -119,7 +119,12 @@ def repeated_in(contents: list[bytes], width: int) -> list[np.ndarray]:
 
 def _segments(width: int, gram: int):
     """A window's anchor is the string of ``gram`` bytes in it with the least
-    hash; a segment is the windows that share one occurrence of it."""
+    hash, together with half of the other bytes: those before it if the window
+    has so many there, else those after it. A segment is the windows that
+    share one occurrence of an anchor. The longer string tells apart the
+    surroundings in which a common phrase stands, so that few segments of
+    different content meet under one anchor."""
+    more = (width - gram) // 2
 
     def run(batches):
         for piece in text_slices(batches, "text", 1 << 19):
@@ -138,6 +143,7 @@ def _segments(width: int, gram: int):
             windows = len(data) - width + 1
             least = np.minimum(least[:windows], least[wanted - span : wanted - span + windows])
             place = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).view(np.int64)
+            place = place - np.where(place - np.arange(windows) >= more, more, 0)
             row = np.repeat(np.arange(len(lengths)), lengths)
             first = np.cumsum(lengths) - lengths
             at = np.arange(len(row)) - np.repeat(first - offsets[:-1], lengths)
@@ -145,7 +151,7 @@ def _segments(width: int, gram: int):
             begin, row = at[heads], row[heads]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(grams[place[begin]].view(np.int64)),
+                    pa.array(hashes.of(place[begin], place[begin] + gram + more).view(np.int64)),
                     pa.array(hashes.of(begin, begin + counts + width - 1).view(np.int64)),
                     piece.column("id").take(pa.array(row)),
                     piece.column("key").take(pa.array(row)),
@@ -214,7 +220,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     runs = repeated_windows(texts, _segments(width, gram), contents, _compare(width), keep_first=False)
 
     def finish(batches):
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             rows = []
             for text, found in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
                 data = text.encode()
