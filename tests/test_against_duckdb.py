@@ -33,17 +33,6 @@ MODULES = [
 
 # Jobs that store every layer take longer; they are compared at one scale.
 SLOW = {"silver_layer_build", "gold_layer_build", "full_refresh_run", "csv_snapshot_export"}
-# The odd tables give one player id to two different players, which the
-# player history refuses.
-HISTORY = {
-    "player_history_build",
-    "scd2_single_day_merge",
-    "current_player_rows",
-    "transfer_events",
-    "player_club_as_of_game",
-    "snapshot_stream_history",
-    "player_transfer_value_change",
-}
 
 
 def job(name):
@@ -65,14 +54,7 @@ needs_odd = pytest.mark.skipif(
 
 
 @needs_odd
-@pytest.mark.parametrize("name", sorted(set(statements()) - SLOW - HISTORY))
+@pytest.mark.parametrize("name", sorted(set(statements()) - SLOW))
 def test_odd_tables(spark, name):
     sf = data_dir("odd")
     assert_same(job(name)(spark, sf), statements()[name], sf)
-
-
-@needs_odd
-@pytest.mark.parametrize("name", sorted(HISTORY))
-def test_odd_history_refuses_shared_player_ids(spark, name):
-    with pytest.raises(Exception, match="two different dimension rows"):
-        job(name)(spark, data_dir("odd")).collect()

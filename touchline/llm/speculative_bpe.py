@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrow_text import text_slices
 
 NEVER = np.iinfo(np.int64).max
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 3 << 18
 DECODED_TOKENS = 1 << 20  # decoded at a time; a longer text is decoded by itself
 END = "\n"  # closes a word; byte-level alphabets have no line break
 
@@ -178,8 +179,8 @@ class MergeRules:
             parts[-2:] = ["".join(parts[-2:])]
         return [self.id_of[part] for part in parts]
 
-    def encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Token ids of each word (none may be empty)."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Token ids of each word (none may be empty) as 32-bit integers."""
         if not words:
             return []
         text = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
@@ -198,11 +199,12 @@ class MergeRules:
             ids, owner = np.concatenate([ids[right], again[0]]), np.concatenate([owner[right], again[1]])
             order = np.argsort(owner, kind="stable")
             ids, owner = ids[order], owner[order]
-        return np.split(ids.astype(np.uint32), np.searchsorted(owner, np.arange(1, len(words))))
+        cuts, data = (4 * np.searchsorted(owner, np.arange(len(words) + 1))).tolist(), ids.astype(np.uint32).tobytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 class SpeculativeEncoder:
-    """Encodes and decodes as a tokenizers file says.
+    """Encodes as a tokenizers file says.
 
     The file's own normaliser and splitter cut texts into words; they must
     drop white space, so that a text can be taken apart there. Ids of words
@@ -218,14 +220,10 @@ class SpeculativeEncoder:
 
         tokenizer = Tokenizer.from_file(path)
         settings = json.loads(tokenizer.to_str())
-        if settings["decoder"] is not None:
-            raise ValueError("only vocabularies without a decoder are supported: their tokens are joined by spaces")
         self.normalizer, self.splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self.rules = MergeRules(settings["model"])
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._added = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
-        names = {i: token for token, i in settings["model"]["vocab"].items()} | {i: t for t, i in self.added.items()}
-        self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
         self.words: dict[str, bytes] = {"": b""}
         self.pieces: dict[str, bytes] = {}
         self.plain = self._cut(["Ab", "aB,."]) == [["ab"], ["ab", ",."]]
@@ -244,14 +242,18 @@ class SpeculativeEncoder:
         return cut
 
     def _learn(self, words: list[str]) -> None:
-        special = [w for w in words if self.added and self._added.search(w)]
+        special = [w for w in words if self._added.search(w)] if self._added.search(" ".join(words)) else []
         if special:
             words = sorted(set(words).difference(special))
             parts = {p for w in special for p in self._added.split(w)}
             self._learn(sorted(parts.difference(self.words)))
-        plain = [w for w in words if self.plain and self._PLAIN.fullmatch(w)]
-        cut = [[p for p in self._PLAIN.fullmatch(w.lower()).groups() if p] for w in plain]
-        rest = sorted(set(words).difference(plain))
+        plain, cut, rest = [], [], []
+        for word in words:
+            if self.plain and (parts := self._PLAIN.fullmatch(word)):
+                plain.append(word)
+                cut.append((parts[1].lower(), parts[2]) if parts[2] else (parts[1].lower(),))
+            else:
+                rest.append(word)
         spaced = [w for w in rest if not w.isascii() and len(w.split()) + w[:1].isspace() + w[-1:].isspace() != 1]
         rest = sorted(set(rest).difference(spaced))
         for a in range(0, len(rest), 256):
@@ -261,7 +263,7 @@ class SpeculativeEncoder:
         words = plain + rest + spaced
         new = sorted({piece for pieces in cut for piece in pieces}.difference(self.pieces))
         closed = [piece + END for piece in new] if self.rules.closed else new
-        self.pieces.update((p, ids.tobytes()) for p, ids in zip(new, self.rules.encode_words(closed)))
+        self.pieces.update(zip(new, self.rules.encode_words(closed)))
         self.words.update((w, b"".join(map(self.pieces.__getitem__, pieces))) for w, pieces in zip(words, cut))
         for word in special:
             ids, done = b"", 0
@@ -272,7 +274,7 @@ class SpeculativeEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if max(len(self.words), len(self.pieces)) > CACHED_WORDS:
+        if len(self.words) + len(self.pieces) > CACHED_WORDS:
             self.words, self.pieces = {"": b""}, {}
         split = []
         for text in texts:
@@ -285,6 +287,20 @@ class SpeculativeEncoder:
         ids_of = self.words.__getitem__
         return [np.frombuffer(b"".join(map(ids_of, words)), dtype=np.uint32) for words in split]
 
+
+class TokenNames:
+    """Turns token ids back into text as a tokenizers file without a decoder
+    says: tokens are joined by spaces."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        if tokenizer.decoder is not None:
+            raise ValueError("only vocabularies without a decoder are supported")
+        names = {i: token for token, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """Text of each list of ids, special tokens included; unknown ids are
         left out."""
@@ -298,13 +314,14 @@ class SpeculativeEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), tokens), " ")
 
 
-_encoders: dict[str, SpeculativeEncoder] = {}
+@cache
+def _encoder(path: str) -> SpeculativeEncoder:
+    return SpeculativeEncoder(path)
 
 
-def _encoder(path: str) -> SpeculativeEncoder:
-    if path not in _encoders:
-        _encoders[path] = SpeculativeEncoder(path)
-    return _encoders[path]
+@cache
+def _names(path: str) -> TokenNames:
+    return TokenNames(path)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -339,7 +356,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id",
             for rows in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
                 if len(rows):
                     piece = batch.slice(rows[0], len(rows))
-                    texts = _encoder(tokenizer).decode(piece.column("ids"))
+                    texts = _names(tokenizer).decode(piece.column("ids"))
                     yield pa.RecordBatch.from_arrays([*piece.columns, texts], names=["id", "ids", "decoded"])
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))

@@ -46,6 +46,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], columns: li
     return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
+def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the first in ascending ``order``, nulls last (a
+    partial aggregation: no group is gathered in one task)."""
+    place = F.struct(*[part for c in order for part in (F.col(c).isNull(), F.col(c))])
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*df.columns), place).alias("_first"))
+    return first.select("_first.*")
+
+
 def unpivot_sides(df: DataFrame, sides: list[dict[str, Column]]) -> DataFrame:
     """Turn each row into one row per side, in one pass (no self-union)."""
     names = list(sides[0].keys())

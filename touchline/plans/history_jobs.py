@@ -10,7 +10,7 @@ from touchline import defaults
 from touchline.functions.numbers import id_text, lenient_double
 from touchline.functions.text import strip_text
 from touchline.operators import history as h
-from touchline.operators.relational import align_to, difference, latest_per_key, union_all_by_name
+from touchline.operators.relational import align_to, difference, first_per_key, latest_per_key, union_all_by_name
 from touchline.operators.star import build_dim_players, country_code, standard_position
 from touchline.plans.common import job_store, src
 from touchline.sources.store import TableStore
@@ -20,28 +20,35 @@ HISTORY_START = "2026-05-19"
 FIRST_FEED_DAY = "2026-05-20"
 
 PLAYER_KEYS, PLAYER_TRACKED = defaults.HISTORY_POLICIES["players"]
-FEED_COLUMNS = ["name", "position", "current_club_id", "market_value_in_eur", "country_of_birth", "is_deleted"]
+
+
+def history_players(dim_players: DataFrame) -> DataFrame:
+    """Dimension rows cut to the history columns, one per player: of a
+    player's different rows the first in the order of those columns counts."""
+    rows = dim_players.select(*defaults.PLAYER_HISTORY_COLUMNS)
+    return first_per_key(rows, PLAYER_KEYS, defaults.PLAYER_HISTORY_COLUMNS)
+
+
+def set_aside_players(dim_players: DataFrame) -> DataFrame:
+    """The different rows of players that :func:`history_players` leaves out,
+    each once."""
+    return difference(dim_players.select(*defaults.PLAYER_HISTORY_COLUMNS), history_players(dim_players))
 
 
 def history_start(dim_players: DataFrame, as_of: str = HISTORY_START) -> DataFrame:
-    """The unversioned start of the player history: dimension rows cut to the
-    history columns, identical rows once, stamped current since ``as_of``.
-    A player with two different rows fails the job."""
-    rows = dim_players.select(*defaults.PLAYER_HISTORY_COLUMNS).dropDuplicates()
-    n = F.count(F.lit(1)).over(Window.partitionBy("player_id"))
-    guarded = F.when(n > 1, F.raise_error(F.lit("a player has two different dimension rows"))).otherwise(
-        F.col("player_id")
-    )
-    rows = rows.withColumn("player_id", guarded).withColumn("is_deleted", F.lit(None).cast("boolean"))
+    """The unversioned start of the player history: one row per player,
+    stamped current since ``as_of``."""
+    rows = history_players(dim_players).withColumn("is_deleted", F.lit(None).cast("boolean"))
     return h.stamp_first_load(rows, as_of)
 
 
 def latest_feed_rows(snapshots: DataFrame) -> DataFrame:
     """Per feed day and player, the line with the greatest line number,
-    shaped as the player dimension shapes its columns."""
-    latest = latest_per_key(snapshots, ["snapshot_date", "player_id"], ["line_no"], FEED_COLUMNS)
-    return latest.select(
+    shaped as the player dimension shapes its columns. Of lines with one
+    number the first in the order of the history columns counts."""
+    shaped = snapshots.select(
         "snapshot_date",
+        (-F.col("line_no")).alias("_from_last"),
         id_text(F.col("player_id"), snapshots.schema["player_id"].dataType).alias("player_id"),
         strip_text("name").alias("name"),
         standard_position("position").alias("position"),
@@ -50,6 +57,8 @@ def latest_feed_rows(snapshots: DataFrame) -> DataFrame:
         country_code("country_of_birth").alias("country_of_birth"),
         F.col("is_deleted").cast("boolean").alias("is_deleted"),
     )
+    order = ["_from_last", *defaults.PLAYER_HISTORY_COLUMNS, "is_deleted"]
+    return first_per_key(shaped, ["snapshot_date", *PLAYER_KEYS], order).drop("_from_last")
 
 
 def build_player_history(players: DataFrame, snapshots: DataFrame, as_of: str = HISTORY_START) -> DataFrame:
@@ -67,9 +76,12 @@ def store_history(store: TableStore, history: DataFrame, name: str = "player_his
 
 
 def player_history_build(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every version of every player after the daily feeds, stored."""
-    hist = build_player_history(src(spark, sf_dir, "players"), src(spark, sf_dir, "player_snapshots"))
-    return store_history(job_store(spark, "history"), hist)
+    """Every version of every player after the daily feeds, stored. Start rows
+    that lose to another row of their player go to a quarantine table beside it."""
+    players = src(spark, sf_dir, "players")
+    store = job_store(spark, "history")
+    store.write(set_aside_players(build_dim_players(players)), "quarantine", "player_history_start")
+    return store_history(store, build_player_history(players, src(spark, sf_dir, "player_snapshots")))
 
 
 def scd2_first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,7 +91,7 @@ def scd2_first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def player_change_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Players of the first daily feed classified as new, changed or unchanged."""
-    current = build_dim_players(src(spark, sf_dir, "players")).dropDuplicates()
+    current = history_players(build_dim_players(src(spark, sf_dir, "players")))
     feed = latest_feed_rows(src(spark, sf_dir, "player_snapshots"))
     day = feed.where(F.col("snapshot_date") == F.lit(FIRST_FEED_DAY).cast("date"))
     return h.detect_changes(current, day, PLAYER_KEYS, PLAYER_TRACKED)

@@ -24,8 +24,10 @@ from touchline.plans.feed_jobs import parse_and_quarantine
 from touchline.plans.history_jobs import (
     FIRST_FEED_DAY,
     HISTORY_START,
+    history_players,
     keyed_update,
     latest_feed_values,
+    set_aside_players,
     soft_delete,
     store_history,
 )
@@ -382,8 +384,11 @@ def games_after_feed(games: DataFrame, records: DataFrame) -> DataFrame:
 def merge_histories(store: TableStore, as_of: str) -> None:
     """Bring the player and valuation histories in ``store`` up to its Silver
     tables. The first call starts them. Valuations without a player or a date
-    have no key and stay out; of several for one key the greatest counts."""
-    players = store.read("silver", "dim_players").select(*defaults.PLAYER_HISTORY_COLUMNS)
+    have no key and stay out; of several for one key the greatest counts. Of a
+    player's different rows one counts, the others are kept in quarantine."""
+    dimension = store.read("silver", "dim_players")
+    players = history_players(dimension)
+    store.write(set_aside_players(dimension), "quarantine", "player_history_rows")
     valuations = store.read("silver", "player_valuations").select("player_id", "date", "market_value_in_eur", "current_club_id")
     valuations = valuations.where(F.col("player_id").isNotNull() & F.col("date").isNotNull())
     incoming = {

@@ -430,16 +430,21 @@ SCD2_FIRST_LOAD_SQL = f"""
 SELECT *, DATE '2026-05-19' AS effective_date, CAST(NULL AS DATE) AS end_date, TRUE AS is_current FROM {_DP} d
 """
 
+_BY_VALUE = "player_id, name, position, current_club_id, market_value_in_eur, country_of_birth"
+_FIRST = ", ".join(f"{c} ASC NULLS LAST" for c in _BY_VALUE.split(", "))
 _FEED = f"""
-(SELECT snapshot_date AS feed_day, CAST(player_id AS VARCHAR) AS player_id, {_trim('name')} AS name,
-        {_position('position')} AS position, CAST(current_club_id AS VARCHAR) AS current_club_id,
-        {_nan_null('market_value_in_eur')} AS market_value_in_eur, {_country('country_of_birth')} AS country_of_birth,
-        is_deleted
- FROM (SELECT *, row_number() OVER (PARTITION BY snapshot_date, player_id ORDER BY line_no DESC) AS rn
-       FROM player_snapshots) WHERE rn = 1)
+(SELECT * EXCLUDE (line_no, rn) FROM (
+   SELECT *, row_number() OVER (PARTITION BY feed_day, player_id
+                                ORDER BY line_no DESC, {_FIRST}, is_deleted ASC NULLS LAST) AS rn
+   FROM (SELECT snapshot_date AS feed_day, CAST(player_id AS VARCHAR) AS player_id, {_trim('name')} AS name,
+                {_position('position')} AS position, CAST(current_club_id AS VARCHAR) AS current_club_id,
+                {_nan_null('market_value_in_eur')} AS market_value_in_eur,
+                {_country('country_of_birth')} AS country_of_birth, is_deleted, line_no
+         FROM player_snapshots)) WHERE rn = 1)
 """
 _START = f"""
-(SELECT DISTINCT player_id, name, position, current_club_id, market_value_in_eur, country_of_birth FROM {_DP} d)
+(SELECT {_BY_VALUE} FROM (
+   SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY {_FIRST}) AS rn FROM {_DP} d) WHERE rn = 1)
 """
 
 PLAYER_CHANGE_DETECTION_SQL = f"""
@@ -449,7 +454,7 @@ SELECT f.player_id,
                  OR f.market_value_in_eur IS DISTINCT FROM s.market_value_in_eur THEN 'changed'
             ELSE 'unchanged' END AS change
 FROM (SELECT * FROM {_FEED} x WHERE feed_day = DATE '2026-05-20') f
-LEFT JOIN (SELECT DISTINCT * FROM {_DP} d) s ON f.player_id = s.player_id
+LEFT JOIN {_START} s ON f.player_id = s.player_id
 """
 
 
