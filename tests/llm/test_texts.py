@@ -3,6 +3,7 @@ mixing, on small made-up rows."""
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -120,6 +121,38 @@ def test_main_text_keeps_a_title_beside_the_text():
     assert tag_paths.main_text(header).split("\n") == ["Title", story.strip(), "item"]
 
 
+STORY = "This paragraph, made up for the test, tells a part of the story; it is long, and it ends. " * 7
+
+
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        ("<svg/>", []),
+        ("<svg-icon name='x'></svg-icon>", []),
+        ("<iframe src='/x'/>", []),
+        ("<object data='x'>", []),
+        ("<svg><title>Logo</title><text>drawn</text></svg>", []),
+        ("<h2 id='related-work'>Related work</h2>", ["Related work"]),
+        ("<section id='social-impact'><p>Impact</p></section>", ["Impact"]),
+        ("<section id='search'><p>Searching</p></section>", ["Searching"]),
+        ("<ol class='commentlist'><li>Nice post, thank you.</li></ol>", []),
+        ("<div class='adsbygoogle'>Buy this.</div>", []),
+        ("<div class='relatedPosts'><p>Read on, here.</p></div>", []),
+        ("<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds</p>", ["So a=2 holds"]),
+    ],
+)
+def test_ordinary_markup_within_an_article(inside, text):
+    page = f"<body><div id='main-menu'><p>Home.</p></div><article><p>{STORY}</p>{inside}<p>{STORY}</p></article></body>"
+    assert tag_paths.main_text(page).split("\n") == [STORY.strip(), *text, STORY.strip()]
+
+
+def test_a_page_of_many_named_blocks_is_read_in_linear_time():
+    blocks = [f"<p id='p{k}' class='c{k}'>Sentence {k}, made up; it ends.</p>" for k in range(20_000)]
+    began = time.process_time()
+    assert tag_paths.main_text(f"<article>{''.join(blocks)}</article>").count("\n") == 19_999
+    assert time.process_time() - began < 10  # comparing all pairs of blocks takes minutes
+
+
 @pytest.mark.parametrize("top", [1, 255, 256, 70000, 2**32 - 1])
 def test_codes_round_trip_and_random_access(top):
     ids = np.random.default_rng(top).integers(0, top, 3000, endpoint=True, dtype=np.uint32)

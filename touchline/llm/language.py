@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -211,12 +212,26 @@ def identify_languages(
     return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
-def identified_documents(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """The documents, all columns kept, whose language can be told at all."""
+def identified_documents(
+    docs: DataFrame, model: LanguageModel | None, text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """The documents whose language can be told, all columns kept.
+
+    Only a null text or one without a letter is dropped. A null language is
+    filled with the predicted one; a given one stays. Without a model the
+    documents stay as they are, null languages included.
+    """
+    names = docs.schema.names
 
     def run(batches):
         for piece in text_slices(batches, text_col):
-            langs, _ = _predict(model, piece.column(text_col))
-            yield piece.filter(pa.array(langs != UNDETERMINED))
+            piece = piece.filter(pa.array(_has_letter(piece.column(text_col))))
+            at, given = names.index(lang_col), piece.column(lang_col)
+            missing = given.is_null()
+            if model and piece.num_rows and missing.true_count:
+                found, _ = _predict(model, piece.column(text_col).filter(missing))
+                filled = pc.replace_with_mask(given, missing, pa.array(found, given.type))
+                piece = piece.set_column(at, piece.schema.field(at), filled)
+            yield piece
 
     return docs.mapInArrow(run, docs.schema)

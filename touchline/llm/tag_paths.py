@@ -29,7 +29,8 @@ MOST = 0.8  # share of the running text that the main element holds
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|textarea|title|noscript|template|iframe|svg|math|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<raw>script|style|textarea|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<skip>noscript|template|iframe|svg|select|object)(?=[\s/>])(?:[^>]*/>|[^>]*>.*?</(?P=skip)\s*>|[^>]*>)
     | <[!?][^>]*>
     | </(?P<close>[a-z][^\s/>]*)[^>]*>
     | <(?P<open>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"<]*"|'[^'<]*')*+|[^>]*)>""",
@@ -53,13 +54,21 @@ _ENDED_BY = {
 #: Elements that can hold a whole text; all others are parts of one.
 _HOLDERS = frozenset("article body center div html main td th".split())
 _NEVER_CONTENT = frozenset("nav footer aside form menu button dialog".split())
-_CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_MARK = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+#: Words in the names of elements that are no part of a text, and endings that are joined to them.
 _FURNITURE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|footer|sidebar|complementary"
     r"|comments?|disqus|respond|replies|cookies?|consent|notice|alert|popup|modal|share|sharing|social|related"
-    r"|newsletter|subscribe|login|search|pagination|pager|masthead|skip)(?:$|[\s_-])",
+    r"|newsletter|subscribe|login|search|pagination|pager|masthead|skip)"
+    r"(?:area|bar|box|by\w+|content|form|links?|list|posts?|section|widget|wrap|wrapper)?(?=$|[\s_-])",
     re.I,
 )
+#: Words that may stand beside those in an id that names furniture, as in ``main-menu``.
+_NEUTRAL = frozenset(
+    "area bar bottom box button buttons container content form global header inner left links list main outer primary "
+    "right secondary section site the top widget wrap wrapper".split()
+)
 _PUNCTUATION = re.compile(r"[.,;:!?…¿¡、。，！？،؟।]")
 
 
@@ -76,6 +85,21 @@ class _Block:
         return " ".join("".join(self.parts).split())
 
 
+def _is_furniture(name: str, attributes: str, inside: bool) -> tuple[bool, str]:
+    """Whether an element's class or role marks it as no part of a text, and
+    the name that tells it apart on a path: its first class or, for elements
+    that can hold a whole text, its id. As a mark, an id counts only outside an
+    article, not on headings, and only if all of its words fit: a section on
+    related work may have ``related-work`` as its id."""
+    marks = {"class": "", "id": "", "role": ""}
+    for kind, value in _MARK.findall(attributes):
+        marks[kind.lower()] = _HUMP.sub("-", value.strip("\"'"))
+    found = bool(_FURNITURE.search(marks["class"]) or _FURNITURE.search(marks["role"]))
+    if not found and not inside and not re.fullmatch("h[1-6]", name) and _FURNITURE.search(marks["id"]):
+        found = not set(re.split(r"[\s_\d-]+", _FURNITURE.sub("", marks["id"]).lower())) - _NEUTRAL - {""}
+    return found, next(iter((marks["class"] or (marks["id"] if name in _HOLDERS else "")).split()), "")
+
+
 def page_blocks(page: str) -> list[_Block]:
     """Text blocks in page order. A block is the text between two starts or
     ends of block elements; line breaks and other markup in it are white space
@@ -124,29 +148,40 @@ def page_blocks(page: str) -> list[_Block]:
                 continue
             while stack and (stack[-1][0] == "p" or name in _ENDED_BY.get(stack[-1][0], ())):
                 stack.pop()
-            marks = " ".join(m.strip("\"'") for m in _CLASS.findall(token["attributes"] or ""))
             inside = any(e in ("article", "main") for e, *_ in stack)
+            furniture, label = _is_furniture(name, token["attributes"] or "", inside)
             barred = (
                 bool(stack and stack[-1][2])
                 or name in _NEVER_CONTENT
                 or (name == "header" and not inside)
-                or (name not in ("html", "body", "article", "main") and bool(_FURNITURE.search(marks)))
+                or (name not in ("html", "body", "article", "main") and furniture)
             )
             count += 1
-            stack.append((name, f"{name}.{marks.split()[0]}" if marks.split() else name, barred, count))
-        elif token["raw"]:
+            stack.append((name, f"{name}.{label}" if label else name, barred, count))
+        elif token["raw"] or token["skip"]:
             text(" ")
     text(page[at:])
     return blocks
 
 
-def _closeness(a: tuple[str, ...], b: tuple[str, ...]) -> float:
-    shared = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        shared += 1
-    return SHARED_WAY ** (len(a) + len(b) - 2 * shared)
+def _smoothed(ratios: dict[tuple[str, ...], tuple[float, float]]) -> dict[tuple[str, ...], list[float]]:
+    """Each path's ratios plus those of all others, which count less by
+    ``SHARED_WAY`` for every step between the two. Sums go up the tree of
+    paths and down again, so many paths take no longer than their steps."""
+    below = {path: list(values) for path, values in ratios.items()}
+    for path in ratios:
+        while path and path[:-1] not in below:
+            path = path[:-1]
+            below[path] = [0.0, 0.0]
+    order = sorted(below, key=len)
+    for path in reversed(order[1:]):
+        for k in (0, 1):
+            below[path[:-1]][k] += SHARED_WAY * below[path][k]
+    around = {order[0]: below[order[0]]}
+    for path in order[1:]:
+        above = around[path[:-1]]
+        around[path] = [own + SHARED_WAY * (above[k] - SHARED_WAY * own) for k, own in enumerate(below[path])]
+    return around
 
 
 def _holder(block: _Block) -> int:
@@ -195,10 +230,7 @@ def main_text(page: str | None) -> str:
         total[1] += len(_PUNCTUATION.findall(words)) if block.linked < len(words) / 2 else 0
         total[2] += 1
     ratios = {path: (length / n, 1 + marks / n) for path, (length, marks, n) in sums.items()}
-    score = {}
-    for path in ratios:
-        near = [(_closeness(path, other), *ratios[other]) for other in ratios]
-        score[path] = sum(w * length for w, length, _ in near) * sum(w * marks for w, _, marks in near)
+    score = {path: length * marks for path, (length, marks) in _smoothed(ratios).items() if path in ratios}
     least = THRESHOLD * max(score.values())
     running = [b for b in blocks if score[b.path] >= least]
     whole, kept = _content_elements(running), set(running)
