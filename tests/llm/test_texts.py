@@ -182,6 +182,12 @@ def test_shortage_goes_to_siblings_before_other_branches(spark):
     assert given == {("a", "x"): 10.0, ("a", "y"): 90.0, ("b", "x"): 100.0}
 
 
+def test_siblings_without_weights_of_their_own_can_share_by_size(spark):
+    supply = spark.createDataFrame([("a", "x", 40.0, 10), ("a", "y", 120.0, 30), ("b", "x", 80.0, 20)], "d string, s string, supply double, size int")
+    given = {(r.d, r.s): r.budget for r in mixing.leaf_budgets(supply, ["d", "s"], {"d": {"a": 1, "b": 1}, "s": None}, 80.0).collect()}
+    assert given == {("a", "x"): 10.0, ("a", "y"): 30.0, ("b", "x"): 40.0}
+
+
 def test_mix_reaches_its_budget(docs):
     levels = {"lang": F.col("lang"), "source": F.col("source")}
     rows = mixing.mix_documents(docs, levels, {"lang": {"en": 3.0}}, budget_share=0.6).collect()
@@ -192,9 +198,9 @@ def test_mix_reaches_its_budget(docs):
 
 
 def test_pipeline_mix_keeps_a_corpus_that_has_its_target_weights(spark):
-    shape = [(s, lang) for s, n in (("src0", 5), ("src1", 3), ("src5", 2)) for lang, m in (("en", 4), ("de", 2), ("fr", 2), ("es", 2)) for _ in range(n * m)]
+    shape = [(s, lang) for s, n in (("src0", 13), ("src1", 4), ("src5", 3)) for lang, m in (("en", 12), ("de", 3), ("fr", 3), ("es", 2)) for _ in range(n * m)]
     docs = spark.createDataFrame([(k, "five words in each text", lang, s) for k, (s, lang) in enumerate(shape)], "doc_id int, text string, lang string, source string")
-    assert sorted(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == list(range(100))
+    assert sorted(r.doc_id for r in corpus_pipeline.mix_sources(spark, docs, "").collect()) == list(range(400))
 
 
 def test_short_leaves_repeat_before_others_lose_documents(spark):

@@ -38,17 +38,23 @@ def _share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
     )
 
 
-def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: float) -> DataFrame:
+def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[str, dict[str, float] | None], budget: float) -> DataFrame:
     """Token budget of every leaf. ``supply`` has the level columns and
     ``supply``; ``weights`` gives, per level, the weight of a value among its
-    siblings (1 where none is given, 0 to leave it out)."""
+    siblings (1 where none is given, 0 to leave it out), or None if siblings
+    are to share in proportion to their column ``size``."""
     nodes = None
     above: list[str] = []
     for level in levels:
-        given = weights.get(level) or {"": 1.0}
-        table = F.create_map(*[F.lit(v) for k, w in given.items() for v in (k, float(w))])
-        children = supply.groupBy(*above, level).agg(F.sum("supply").cast("double").alias("supply"))
-        children = children.withColumn("weight", F.coalesce(table[F.col(level)], F.lit(1.0)))
+        if weights.get(level, {}) is None:
+            weight = F.sum("size").cast("double")
+        else:
+            given = weights.get(level) or {"": 1.0}
+            table = F.create_map(*[F.lit(v) for k, w in given.items() for v in (k, float(w))])
+            weight = F.coalesce(table[F.col(level)], F.lit(1.0))
+        children = supply.groupBy(*above, level).agg(
+            F.sum("supply").cast("double").alias("supply"), weight.alias("weight")
+        )
         joined = children.join(nodes, above) if above else children.withColumn("budget", F.lit(float(budget)))
         shared = _share_out(joined.withColumn("node", F.col(level)), above or [F.lit(0)])
         above.append(level)
@@ -56,12 +62,12 @@ def leaf_budgets(supply: DataFrame, levels: list[str], weights: dict[str, dict[s
     return nodes
 
 
-def _keeping_budget(sizes: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], max_epochs: int) -> float:
+def _keeping_budget(sizes: DataFrame, levels: list[str], weights: dict[str, dict[str, float] | None], max_epochs: int) -> float:
     """The budget that loses the least text to the weights: enough to take
     every document once, but no more than the shortest leaf can follow in
     ``max_epochs`` of its documents, and never less than all tokens."""
     # nodes that can supply any budget get their exact shares of one token
-    ample = sizes.select(*levels, F.when(F.col("size") > 0, 1.0).otherwise(0.0).alias("supply"))
+    ample = sizes.select(*levels, "size", F.when(F.col("size") > 0, 1.0).otherwise(0.0).alias("supply"))
     shares = leaf_budgets(ample, levels, weights, 1.0).withColumnRenamed("budget", "share")
     at_share = F.col("size") / F.col("share")
     found = sizes.join(shares, levels).agg(F.sum("size"), F.max(at_share), F.min(at_share)).first()
@@ -72,7 +78,7 @@ def _keeping_budget(sizes: DataFrame, levels: list[str], weights: dict[str, dict
 def mix_documents(
     docs: DataFrame,
     levels: dict[str, Column],
-    weights: dict[str, dict[str, float]] | None = None,
+    weights: dict[str, dict[str, float] | None] | None = None,
     budget_share: float | None = 0.5,
     max_epochs: int = 4,
     seed: int = 17,

@@ -34,11 +34,13 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 #: What kind of collection a source is, and the share of the training mix
-#: that each kind should have. Sources not listed are general web text.
+#: that each kind and language should have. Sources not listed are general web
+#: text. The sources of one kind and language share by size.
 SOURCE_DOMAINS = {"reference": ["src1", "src2", "src3", "src4"], "forum": ["src5", "src6", "src7"]}
 MIX_WEIGHTS = {
-    "domain": {"web": 5.0, "reference": 3.0, "forum": 2.0},
-    "lang": {"en": 4.0, "de": 2.0, "fr": 2.0, "es": 2.0},
+    "domain": {"web": 6.5, "reference": 2.0, "forum": 1.5},
+    "lang": {"en": 6.0, "de": 1.5, "fr": 1.5, "es": 1.0},
+    "source": None,
 }
 
 
