@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import events, marts, star
+from touchline.operators import events, marts, ratings, star
 from touchline.plans.common import job_store, src
 from touchline.plans.star_jobs import fact_games_build
 
@@ -36,3 +36,8 @@ def player_totals_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     joined = after.join(old, ["player_id", "season_year"], "left")
     moved = [~F.col(c).eqNullSafe(F.col(f"{n}_before")) for n, c in totals.items()]
     return joined.where(moved[0] | moved[1] | moved[2] | moved[3])
+
+
+def club_strength_rating(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All clubs on one scale across competitions, by whom they beat."""
+    return ratings.club_strength(fact_games_build(spark, sf_dir), job_store(spark, "rating"))
