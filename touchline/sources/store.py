@@ -12,8 +12,9 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -137,90 +138,64 @@ class TableStore:
         return read_text_file(self.spark, f"{self.root}/{layer}/{marks[-1]}") if marks else None
 
 
-class PartitionedTable:
-    """A table whose partitions are replaced batch by batch.
+class ChangeTable:
+    """A Parquet table kept current by appending the rows that change.
 
-    Each batch writes only the partitions it changes, with ``partitionBy``,
-    into its own folder ``batch=<tag>-<attempt>``; a batch counts once Spark
-    wrote its ``_SUCCESS`` marker. The table is, per partition, the newest
-    counted batch that wrote it. A batch that died half way is ignored and
-    its retry writes a fresh attempt folder, so nothing is overwritten or
-    deleted and a replayed batch can see that it already counted.
+    A batch appends, for every key that it settles, all rows the key has now,
+    with the batch number and the time of the write. A key's current rows are
+    those of its newest batch and, in it, the newest write; a key settled
+    without rows is gone. So a batch that stopped half way and runs again
+    counts once, and no stored file is ever replaced.
+
+    ``part``, an expression over a key's columns, names the folder its rows
+    lie in, so that reading some keys scans only their folders.
     """
 
-    def __init__(self, spark: SparkSession, root: str, part_col: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], part: Column):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.part_col = part_col
-
-    def batches(self, before: str | None = None) -> list[str]:
-        """Counted batch folders, oldest first (tags sort in batch order);
-        with ``before``, only batches whose tag sorts before it."""
-        return [
-            d
-            for d in list_dirs(self.spark, self.root)
-            if d.startswith("batch=")
-            and (before is None or d[len("batch=") :].rsplit("-", 1)[0] < before)
-            and path_exists(self.spark, f"{self.root}/{d}/_SUCCESS")
-        ]
-
-    def has_batch(self, tag: str) -> bool:
-        return any(d.startswith(f"batch={tag}-") for d in self.batches())
-
-    def write_batch(self, df: DataFrame, tag: str, replaced=()) -> None:
-        """Store ``df`` as batch ``tag``. It replaces the partitions it has
-        rows for and those listed in ``replaced``, which may end up empty."""
-        batch = f"batch={tag}-{uuid.uuid4().hex[:8]}"
-        if replaced:
-            names = "\n".join(f"{self.part_col}={p}" for p in replaced)
-            write_text_file(self.spark, f"{self.root}/_replaced-{batch}", names)
-        # few files per partition value, while a large one is split over tasks
-        out = df.hint("rebalance", F.col(self.part_col))
-        out.write.mode("errorifexists").partitionBy(self.part_col).parquet(f"{self.root}/{batch}")
-
-    def _replaced(self, batch: str) -> list[str]:
-        path = f"{self.root}/_replaced-{batch}"
-        return read_text_file(self.spark, path).split("\n") if path_exists(self.spark, path) else []
-
-    def part_paths(self, parts=None, before: str | None = None) -> list[str]:
-        """Newest counted folder of each partition (or of ``parts``), as of
-        the batches before ``before`` when given."""
-        wanted = None if parts is None else {f"{self.part_col}={p}" for p in parts}
-        newest = {}
-        for b in self.batches(before):
-            for p in self._replaced(b):
-                newest.pop(p, None)
-            for p in list_dirs(self.spark, f"{self.root}/{b}"):
-                if p.startswith(f"{self.part_col}=") and (wanted is None or p in wanted):
-                    newest[p] = f"{self.root}/{b}/{p}"
-        return [newest[p] for p in sorted(newest)]
-
-    def log_paths(self, parts=None) -> list[str]:
-        """Every counted batch's folders of ``parts``, for a table used as an
-        append-only log (one counted attempt per batch tag)."""
-        wanted = None if parts is None else {f"{self.part_col}={p}" for p in parts}
-        seen, paths = set(), []
-        for b in self.batches():
-            tag = b[len("batch=") :].rsplit("-", 1)[0]
-            if tag in seen:
-                continue
-            seen.add(tag)
-            for p in list_dirs(self.spark, f"{self.root}/{b}"):
-                if p.startswith(f"{self.part_col}=") and (wanted is None or p in wanted):
-                    paths.append(f"{self.root}/{b}/{p}")
-        return paths
-
-    def read_log(self, schema, parts=None) -> DataFrame:
-        """All counted batches (or their given partitions) of an append-only log."""
-        return self._read(self.log_paths(parts), schema)
-
-    def read(self, schema, parts=None, before: str | None = None) -> DataFrame:
-        """The table (or the given partitions, as of the batches before
-        ``before``); empty with ``schema`` when nothing is stored."""
-        return self._read(self.part_paths(parts, before), schema)
-
-    def _read(self, paths, schema) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.option("basePath", self.root).parquet(*paths)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        self.path = path
+        self.columns = schema.fieldNames()
+        self.schema = StructType([*schema.fields]).add("_gone", "boolean").add("_batch", "long").add("_write", "long")
+        self.schema = self.schema.add("_part", "integer")
+        self.keys = keys
+        self.part = part
+
+    def append(self, rows: DataFrame, batch: int, settled: DataFrame | None = None) -> None:
+        """Store ``rows`` as what their keys have since ``batch``; of the keys
+        in ``settled`` those without a row are gone."""
+        rows = rows.select(*self.columns, F.lit(False).alias("_gone"))
+        if settled is not None:
+            rows = settled.select(*self.keys).distinct().join(rows, self.keys, "left")
+        rows = rows.select(
+            *self.columns,
+            F.coalesce("_gone", F.lit(True)).alias("_gone"),
+            F.lit(batch).cast("long").alias("_batch"),
+            F.lit(time.time_ns()).alias("_write"),
+            self.part.cast("int").alias("_part"),
+        )
+        # few files per folder, while a large one is split over tasks
+        rows.hint("rebalance", F.col("_part")).write.mode("append").partitionBy("_part").parquet(self.path)
+
+    def rows(self, of: DataFrame | None = None) -> DataFrame:
+        """All rows ever stored, also those no longer current; with ``of``
+        only those that agree with one of its rows in its columns."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        if of is None:
+            return stored
+        # one value per folder at most
+        parts = [r[0] for r in of.select(self.part.cast("int")).distinct().collect()]
+        return stored.where(F.col("_part").isin(parts)).join(of, of.columns, "left_semi")
+
+    def current(self, of: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those before batch ``before``."""
+        stored = self.rows(of)
+        if before is not None:
+            stored = stored.where(F.col("_batch") < before)
+        write = F.struct("_batch", "_write")
+        newest = stored.groupBy(*[F.col(k).alias(f"_of_{k}") for k in self.keys]).agg(F.max(write).alias("_newest"))
+        same = write == F.col("_newest")
+        for k in self.keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+        return stored.join(newest, same, "left_semi").where(~F.col("_gone")).select(*self.columns)

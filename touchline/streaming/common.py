@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.sources.store import path_exists
 
+# Folders per stored table.
+BUCKETS = 32
+# Batch number of the rows a stored table starts with.
+START = -1
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: a folder as it is, a single file as a
@@ -28,8 +34,10 @@ def read_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_
     return reader.load(stream_path(spark, path))
 
 
-def batch_tag(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def bucket(column: str) -> Column:
+    """Number of the folder that a stored key lies in; a batch reads only the
+    folders of the keys it touches."""
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS))
 
 
 def run_available(query_builder, checkpoint: str) -> None:

@@ -8,43 +8,26 @@ records). The game ids those records carried before or carry now are then
 settled: the record of the greatest file name and first line wins, and an
 id left without any record falls back to its row in the base game fact.
 
-Log and records are split into buckets by a hash of the file name and the
-game table by a hash of the game id, so a batch reads and rewrites only the
-buckets it touches. What is stored is tagged with the batch id; a replayed
-batch sees its tag and reads the state as it was before that batch.
+Log and records lie in folders by a hash of the file name and the game table
+by a hash of the game id. A batch appends what it settles, and settles it from
+the log alone, so that a batch that runs again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from touchline.operators.relational import distinct_union
 from touchline.operators.star import build_fact_games
 from touchline.plans.common import job_store, src
 from touchline.plans.feed_jobs import FACT_GAME_COLUMNS, feed_to_fact
 from touchline.sources.feed import parse_game_lines, split_parsed
-from touchline.sources.store import PartitionedTable, TableStore
+from touchline.sources.store import ChangeTable, TableStore
 from touchline.sources.tables import source_path
-from touchline.streaming.common import batch_tag, read_stream, run_available
+from touchline.streaming.common import START, bucket, read_stream, run_available
 
-# Buckets per stored table; a batch rewrites only the buckets it touches.
-BUCKETS = 32
-START_TAG = "a000000000000"
-
-
-def bucket(col: Column) -> Column:
-    return F.pmod(F.xxhash64(col), F.lit(BUCKETS)).cast("int")
-
-
-def _with_bucket(schema: StructType) -> StructType:
-    return StructType([f for f in schema.fields if f.name != "_bucket"] + [StructField("_bucket", IntegerType())])
-
-
-def _values(df: DataFrame, col: str) -> list:
-    # bucket numbers only: at most BUCKETS values
-    return [r[0] for r in df.select(col).distinct().collect()]
+LINES = StructType().add("file_name", "string").add("line_no", "long").add("line", "string")
 
 
 class FeedStreamState:
@@ -53,67 +36,48 @@ class FeedStreamState:
     def __init__(self, store: TableStore):
         spark = store.spark
         self.store = store
-        self.log = PartitionedTable(spark, store.table_path("feed_log", "game_feed_lines"), "_bucket")
-        self.records = PartitionedTable(spark, store.table_path("feed", "game_records"), "_bucket")
-        self.quarantine = PartitionedTable(spark, store.table_path("quarantine", "game_records"), "_bucket")
-        self.games = PartitionedTable(spark, store.table_path("silver", "fact_games"), "_bucket")
+        good, bad = split_parsed(parse_game_lines(spark.createDataFrame([], LINES)))
+
+        def by_file(layer: str, name: str, schema: StructType, keys: list[str]) -> ChangeTable:
+            return ChangeTable(spark, store.table_path(layer, name), schema, keys, bucket("file_name"))
+
+        self.log = by_file("feed_log", "game_feed_lines", LINES, ["_batch"])
+        self.records = by_file("feed", "game_records", good.schema, ["file_name"])
+        self.quarantine = by_file("quarantine", "game_records", bad.schema, ["file_name"])
 
     def start(self, games: DataFrame) -> None:
-        if not self.store.exists("silver", "base_games"):
-            base = build_fact_games(games).select(*FACT_GAME_COLUMNS)
-            self.store.write(base.withColumn("_bucket", bucket(F.col("game_id"))), "silver", "base_games")
-        if not self.games.batches():
-            self.games.write_batch(self.store.read("silver", "base_games"), START_TAG)
+        """Store the game fact as the first game table, once."""
+        if self.store.marked_run("silver", "started") is None:
+            self.store.write(build_fact_games(games).select(*FACT_GAME_COLUMNS), "silver", "base_games")
+            self.games().append(self.base(), START)
+            self.store.mark("silver", "started", "base_games")
 
     def base(self) -> DataFrame:
         return self.store.read("silver", "base_games")
 
-    def current(self) -> DataFrame:
-        return self.games.read(self.base().schema).drop("_bucket")
+    def games(self) -> ChangeTable:
+        path = self.store.table_path("silver", "fact_games")
+        return ChangeTable(self.store.spark, path, self.base().schema, ["game_id"], bucket("game_id"))
 
 
 def apply_lines_batch(state: FeedStreamState, batch: DataFrame, batch_id: int) -> None:
-    tag = batch_tag(batch_id)
-    if state.games.has_batch(tag):
-        return
-    spark = state.store.spark
-    if not state.log.has_batch(tag):
-        state.log.write_batch(batch.withColumn("_bucket", bucket(F.col("file_name"))), tag)
-    logged = [p for p in state.log.log_paths() if f"/batch={tag}-" in p]
-    if not logged:
-        return
-    this = spark.read.option("basePath", state.log.root).parquet(*logged)
-    touched = this.select("file_name").distinct()
-    file_buckets = _values(this, "_bucket")
-    log_schema = _with_bucket(batch.schema)
-    lines = state.log.read_log(log_schema, parts=file_buckets).drop("_bucket").join(touched, "file_name", "left_semi")
-    state.store.write(parse_game_lines(lines), "parsed", f"game_records_{tag}")
-    good, bad = split_parsed(state.store.read("parsed", f"game_records_{tag}"))
-    good = good.withColumn("_bucket", bucket(F.col("file_name")))
-    bad = bad.withColumn("_bucket", bucket(F.col("file_name")))
-    rec_schema, bad_schema = good.schema, bad.schema
-    before_rec = state.records.read(rec_schema, parts=file_buckets, before=tag)
-    if not state.records.has_batch(tag):
-        kept = before_rec.join(touched, "file_name", "left_anti")
-        state.records.write_batch(kept.unionByName(good), tag, file_buckets)
-    if not state.quarantine.has_batch(tag):
-        old_bad = state.quarantine.read(bad_schema, parts=file_buckets, before=tag)
-        state.quarantine.write_batch(old_bad.join(touched, "file_name", "left_anti").unionByName(bad), tag, file_buckets)
-    # game ids whose winner may change: those of the touched files, before and now
-    old_ids = before_rec.join(touched, "file_name", "left_semi").select("game_id")
-    affected = distinct_union(old_ids, good.select("game_id")).where(F.col("game_id").isNotNull())
-    affected = affected.select(F.col("game_id").cast("string").alias("_id"))
-    records = state.records.read(rec_schema).drop("_bucket")
-    records = records.join(affected, records["game_id"].cast("string") == affected["_id"], "left_semi")
+    state.log.append(batch.select(*[F.col(f.name).cast(f.dataType) for f in LINES]), batch_id)
+    files = state.log.rows().where(F.col("_batch") == batch_id).select("file_name").distinct()
+    parsed = f"game_records_{batch_id}"
+    state.store.write(parse_game_lines(state.log.current(of=files)), "parsed", parsed)
+    good, bad = split_parsed(state.store.read("parsed", parsed))
+    state.records.append(good, batch_id, settled=files)
+    state.quarantine.append(bad, batch_id, settled=files)
+    # games whose winner may change: all that these files' records name or ever named
+    named = state.records.rows(of=files).where(F.col("game_id").isNotNull())
+    ids = named.select(F.col("game_id").cast("string").alias("_id")).distinct()
+    records = state.records.current()
+    records = records.join(ids, records["game_id"].cast("string") == ids["_id"], "left_semi")
     winners = feed_to_fact(records)
-    winners = winners.withColumn("_bucket", bucket(F.col("game_id")))
-    game_buckets = [r[0] for r in affected.select(bucket(F.col("_id"))).distinct().collect()]
     base = state.base()
-    current = state.games.read(base.schema, parts=game_buckets, before=tag)
-    kept = current.join(affected, current["game_id"] == affected["_id"], "left_anti")
-    fallback = base.join(affected, base["game_id"] == affected["_id"], "left_semi")
-    fallback = fallback.join(winners.select(F.col("game_id").alias("_w")), F.col("game_id") == F.col("_w"), "left_anti")
-    state.games.write_batch(kept.unionByName(winners.select(*base.columns)).unionByName(fallback), tag, game_buckets)
+    fallback = base.join(ids, base["game_id"] == ids["_id"], "left_semi")
+    fallback = fallback.join(winners.select(F.col("game_id").alias("_won")), F.col("game_id") == F.col("_won"), "left_anti")
+    state.games().append(winners.unionByName(fallback), batch_id, settled=ids.withColumnRenamed("_id", "game_id"))
 
 
 def game_feed_stream(
@@ -129,7 +93,7 @@ def game_feed_stream(
     state.start(games)
     stream = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(lambda b, i: apply_lines_batch(state, b, i)), checkpoint)
-    return state.current()
+    return state.games().current()
 
 
 def game_feed_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

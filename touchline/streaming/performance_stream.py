@@ -2,10 +2,9 @@
 
 Exact repeated rows are dropped by the stream's deduplication state, which
 spans all batches, so a copy arriving much later still counts once. Each
-micro-batch is cleaned and aggregated like the batch mart and added to the
-stored mart; only the seasons the batch touches are rewritten, in a folder
-tagged with the batch id, so a replayed batch finds its tag and is not
-added twice.
+micro-batch is cleaned and aggregated like the batch mart; the players and
+years it touches get new totals, made from those before the batch, so that a
+batch that runs again gives the same totals.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from touchline.operators.cleaning import drop_all_null_rows, strip_strings
 from touchline.operators.marts import player_season_performance
 from touchline.operators.star import conform_appearances
 from touchline.plans.common import job_store
-from touchline.sources.store import PartitionedTable, TableStore
+from touchline.sources.store import ChangeTable, TableStore
 from touchline.sources.tables import source_path
-from touchline.streaming.common import batch_tag, read_stream, run_available
+from touchline.streaming.common import read_stream, run_available
 
 MART_KEYS = ["player_id", "season_year"]
 MART_SUMS = ["total_goals", "total_assists", "total_minutes", "matches_played"]
@@ -30,18 +29,17 @@ MART_SCHEMA = StructType(
 )
 
 
-def merge_into_mart(mart: PartitionedTable, delta: DataFrame, tag: str) -> None:
-    """Add per-key sums of ``delta`` to the stored mart, rewriting only the
-    years the batch touches (late rows of an old season rewrite that season)."""
-    if mart.has_batch(tag):
-        return
-    # the distinct years of one batch: a handful of values
-    years = [r[0] for r in delta.select("season_year").distinct().collect()]
-    if not years:
-        return
-    current = mart.read(MART_SCHEMA, parts=years)
-    merged = current.unionByName(delta).groupBy(*MART_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in MART_SUMS])
-    mart.write_batch(merged, tag)
+def player_mart(store: TableStore) -> ChangeTable:
+    """The stored mart, in one folder per year."""
+    path = store.table_path("gold", "player_performance")
+    return ChangeTable(store.spark, path, MART_SCHEMA, MART_KEYS, F.col("season_year"))
+
+
+def merge_into_mart(mart: ChangeTable, delta: DataFrame, batch_id: int) -> None:
+    """Add per-key sums of ``delta`` to the totals of the keys it has."""
+    earlier = mart.current(of=delta.select(*MART_KEYS), before=batch_id)
+    totals = earlier.unionByName(delta).groupBy(*MART_KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in MART_SUMS])
+    mart.append(totals, batch_id)
 
 
 def performance_stream(
@@ -54,20 +52,17 @@ def performance_stream(
     """Update the stored mart with every appearance file not seen yet."""
     stream = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     distinct_rows = stream.dropDuplicates()
-    mart = PartitionedTable(spark, store.table_path("gold", "player_performance"), "season_year")
+    mart = player_mart(store)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(batch_id)
-        if mart.has_batch(tag):
-            return
         facts = conform_appearances(drop_all_null_rows(strip_strings(batch)))
-        delta = player_season_performance(facts).select(*[f.name for f in MART_SCHEMA.fields])
+        delta = player_season_performance(facts).select(*MART_SCHEMA.fieldNames())
         # the batch runs once, into a staged table the later steps read
-        store.write(delta, "staging", f"performance-{tag}")
-        merge_into_mart(mart, store.read("staging", f"performance-{tag}"), tag)
+        store.write(delta, "staging", f"performance-{batch_id}")
+        merge_into_mart(mart, store.read("staging", f"performance-{batch_id}"), batch_id)
 
     run_available(distinct_rows.writeStream.foreachBatch(apply), checkpoint)
-    return mart.read(MART_SCHEMA)
+    return mart.current()
 
 
 def player_performance_stream(spark: SparkSession, sf_dir: str) -> DataFrame:

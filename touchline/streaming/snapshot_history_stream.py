@@ -7,15 +7,14 @@ the start rows and all their logged lines with :func:`scd2_replay`; other
 players' versions are kept. The result depends only on which lines have
 arrived, so a replayed batch changes nothing.
 
-The log and the history are split into buckets by a hash of the player id:
-a batch reads and rewrites only the buckets of the players it touches.
+Both tables lie in folders by a hash of the player id, so a batch reads only
+the folders of the players it touches, and appends only those players.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from touchline.functions.numbers import id_text
 from touchline.operators.history import scd2_replay
@@ -28,18 +27,10 @@ from touchline.plans.history_jobs import (
     history_start,
     latest_feed_rows,
 )
-from touchline.sources.store import PartitionedTable, TableStore
+from touchline.sources.store import ChangeTable, TableStore
 from touchline.sources.tables import source_path
-from touchline.streaming.common import batch_tag, read_stream, run_available
+from touchline.streaming.common import START, bucket, read_stream, run_available
 
-# Buckets per stored table; a batch rewrites only the buckets it touches.
-BUCKETS = 32
-START_TAG = "a000000000000"
-
-
-def bucket(player_id: Column) -> Column:
-    """Bucket of a text player id."""
-    return F.pmod(F.xxhash64(player_id), F.lit(BUCKETS)).cast("int")
 
 
 class HistoryStreamState:
@@ -47,49 +38,34 @@ class HistoryStreamState:
 
     def __init__(self, store: TableStore):
         self.store = store
-        self.history = PartitionedTable(store.spark, store.table_path("history", "player_history"), "_bucket")
-        self.log = PartitionedTable(store.spark, store.table_path("feed_log", "player_snapshots"), "_bucket")
 
     def start(self, players: DataFrame, as_of: str = HISTORY_START) -> None:
-        """Store the start rows and the first history version, once."""
-        if not self.store.exists("history", "start"):
-            start = history_start(build_dim_players(players), as_of)
-            self.store.write(start.withColumn("_bucket", bucket(F.col("player_id"))), "history", "start")
-        if not self.history.batches():
-            self.history.write_batch(self.store.read("history", "start"), START_TAG)
+        """Store the start rows as the first history, once."""
+        if self.store.marked_run("history", "started") is None:
+            self.store.write(history_start(build_dim_players(players), as_of), "history", "start")
+            self.history().append(self.store.read("history", "start"), START)
+            self.store.mark("history", "started", as_of)
 
-    def history_schema(self):
-        return self.store.read("history", "start").schema
+    def history(self) -> ChangeTable:
+        schema = self.store.read("history", "start").schema
+        path = self.store.table_path("history", "player_history")
+        return ChangeTable(self.store.spark, path, schema, PLAYER_KEYS, bucket("player_id"))
 
-    def current(self) -> DataFrame:
-        return self.history.read(self.history_schema()).drop("_bucket")
+    def log(self, lines: DataFrame) -> ChangeTable:
+        """The log of all feed lines; a batch's lines count once."""
+        path = self.store.table_path("feed_log", "player_snapshots")
+        return ChangeTable(self.store.spark, path, lines.schema, ["_batch"], bucket("_player"))
 
 
 def apply_feed_batch(state: HistoryStreamState, batch: DataFrame, batch_id: int) -> None:
-    tag = batch_tag(batch_id)
-    if state.history.has_batch(tag):
-        return
-    pid = id_text(F.col("player_id"), batch.schema["player_id"].dataType)
-    if not state.log.has_batch(tag):
-        state.log.write_batch(batch.withColumn("_bucket", bucket(pid)), tag)
-    log_schema = StructType(batch.schema.fields + [StructField("_bucket", IntegerType())])
-    logged = [p for p in state.log.log_paths() if f"/batch={tag}-" in p]
-    this = state.store.spark.read.option("basePath", state.log.root).parquet(*logged) if logged else None
-    if this is None:
-        return
-    touched = this.select(id_text(F.col("player_id"), batch.schema["player_id"].dataType).alias("_pid")).distinct()
-    # at most BUCKETS values
-    buckets = [r[0] for r in touched.select(bucket(F.col("_pid"))).distinct().collect()]
-    lines = state.log.read_log(log_schema, parts=buckets).drop("_bucket")
-    lines = lines.join(touched, id_text(lines["player_id"], lines.schema["player_id"].dataType) == touched["_pid"], "left_semi")
+    lines = batch.withColumn("_player", id_text(F.col("player_id"), batch.schema["player_id"].dataType))
+    log = state.log(lines)
+    log.append(lines, batch_id)
+    players = log.rows().where(F.col("_batch") == batch_id).select("_player").distinct()
+    feed = latest_feed_rows(log.current(of=players))
     start = state.store.read("history", "start")
-    start = start.join(touched, start["player_id"] == touched["_pid"], "left_semi").drop("_bucket")
-    rebuilt = scd2_replay(start, latest_feed_rows(lines), PLAYER_KEYS, PLAYER_TRACKED, "snapshot_date")
-    schema = state.history_schema()
-    base = state.history.read(schema, parts=buckets)
-    kept = base.join(touched, base["player_id"] == touched["_pid"], "left_anti")
-    rebuilt = rebuilt.withColumn("_bucket", bucket(F.col("player_id"))).select(*schema.fieldNames())
-    state.history.write_batch(kept.unionByName(rebuilt), tag)
+    start = start.join(players, start["player_id"] == players["_player"], "left_semi")
+    state.history().append(scd2_replay(start, feed, PLAYER_KEYS, PLAYER_TRACKED, "snapshot_date"), batch_id)
 
 
 def history_stream(
@@ -105,7 +81,7 @@ def history_stream(
     state.start(players)
     stream = read_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(lambda b, i: apply_feed_batch(state, b, i)), checkpoint)
-    return state.current()
+    return state.history().current()
 
 
 def snapshot_stream_history(spark: SparkSession, sf_dir: str) -> DataFrame:
