@@ -51,16 +51,18 @@ def test_csv_snapshot_round_trip(spark, scale):
         pytest.skip("no such tables")
     tables = {t: read_source(spark, sf, t) for t in SOURCE_TABLES}
     folder = tempfile.mkdtemp(prefix="touchline-csv-")
-    paths = export_csv_snapshot(tables, os.path.join(folder, "snapshot"))
+    snapshot = export_csv_snapshot(spark, tables, os.path.join(folder, "snapshot"))
+    # nothing but one folder per table
+    assert {n for n in os.listdir(snapshot) if n[0] not in "._"} == set(SOURCE_TABLES)
     for t, df in tables.items():
-        back = read_csv_table(spark, paths[t], schema=df.schema)
+        back = read_csv_table(spark, f"{snapshot}/{t}", schema=df.schema)
         _same(back, df)
 
 
 def test_refresh_from_a_csv_snapshot_matches_parquet(spark):
     sf = data_dir("sf0.001")
     folder = os.path.join(tempfile.mkdtemp(prefix="touchline-csv-"), "snapshot")
-    export_csv_snapshot({t: read_source(spark, sf, t) for t in SOURCE_TABLES}, folder)
+    export_csv_snapshot(spark, {t: read_source(spark, sf, t) for t in SOURCE_TABLES}, folder)
     from_csv, from_parquet = _store(spark), _store(spark)
     refresh(from_csv, folder, RUN, fmt="csv")
     refresh(from_parquet, sf, RUN)
@@ -85,11 +87,13 @@ def test_export_quotes_padded_text_and_replaces_an_earlier_one(spark, tmp_path):
     first = spark.createDataFrame([("a", " padded ")], schema).coalesce(1)
     second = spark.createDataFrame([("b", 'say "x",\ny '), (None, ""), ("c", "NA")], schema).coalesce(1)
     for table in (first, second, first.limit(0)):
-        paths = export_csv_snapshot({"competitions": table}, str(tmp_path))
-        text = "\n".join(r[0] for r in spark.read.text(paths["competitions"] + "/*.txt").collect())
+        path = export_csv_snapshot(spark, {"competitions": table}, str(tmp_path)) + "/competitions"
+        text = "\n".join(r[0] for r in spark.read.text(path + "/*.txt").collect())
         if table is first:
             assert text == 'competition_id,name\na," padded "'
-        _same(read_csv_table(spark, paths["competitions"], schema=schema), table)
+            # a plain reader finds this export alone
+            _same(spark.read.csv(path, header=True), table)
+        _same(read_csv_table(spark, path, schema=schema), table)
         if table is second:
             # ingest takes null tokens as null
             rows = read_source(spark, str(tmp_path), "competitions", "csv").collect()

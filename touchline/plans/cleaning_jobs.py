@@ -14,7 +14,7 @@ from touchline.operators.cleaning import clean_counts, drop_exact_duplicates, st
 from touchline.operators.profiling import column_profile, profile_tables
 from touchline.operators.star import country_code, standard_position
 from touchline.plans.common import job_store, src
-from touchline.sources.store import new_version_name
+from touchline.sources.store import new_version_name, write_text_file
 from touchline.sources.tables import read_csv_table, write_csv_table
 
 # Raw text date columns of the source tables.
@@ -77,24 +77,25 @@ def column_distinct_profile_approx(spark: SparkSession, sf_dir: str) -> DataFram
     return profile_tables(tables, exact=False, rsd=0.01)
 
 
-def export_csv_snapshot(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each table as CSV into a new version folder under its name, which
-    takes the place of an earlier export; returns the paths."""
-    paths = {name: f"{folder}/{name}/{new_version_name()}" for name in tables}
+def export_csv_snapshot(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> str:
+    """Write a CSV snapshot into a new folder in ``folder``: one folder of CSV
+    files per table, named after it. Returns the snapshot's path. The snapshot
+    takes the place of earlier ones once all of its tables are written."""
+    snapshot = f"{folder}/{new_version_name()}"
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        list(pool.map(lambda name: write_csv_table(tables[name], paths[name]), tables))
-    return paths
+        list(pool.map(lambda name: write_csv_table(tables[name], f"{snapshot}/{name}"), tables))
+    write_text_file(spark, f"{snapshot}/_SUCCESS", "")
+    return snapshot
 
 
 def csv_snapshot_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the six source tables as a CSV snapshot and count the rows that
     reading it back gives."""
     store = job_store(spark, "csv-snapshot")
-    folder = f"{store.root}/csv_snapshot"
     tables = {t: src(spark, sf_dir, t) for t in SOURCE_TABLES}
-    paths = export_csv_snapshot(tables, folder)
+    snapshot = export_csv_snapshot(spark, tables, f"{store.root}/csv_snapshot")
     parts = [
-        read_csv_table(spark, paths[t], schema=tables[t].schema).agg(F.count(F.lit(1)).alias("row_count")).select(
+        read_csv_table(spark, f"{snapshot}/{t}", schema=tables[t].schema).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count"
         )
         for t in SOURCE_TABLES

@@ -32,8 +32,8 @@ def source_path(base: str, name: str, fmt: str = "parquet") -> str:
 
 def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """A source table ``<base>/<name>.<fmt>`` (file or folder), read by
-    column name. CSV may also sit in a folder ``<base>/<name>``, of which the
-    newest export is taken; it is read by header and typed by name with
+    column name. CSV may also sit in a folder ``<base>/<name>``, or in the
+    newest exported snapshot in ``base``; it is read by header and typed by name with
     ``schema`` (default: the football source types), and null tokens such as
     ``NA`` are null. A missing table raises an error."""
     path = source_path(base, name, fmt)
@@ -41,9 +41,9 @@ def read_source(spark: SparkSession, base: str, name: str, fmt: str = "parquet",
         from touchline.defaults import SOURCE_SCHEMAS
         from touchline.sources.store import newest_version, path_exists
 
-        folder = f"{base.rstrip('/')}/{name}"
-        if not path_exists(spark, path) and path_exists(spark, folder):
-            path = newest_version(spark, folder) or folder
+        if not path_exists(spark, path):
+            snapshot = newest_version(spark, base) or base.rstrip("/")
+            path = f"{snapshot}/{name}"
         return read_csv_table(spark, path, schema=schema or SOURCE_SCHEMAS.get(name), tokens_as_null=True)
     return spark.read.format(fmt).load(path)
 
