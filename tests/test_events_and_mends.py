@@ -1,11 +1,14 @@
 """Event reports, restated totals, and edge cases of parsing and checks."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import lenient_double, lenient_long
-from touchline.operators import events, quality
+from touchline.operators import events, marts, quality, star
 from touchline.plans import event_jobs
 from touchline.sources import feed, tables
+from touchline.sources.store import TableStore
+from touchline.streaming.performance_stream import player_mart
 
 EVENTS = "event_id long, game_id long, minute long, type string, player_id long, club_id long"
 GAMES = "game_id long, home_club_id long, away_club_id long"
@@ -29,10 +32,25 @@ def test_score_check_reports_only_covered_games(spark):
     assert {tuple(r) for r in found.collect()} == {("10", "1", "2", 1, 0, 1, 0, 1), ("11", "1", "2", 1, 0, 0, 0, 0)}
 
 
-def test_restated_totals_are_new_or_moved(spark, data_root):
-    rows = event_jobs.player_totals_restatement(spark, f"{data_root}/sf0.001").collect()
-    now = lambda r: (r.total_goals, r.total_assists, r.total_minutes, r.matches_played)
-    assert rows and all(now(r) != (r.goals_before, r.assists_before, r.minutes_before, r.matches_before) for r in rows)
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_restated_totals_equal_a_mart_built_anew(spark, data_root, scale, tmp_path):
+    known, new = (tables.read_source(spark, f"{data_root}/{scale}", t) for t in ("appearances", "next_appearances"))
+
+    def built(rows):
+        found = marts.player_season_performance(star.build_fact_appearances(rows)).collect()
+        return {tuple(r)[:2]: tuple(r)[2:] for r in found}
+
+    before, after = built(known), built(known.unionByName(new))
+    none = (None,) * 4
+    moved = {(*k, *v, *before.get(k, none)) for k, v in after.items() if before.get(k) != v}
+    mart = player_mart(TableStore(spark, str(tmp_path)))
+    mart.append(marts.player_season_performance(star.build_fact_appearances(known)), 0)
+    for batch in (1, 1):
+        rows = event_jobs.restate_totals(mart, known, new, batch).collect()
+        assert moved and len(rows) == len(moved) and set(map(tuple, rows)) == moved
+    # the stored mart is complete, and the same rows again move nothing
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in mart.current().collect()} == after
+    assert event_jobs.restate_totals(mart, known.unionByName(new), new, 2).isEmpty()
 
 
 def test_numbers_with_a_type_suffix_are_text(spark):
