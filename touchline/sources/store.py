@@ -1,6 +1,6 @@
-"""A folder of versioned Parquet tables.
+"""Stored Parquet tables: versioned ones, and ones kept current by changes.
 
-Each write of a table goes to a new version folder; a version counts once
+Each write of a versioned table goes to a new version folder; a version counts once
 Spark has written its ``_SUCCESS`` marker, and readers take the newest
 counted version. Replacing a table therefore never deletes or overwrites
 the folder a running plan may be reading, a job that dies half way leaves
