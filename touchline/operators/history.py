@@ -13,6 +13,9 @@ Two ways to apply incoming rows:
   key are ordered by date and a row opens a version exactly when its tracked
   values differ from the row before it, which is the current version at that
   time. It costs one shuffle on the key however many days are applied.
+
+:func:`scd2_restate` corrects a history when snapshots arrive after later ones
+have been applied; :func:`version_changes` lists what a correction moved.
 """
 
 from __future__ import annotations
@@ -208,6 +211,62 @@ def scd2_replay(
     return closed.unionByName(versions)
 
 
+def _same_key(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & a[k].eqNullSafe(b[f"_of_{k}"])
+    return cond
+
+
+def scd2_restate(
+    history: DataFrame,
+    batches: DataFrame,
+    late: DataFrame,
+    keys: list[str],
+    tracked: list[str],
+    date_column: str,
+) -> DataFrame:
+    """Correct a history for dated snapshots that came too late.
+
+    A version says when values changed, not on which days they were seen, so
+    what a late row means for the days after it follows from ``batches``: all
+    snapshots received so far, the late ones included, at most one row per
+    key and date. ``late`` holds the late rows (only keys and date are used).
+
+    Versions from before a key's first late day stay. The one valid on that
+    day is open again, and the key's snapshots are replayed from there. Other
+    keys pass through. The result is that of :func:`scd2_replay` over all
+    snapshots in date order, whatever order they came in, so the same late
+    rows can be applied again. Snapshots must be younger than the rows the
+    history started from.
+    """
+    day = late[date_column].cast("date")
+    first = late.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(F.min(day).alias("_late_from"))
+    of = [c for c in first.columns if c != "_late_from"]
+
+    marked = history.join(first, _same_key(history, first, keys), "left").drop(*of)
+    untouched = marked.where(F.col("_late_from").isNull()).drop("_late_from")
+    earlier = marked.where(F.col("effective_date") < F.col("_late_from"))
+    reopened = F.col("end_date").isNull() | (F.col("end_date") >= F.col("_late_from"))
+    earlier = earlier.withColumns(
+        {"end_date": F.when(~reopened, F.col("end_date")), "is_current": reopened}
+    ).drop("_late_from")
+
+    since = batches.join(first, _same_key(batches, first, keys) & (batches[date_column].cast("date") >= F.col("_late_from")))
+    replayed = scd2_replay(earlier, since.drop(*of, "_late_from"), keys, tracked, date_column)
+    return untouched.unionByName(replayed, allowMissingColumns=True)
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions that only one of two histories holds, null equal to null:
+    ``change`` (added if only ``after`` has it, else removed) and its columns."""
+    cols = after.columns
+    sides = before.select(*cols, F.lit(-1).alias("_side")).unionByName(after.select(*cols, F.lit(1).alias("_side")))
+    held = sides.groupBy(*cols).agg(F.min("_side").alias("_min"), F.max("_side").alias("_max"))
+    change = F.when(F.col("_max") > 0, "added").otherwise("removed")
+    return held.where(F.col("_min") == F.col("_max")).select(change.alias("change"), *cols)
+
+
 def change_events(history: DataFrame, keys: list[str], column: str, order: str = "effective_date") -> DataFrame:
     """Versions (other than a key's first) whose ``column`` differs from the
     previous version's, with the value before and after."""

@@ -19,6 +19,9 @@ from touchline.sources.store import TableStore
 HISTORY_START = "2026-05-19"
 FIRST_FEED_DAY = "2026-05-20"
 
+# First and last day of the week of feeds that arrived late.
+LATE_WEEK = ("2026-05-27", "2026-06-02")
+
 PLAYER_KEYS, PLAYER_TRACKED = defaults.HISTORY_POLICIES["players"]
 
 
@@ -84,6 +87,28 @@ def player_history_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store_history(store, build_player_history(players, src(spark, sf_dir, "player_snapshots")))
 
 
+def apply_late_feeds(store: TableStore, received: DataFrame, late: DataFrame) -> DataFrame:
+    """Correct the stored player history for feed lines that arrive after
+    later days were applied, and return every version this adds or removes.
+
+    ``received`` holds all lines received before. Only the players that
+    ``late`` names are worked out again, from their first late day on."""
+    before = store.read("history", "player_history")
+    seen = latest_feed_rows(received.unionByName(late))
+    after = h.scd2_restate(before, seen, latest_feed_rows(late), PLAYER_KEYS, PLAYER_TRACKED, "snapshot_date")
+    return h.version_changes(before, store_history(store, after.select(*before.columns)))
+
+
+def player_history_late_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The player history built without one week of feeds, then corrected
+    when that week arrives; every version that the correction moves."""
+    players, feeds = src(spark, sf_dir, "players"), src(spark, sf_dir, "player_snapshots")
+    late = F.col("snapshot_date").cast("date").between(*[F.lit(day).cast("date") for day in LATE_WEEK])
+    store = job_store(spark, "late-feeds")
+    store_history(store, build_player_history(players, feeds.where(~late)))
+    return apply_late_feeds(store, feeds.where(~late), feeds.where(late))
+
+
 def scd2_first_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A versioned player table started from the dimension."""
     return h.stamp_first_load(build_dim_players(src(spark, sf_dir, "players")), HISTORY_START)
