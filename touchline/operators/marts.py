@@ -299,3 +299,41 @@ def season_table(fact_games: DataFrame) -> DataFrame:
         F.desc("points"), F.desc("goal_difference"), F.desc("goals_for"), F.asc("club_id")
     )
     return table.withColumn("position", F.row_number().over(w))
+
+
+def lineup_values(fact_games: DataFrame, fact_appearances: DataFrame, valuations: DataFrame) -> DataFrame:
+    """Each dated game row with the size and market value of both line-ups.
+
+    A line-up is the set of known players who appear in the game for the club.
+    A player counts with the latest valuation up to the day of the game, the
+    greatest of that day; players without one add nothing, and a line-up in
+    which nobody has one has no value. Later valuations never count.
+
+    Valuations and the days on which a value is asked for are brought to one
+    row per player and day before they are put in order, so no player has more
+    rows to sort than there are days.
+    """
+    games = fact_games.where(F.col("date").isNotNull())
+    clubs = F.explode(F.array("home_club_id", "away_club_id")).alias("club_id")
+    sides = games.select("game_id", "date", clubs).where(F.col("club_id").isNotNull()).distinct()
+    known = F.col("player_id").isNotNull() & (F.col("player_id") != "0")
+    players = fact_appearances.where(known).select("game_id", F.col("player_club_id").alias("club_id"), "player_id").distinct()
+    lineups = sides.join(players, ["game_id", "club_id"])
+
+    priced = valuations.where("player_id is not null and date is not null and market_value_in_eur is not null")
+    asked = lineups.select("player_id", "date", F.lit(None).cast("double").alias("market_value_in_eur"))
+    days = priced.select(*asked.columns).unionByName(asked).groupBy("player_id", "date")
+    so_far = Window.partitionBy("player_id").orderBy("date")
+    value = F.last("market_value_in_eur", ignorenulls=True).over(so_far).alias("value")
+    values = days.agg(F.max("market_value_in_eur").alias("market_value_in_eur")).select("player_id", "date", value)
+
+    totals = lineups.join(values, ["player_id", "date"], "left").groupBy("game_id", "date", "club_id")
+    totals = totals.agg(F.count("player_id").alias("players"), F.count("value").alias("valued"), F.sum("value").alias("value"))
+    out = games.select("game_id", "date", "home_club_id", "away_club_id", "match_outcome")
+    for side in ("home", "away"):
+        of_side = totals.select("game_id", "date", *[F.col(c).alias(f"{side}_{c}") for c in ("club_id", "players", "valued", "value")])
+        out = out.join(of_side, ["game_id", "date", f"{side}_club_id"], "left")
+    counts = {c: F.coalesce(c, F.lit(0).cast("long")) for c in ("home_players", "away_players", "home_valued", "away_valued")}
+    return out.withColumns(counts).select(
+        "game_id", "date", "home_club_id", "away_club_id", "match_outcome", *counts, "home_value", "away_value"
+    )

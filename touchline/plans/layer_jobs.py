@@ -65,7 +65,7 @@ COMPLETE = "COMPLETE"
 PARALLEL_WRITES = 8
 
 
-def _store_all(store: TableStore, layer: str, builders: dict, partition_by=None) -> dict[str, DataFrame]:
+def store_tables(store: TableStore, layer: str, builders: dict, partition_by=None) -> dict[str, DataFrame]:
     """Build and store each table of ``builders`` (name -> zero-argument
     function giving the DataFrame) as a new version, concurrently."""
 
@@ -89,7 +89,7 @@ def land_bronze(
     ``_source_file``, as a new Bronze version. A missing source fails."""
     stamp = run_ts.isoformat(sep=" ")
     builders = {n: (lambda n=n: land(read_source(store.spark, source_dir, n, fmt), stamp)) for n in tables}
-    return _store_all(store, "bronze", builders)
+    return store_tables(store, "bronze", builders)
 
 
 def landed_tables(store: TableStore, tables=defaults.SOURCE_TABLES) -> dict[str, DataFrame]:
@@ -119,7 +119,7 @@ def screen_bronze(store: TableStore) -> None:
         "appearances": lambda: quality.screen_appearances(appearances, store.read("bronze", "players")),
         "games": lambda: quality.screen_games(games),
     }
-    _store_all(store, "screened", screened, partition_by=["quarantined"])
+    store_tables(store, "screened", screened, partition_by=["quarantined"])
 
 
 def trusted_rows(store: TableStore, name: str) -> DataFrame:
@@ -151,13 +151,13 @@ def build_silver(
         return builder(table, settings) if name == "dim_players" else builder(table)
 
     names = [n for n in SILVER_BUILDERS if only is None or n in only]
-    return _store_all(store, "silver", {n: (lambda n=n: build(n)) for n in names})
+    return store_tables(store, "silver", {n: (lambda n=n: build(n)) for n in names})
 
 
 def build_gold(store: TableStore) -> dict[str, DataFrame]:
     """Build the three Gold marts from the stored Silver tables."""
     builders = {name: (lambda s=source, b=builder: b(store.read("silver", s))) for name, (source, builder) in GOLD_BUILDERS.items()}
-    return _store_all(store, "gold", builders)
+    return store_tables(store, "gold", builders)
 
 
 def refresh(

@@ -86,3 +86,10 @@ def market_value_quantiles_by_position(spark: SparkSession, sf_dir: str) -> Data
 def club_season_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """League table per competition and July-June season."""
     return marts.season_table(fact_games_build(spark, sf_dir))
+
+
+def lineup_value_by_game(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each game's result beside the market value of both line-ups that day."""
+    return marts.lineup_values(
+        fact_games_build(spark, sf_dir), fact_appearances_build(spark, sf_dir), player_valuations_clean(spark, sf_dir)
+    )

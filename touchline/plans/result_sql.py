@@ -280,6 +280,23 @@ FROM {_FA} f JOIN (SELECT DISTINCT * FROM {_FG} g0) g ON f.game_id = g.game_id
 WHERE f.date IS DISTINCT FROM g.date
 """
 
+# The line-up as sets of ids per game row; a value is looked up for each of them.
+LINEUP_VALUE_BY_GAME_SQL = f"""
+WITH g AS (SELECT row_number() OVER () AS r, * FROM {_FG} WHERE date IS NOT NULL),
+a AS (SELECT DISTINCT game_id, player_club_id, player_id FROM {_FA} WHERE player_id <> '0'),
+v AS (SELECT player_id, date, max(market_value_in_eur) AS value FROM {_PV}
+      WHERE player_id IS NOT NULL AND date IS NOT NULL AND market_value_in_eur IS NOT NULL GROUP BY ALL),
+sides AS (SELECT r, game_id, date, 'home' AS side, home_club_id AS club FROM g
+          UNION ALL SELECT r, game_id, date, 'away', away_club_id FROM g),
+l AS (SELECT r, side, a.player_id, s.date FROM sides s JOIN a ON a.game_id = s.game_id AND a.player_club_id = s.club),
+t AS (SELECT r, side, count(*) AS players, count(value) AS valued, sum(value) AS value
+      FROM l ASOF LEFT JOIN v ON l.player_id = v.player_id AND l.date >= v.date GROUP BY ALL)
+SELECT game_id, date, home_club_id, away_club_id, match_outcome,
+       coalesce(h.players, 0) AS home_players, coalesce(w.players, 0) AS away_players,
+       coalesce(h.valued, 0) AS home_valued, coalesce(w.valued, 0) AS away_valued,
+       h.value AS home_value, w.value AS away_value
+FROM g LEFT JOIN t h ON h.r = g.r AND h.side = 'home' LEFT JOIN t w ON w.r = g.r AND w.side = 'away'"""
+
 WHOLE_ROW_DEDUP_SQL = "SELECT DISTINCT * FROM appearances"
 
 STRING_STRIP_SQL = "SELECT " + ", ".join(
@@ -712,6 +729,7 @@ def statements() -> dict[str, str]:
         "player_performance_stream": PLAYER_SEASON_PERFORMANCE_SQL,
         "snapshot_stream_history": PLAYER_HISTORY_SQL,
         "club_season_table": CLUB_SEASON_TABLE_SQL,
+        "lineup_value_by_game": LINEUP_VALUE_BY_GAME_SQL,
         "bronze_schema_contract": BRONZE_SCHEMA_CONTRACT_SQL,
         "game_feed_csv_parse": GAME_FEED_CSV_PARSE_SQL,
         "game_feed_upsert": GAME_FEED_UPSERT_SQL,

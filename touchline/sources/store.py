@@ -84,6 +84,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -117,9 +118,30 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(path)
         writer.parquet(path)
         return path
 
+    def layers(self) -> list[str]:
+        """Names of the layers that hold tables."""
+        return [n for n in list_dirs(self.spark, self.root) if self.tables(n)]
+
+    def drop_earlier(self, layer: str, name: str) -> list[str]:
+        """Delete the versions before the newest one that were written through
+        this object. Folders of other runs stay; their paths are returned, for
+        whoever owns them to delete."""
+        newest, others = self.latest_path(layer, name), []
+        for version in self._candidates(layer, name):
+            path = f"{self.table_path(layer, name)}/{version}"
+            if path >= newest:  # names sort by time
+                continue
+            if path in self._written:
+                fs, p, _ = _fs(self.spark, path)
+                fs.delete(p, True)
+            else:
+                others.append(path)
+        return others
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The newest complete version of ``layer/name``."""
         return self.spark.read.parquet(self.latest_path(layer, name))
