@@ -6,7 +6,7 @@ from datetime import datetime
 from tests.compare import data_dir
 from touchline.plans import erasure_jobs
 from touchline.plans.common import src
-from touchline.plans.layer_jobs import ALL_LAYER_TABLES, build_gold, build_silver, refresh, screen_bronze
+from touchline.plans.layer_jobs import ALL_LAYER_TABLES, COMPLETE, build_gold, build_silver, refresh, screen_bronze
 from touchline.sources.store import TableStore, list_dirs
 
 
@@ -39,6 +39,9 @@ def test_nothing_stored_names_them_and_layers_agree(spark):
     had = store.read("bronze", "players").count()
     assert ids and erasure_jobs.erase_players(store, gone) == []
     assert store.read("bronze", "players").count() < had
+    # the next day's changes start from what is left
+    complete = store.last_mark("gold", COMPLETE)
+    assert store.path_before("silver", "dim_players", complete) == store.latest_path("silver", "dim_players")
     for layer in store.layers():
         for name in store.tables(layer):
             versions = [v for v in list_dirs(spark, store.table_path(layer, name)) if v.startswith("v")]

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import data_dir
-from touchline.plans import cleaning_jobs, history_jobs, layer_jobs, mart_jobs, star_jobs
+from touchline.plans import cleaning_jobs, history_jobs, layer_jobs, mart_jobs, next_day_jobs, star_jobs
 from touchline.operators.profiling import profile_tables
 from touchline.defaults import SOURCE_TABLES
 
@@ -76,7 +76,7 @@ def test_valuation_history_versions(spark):
 
 def test_next_day_refresh_keeps_history(spark):
     sf = data_dir("sf0.001")
-    rows = {(r.layer, r.table_name): r.row_count for r in layer_jobs.next_day_refresh(spark, sf).collect()}
+    rows = {(r.layer, r.table_name): r.row_count for r in next_day_jobs.next_day_refresh(spark, sf).collect()}
     assert len(rows) == 18
     assert rows[("history", "player_history")] >= rows[("silver", "dim_players")] - 1
     restarted = {(r.layer, r.table_name): (r.row_count, r.rerun) for r in layer_jobs.refresh_restart_after_stop(spark, sf).collect()}

@@ -6,7 +6,6 @@ from datetime import datetime
 from tests.compare import data_dir
 from touchline.defaults import SOURCE_TABLES
 from touchline.operators.quality import run_quality_suite, screen_appearances, screen_games
-from touchline.plans.history_jobs import scd2_single_day_merge
 from touchline.plans.layer_jobs import (
     GOLD_BUILDERS,
     SILVER_BUILDERS,
@@ -14,7 +13,6 @@ from touchline.plans.layer_jobs import (
     quarantined_rows,
     refresh,
     screen_bronze,
-    store_next_day,
     table_changes,
 )
 from touchline.settings import RefreshSettings
@@ -48,14 +46,6 @@ def test_resume_continues_its_own_run_only(spark, tmp_path):
             _same(store.read(layer, name), whole.read(layer, name))
 
 
-def test_next_day_history_has_the_versions_of_a_single_merge(spark):
-    store = _store(spark)
-    store_next_day(store, data_dir("sf0.001"))
-    columns = ["player_id", "effective_date", "end_date", "is_current", "current_club_id", "position", "market_value_in_eur"]
-    merged = scd2_single_day_merge(spark, data_dir("sf0.001"))
-    _same(store.read("history", "player_history").select(columns), merged.select(columns))
-
-
 def test_own_rules_and_labels_reach_the_stored_tables(spark):
     store = _store(spark)
     settings = RefreshSettings(

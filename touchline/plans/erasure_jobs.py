@@ -11,7 +11,7 @@ from touchline.functions.numbers import id_text
 from touchline.operators.star import build_dim_players
 from touchline.plans.common import job_store, src
 from touchline.plans.history_jobs import build_player_history, set_aside_players, store_history
-from touchline.plans.layer_jobs import ALL_LAYER_TABLES, refresh, store_tables, stored_counts
+from touchline.plans.layer_jobs import ALL_LAYER_TABLES, COMPLETE, LAYER_ORDER, refresh, store_tables, stored_counts
 from touchline.sources.store import TableStore
 
 # Stands for unidentified players in appearances; it is nobody's own id.
@@ -37,6 +37,8 @@ def erase_players(store: TableStore, gone: DataFrame) -> list[str]:
     Each row goes or stays whole; rows without a player id stay. Erasing again
     removes nothing. Versions that earlier runs wrote are not deleted: their
     folders are returned and hold the players until their owner removes them.
+    The tables that remain are the ones later refreshes start from, so erase
+    only while no refresh is half way.
     """
     store.write(gone.select(F.col("player_id").alias("_gone")).distinct(), "erasure", "ids")
     ids, left_over = store.read("erasure", "ids"), []
@@ -47,6 +49,9 @@ def erase_players(store: TableStore, gone: DataFrame) -> list[str]:
         store_tables(store, layer, kept, partition_by=["quarantined"] if layer == "screened" else None)
         for name in named:
             left_over += store.drop_earlier(layer, name)
+    for layer in LAYER_ORDER:
+        if run := store.marked_run(layer, COMPLETE):
+            store.mark(layer, COMPLETE, run)
     return left_over
 
 

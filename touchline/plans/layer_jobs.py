@@ -18,23 +18,13 @@ from touchline import defaults
 from touchline.operators import marts, quality, star
 from touchline.operators.cleaning import data_columns
 from touchline.operators.history import apply_history_policy
-from touchline.operators.relational import align_to, latest_per_key, sort_nulls_last
+from touchline.operators.relational import sort_nulls_last
 from touchline.plans.common import job_store, src
-from touchline.plans.feed_jobs import parse_and_quarantine
-from touchline.plans.history_jobs import (
-    FIRST_FEED_DAY,
-    HISTORY_START,
-    history_players,
-    keyed_update,
-    latest_feed_values,
-    set_aside_players,
-    soft_delete,
-    store_history,
-)
+from touchline.plans.history_jobs import history_players, set_aside_players, store_history
 from touchline.plans.quality_jobs import run_checks, schema_contract
 from touchline.settings import RefreshSettings
 from touchline.sources.store import TableStore
-from touchline.sources.tables import land, read_source, source_path
+from touchline.sources.tables import land, read_source
 
 
 def _sorted_dim_date(games: DataFrame) -> DataFrame:
@@ -358,29 +348,6 @@ def own_settings_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refresh_report(store)
 
 
-def players_after_feed(players: DataFrame, feed: DataFrame) -> DataFrame:
-    """The players table after one day's feed: listed players take every
-    column of their latest line, and unknown players are added."""
-    columns = [c for c in feed.columns if c in players.columns and c != "player_id"]
-    latest = latest_feed_values(feed.where(F.col("player_id").isNotNull()), [*columns, "is_deleted"])
-    typed = align_to(latest, players.schema, extra_last=False)
-    known = players.select(F.col("player_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    added = typed.join(known, F.col("player_id") == F.col("_known"), "left_anti")
-    rows = keyed_update(players, typed, "player_id", columns).unionByName(added)
-    return soft_delete(rows, latest, "player_id")
-
-
-def games_after_feed(games: DataFrame, records: DataFrame) -> DataFrame:
-    """The games table with the records of incoming files in place of the
-    rows of the same game ids."""
-    rec = records.where(F.col("game_id").isNotNull())
-    cols = [c for c in rec.columns if c not in ("file_name", "first_line", "game_id")]
-    winners = latest_per_key(rec, ["game_id"], ["file_name", "first_line"], cols)
-    winners = align_to(winners, games.schema, extra_last=False)
-    kept = games.join(winners.select(F.col("game_id").alias("_id")), F.col("game_id") == F.col("_id"), "left_anti")
-    return kept.unionByName(winners)
-
-
 def merge_histories(store: TableStore, as_of: str) -> None:
     """Bring the player and valuation histories in ``store`` up to its Silver
     tables. The first call starts them. Valuations without a player or a date
@@ -399,32 +366,3 @@ def merge_histories(store: TableStore, as_of: str) -> None:
         history = store.read("history", name) if store.exists("history", name) else None
         merged = apply_history_policy(table, history, rows, as_of, defaults.HISTORY_POLICIES, order_by=order)
         store_history(store, merged, name)
-
-
-def next_day_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two days in one store: a snapshot through all layers, then the next
-    day's, made by applying that day's player feed and the incoming game
-    files. Player and valuation histories keep the first day's versions.
-    Returns the row counts of every stored table."""
-    store = job_store(spark, "next-day")
-    store_next_day(store, sf_dir)
-    return stored_counts(store, ALL_LAYER_TABLES | {"history": ["player_history", "valuation_history"]})
-
-
-def store_next_day(store: TableStore, sf_dir: str) -> None:
-    """Run both days of :func:`next_day_refresh` in ``store``."""
-    spark = store.spark
-    refresh(store, sf_dir, datetime.fromisoformat(HISTORY_START))
-    merge_histories(store, HISTORY_START)
-
-    day = F.lit(FIRST_FEED_DAY).cast("date")
-    feed = read_source(spark, sf_dir, "player_snapshots").where(F.col("snapshot_date") == day)
-    records = parse_and_quarantine(store, read_source(spark, sf_dir, "game_feed_lines"))
-    tables = {t: (lambda t=t: read_source(spark, sf_dir, t)) for t in defaults.SOURCE_TABLES}
-    tables["players"] = lambda: players_after_feed(read_source(spark, sf_dir, "players"), feed)
-    tables["games"] = lambda: games_after_feed(read_source(spark, sf_dir, "games"), records)
-    folder = f"{store.root}/incoming/{FIRST_FEED_DAY}"
-    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
-        list(pool.map(lambda t: tables[t]().write.parquet(source_path(folder, t)), tables))
-    refresh(store, folder, datetime.fromisoformat(FIRST_FEED_DAY))
-    merge_histories(store, FIRST_FEED_DAY)

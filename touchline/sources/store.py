@@ -146,18 +146,29 @@ class TableStore:
         """The newest complete version of ``layer/name``."""
         return self.spark.read.parquet(self.latest_path(layer, name))
 
+    def path_before(self, layer: str, name: str, mark: str) -> str:
+        """The version of ``layer/name`` that was the newest at ``mark``."""
+        return f"{self.table_path(layer, name)}/{max(v for v in self.versions(layer, name) if v < mark)}"
+
     def mark(self, layer: str, marker: str, run: str) -> None:
         """Record that ``run`` finished a step (e.g. every table of a layer
         is stored)."""
         write_text_file(self.spark, f"{self.root}/{layer}/_{marker}-{new_version_name()}", run)
 
-    def marked_run(self, layer: str, marker: str) -> str | None:
-        """The run that finished this step last."""
+    def last_mark(self, layer: str, marker: str) -> str | None:
+        """When this step was finished last, as a name that sorts among the
+        names of versions."""
         fs, p, _ = _fs(self.spark, f"{self.root}/{layer}")
         if not fs.exists(p):
             return None
-        marks = sorted(n for s in fs.listStatus(p) if (n := s.getPath().getName()).startswith(f"_{marker}-"))
-        return read_text_file(self.spark, f"{self.root}/{layer}/{marks[-1]}") if marks else None
+        prefix = f"_{marker}-"
+        marks = [n.removeprefix(prefix) for s in fs.listStatus(p) if (n := s.getPath().getName()).startswith(prefix)]
+        return max(marks, default=None)
+
+    def marked_run(self, layer: str, marker: str) -> str | None:
+        """The run that finished this step last."""
+        mark = self.last_mark(layer, marker)
+        return read_text_file(self.spark, f"{self.root}/{layer}/_{marker}-{mark}") if mark else None
 
 
 class ChangeTable:
