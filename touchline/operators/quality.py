@@ -2,7 +2,7 @@
 
 Every check returns rows of ``(table_name, check_type, column_name, passed,
 failed_count, total_rows)``; checks only report and never reject rows or
-stop a run. All null and range rules of one table share a single scan.
+stop a run. A suite of rules scans each table once.
 """
 
 from __future__ import annotations
@@ -29,6 +29,14 @@ def _is_missing(df: DataFrame, column: str) -> Column:
     return c.isNull()
 
 
+def _key_text(df: DataFrame, column: str) -> Column:
+    """A key column as text that is equal where the values are."""
+    c = F.col(column)
+    if isinstance(df.schema[column].dataType, (DoubleType, FloatType)):
+        c = c + F.lit(0.0)  # the two zeros are one value
+    return c.cast("string")
+
+
 def _result_rows(agg: DataFrame, table_name: str, checks: list[tuple[str, str, str]]) -> DataFrame:
     """Reshape a one-row aggregate into one result row per check."""
     rows = F.array(
@@ -64,26 +72,27 @@ def check_columns(
     values below ``lo`` or above ``hi`` (inclusive bounds, either optional);
     null and NaN pass. Rules on absent columns are skipped.
     """
-    present = set(df.columns)
-    aggs, checks = [], []
-    for i, col in enumerate(c for c in not_null if c in present):
-        alias = f"_null_{i}"
-        aggs.append(F.count_if(_is_missing(df, col)).alias(alias))
-        checks.append(("null", col, alias))
-    for i, (col, lo, hi) in enumerate(r for r in ranges if r[0] in present):
-        c = F.col(col)
-        bad = F.lit(False)
+    rules = _column_rules(df, not_null, ranges)
+    if not rules:
+        return None
+    counts = [F.count_if(fails).alias(f"_failed_{i}") for i, (_, _, fails) in enumerate(rules)]
+    agg = df.agg(F.count(F.lit(1)).alias("_total"), *counts)
+    return _result_rows(agg, table_name, [(kind, col, f"_failed_{i}") for i, (kind, col, _) in enumerate(rules)])
+
+
+def _column_rules(df: DataFrame, not_null, ranges) -> list[tuple[str, str, Column]]:
+    """Check type, column and failing condition of each rule whose column exists."""
+    rules = [("null", c, _is_missing(df, c)) for c in not_null if c in df.columns]
+    for col, lo, hi in ranges:
+        if col not in df.columns:
+            continue
+        c, bad = F.col(col), F.lit(False)
         if lo is not None:
             bad = bad | (c < F.lit(lo))
         if hi is not None:
             bad = bad | (c > F.lit(hi))
-        alias = f"_range_{i}"
-        aggs.append(F.count_if(~_is_missing(df, col) & bad).alias(alias))
-        checks.append(("range", col, alias))
-    if not checks:
-        return None
-    agg = df.agg(F.count(F.lit(1)).alias("_total"), *aggs)
-    return _result_rows(agg, table_name, checks)
+        rules.append(("range", col, ~_is_missing(df, col) & bad))
+    return rules
 
 
 def check_nulls(df: DataFrame, table_name: str, columns: list[str]) -> DataFrame | None:
@@ -138,26 +147,77 @@ def run_quality_suite(
     referential_rules,
     duplicate_rules,
 ) -> DataFrame:
-    """Run every rule whose table and columns exist; one row per check."""
-    results = []
-    for table in dict.fromkeys([t for t, _ in null_rules] + [t for t, *_ in range_rules]):
+    """Run every rule whose table and columns exist; one row per check.
+
+    Each table is scanned once for all its rules. A row gives one entry to
+    count for its null and range rules, and one per key rule with its key;
+    a parent table gives its keys to the rules that refer to it. All entries
+    meet in one grouping, combined before the shuffle. Only references between
+    columns of different types are compared by a join of their own.
+    """
+    checks, entries, joined = [], {}, []
+    width = max([len([r for r in (*null_rules, *range_rules) if r[0] == t]) for t in tables], default=0)
+
+    def entry(table: str, group: int, key: list[Column], own: bool = True, fails=()) -> None:
+        counts = [c.cast("int") for c in fails] + [F.lit(0)] * (width - len(fails))
+        entries.setdefault(table, []).append(
+            F.struct(
+                F.lit(group).alias("_group"),
+                F.array(*key).cast("array<string>").alias("_key"),
+                F.lit(int(own)).alias("_rows"),
+                F.lit(int(not own)).alias("_parents"),
+                *[c.alias(f"_failed_{i}") for i, c in enumerate(counts)],
+            )
+        )
+
+    group = 0
+    for table in dict.fromkeys(r[0] for r in (*null_rules, *range_rules)):
         if table not in tables:
             continue
-        results.append(
-            check_columns(
-                tables[table],
-                table,
-                not_null=[c for t, c in null_rules if t == table],
-                ranges=[(c, lo, hi) for t, c, lo, hi in range_rules if t == table],
-            )
+        rules = _column_rules(
+            tables[table], [c for t, c in null_rules if t == table], [r[1:] for r in range_rules if r[0] == table]
         )
+        if rules:
+            entry(table, group, [], fails=[fails for _, _, fails in rules])
+            checks += [(group, i + 3, table, kind, col) for i, (kind, col, _) in enumerate(rules)]
+            group += 1
     for child, ck, parent, pk in referential_rules:
-        if child in tables and parent in tables and ck in tables[child].columns and pk in tables[parent].columns:
-            results.append(check_referential(tables[child], tables[parent], ck, pk, child))
+        if not (child in tables and parent in tables and ck in tables[child].columns and pk in tables[parent].columns):
+            continue
+        if tables[child].schema[ck].dataType != tables[parent].schema[pk].dataType:
+            joined.append(check_referential(tables[child], tables[parent], ck, pk, child))
+            continue
+        entry(child, group, [_key_text(tables[child], ck)])
+        entry(parent, group, [_key_text(tables[parent], pk)], own=False)
+        checks.append((group, 1, child, "referential", ck))
+        group += 1
     for table, keys in duplicate_rules:
         if table in tables and all(k in tables[table].columns for k in keys):
-            results.append(check_duplicates(tables[table], table, keys))
-    return union_results(results)
+            entry(table, group, [_key_text(tables[table], k) for k in keys])
+            checks.append((group, 2, table, "duplicate", ",".join(keys)))
+            group += 1
+    if not checks:
+        return union_results(joined)
+
+    rows = reduce(lambda a, b: a.unionByName(b), [tables[t].select(F.inline(F.array(*e))) for t, e in entries.items()])
+    failed = [f"_failed_{i}" for i in range(width)]
+    per_key = rows.groupBy("_group", "_key").agg(*[F.sum(c).alias(c) for c in ("_rows", "_parents", *failed)])
+    orphan = (F.col("_rows") > 0) & (F.col("_parents") == 0) & F.get("_key", F.lit(0)).isNotNull()
+    counts = [F.count_if(orphan), F.sum(F.col("_rows") - 1), *[F.sum(c) for c in failed]]
+    totals = per_key.groupBy("_group").agg(F.sum("_rows").alias("_total"), F.array(*counts).alias("_counts"))
+    columns = ["_of", "_slot", "table_name", "check_type", "column_name"]
+    listed = F.array(*[F.struct(*[F.lit(v).alias(c) for c, v in zip(columns, check)]) for check in checks])
+    results = rows.sparkSession.range(1).select(F.inline(listed)).join(totals, F.col("_of") == F.col("_group"), "left")
+    count = F.coalesce(F.element_at("_counts", F.col("_slot")), F.lit(0)).cast("long")  # empty tables have no entries
+    results = results.select(
+        "table_name",
+        "check_type",
+        "column_name",
+        (count == 0).alias("passed"),
+        count.alias("failed_count"),
+        F.coalesce("_total", F.lit(0)).cast("long").alias("total_rows"),
+    )
+    return union_results([results, *joined])
 
 
 def summarize(results: DataFrame) -> DataFrame:

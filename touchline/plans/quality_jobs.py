@@ -34,7 +34,7 @@ def range_check(spark: SparkSession, sf_dir: str) -> DataFrame:
 def referential_integrity_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct appearance player ids with no player row."""
     t = _tables(spark, sf_dir, ["appearances", "players"])
-    return quality.check_referential(t["appearances"], t["players"], "player_id", "player_id", "appearances")
+    return quality.run_quality_suite(t, [], [], defaults.REFERENTIAL_RULES, [])
 
 
 def duplicate_key_check(spark: SparkSession, sf_dir: str) -> DataFrame:
