@@ -19,7 +19,8 @@ from touchline.session import new_work_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: no text or no letters."""
+    """Give documents the language of their text, by which sources are mixed
+    later, and drop those without text or letters, whose language can't be told."""
     return language.identified_documents(docs, language.fit_language_model(docs, F.lit(True)))
 
 

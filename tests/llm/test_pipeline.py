@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from touchline.llm import queries
+from touchline.llm import language, queries
 from touchline.llm.arrow_text import stored
 
 WORDS = {
@@ -49,3 +49,14 @@ def test_every_missing_document_is_accounted_for(spark, tmp_path, labelled):
     taken = result.groupBy("doc_id").agg(F.count("*").alias("copies")).collect()
     assert {r.doc_id for r in taken} == set(left[3])
     assert len(taken) > 0.6 * len(clean)  # the mix leaves documents out only for its target weights
+
+
+def test_a_wrong_label_gives_way_to_the_language_of_the_text(spark):
+    random.seed(3)
+    rows = [(k, " ".join(random.choices(WORDS[lang], k=60)), lang) for k, lang in enumerate(["en", "de"] * 40)]
+    wrong = {0: "de", 1: "en", 2: "de", 3: None}
+    docs = [(k, text, wrong.get(k, lang), f"src{k % 3}") for k, text, lang in rows]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string, lang string, source string")
+    model = language.fit_language_model(docs, F.col("doc_id") > 3)
+    kept = language.identified_documents(docs, model).collect()
+    assert {r.doc_id: r.lang for r in kept} == {k: lang for k, _, lang in rows}
