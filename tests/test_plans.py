@@ -4,9 +4,11 @@ pruning reach the scan, one scan and one shuffle for the club mart."""
 import os
 
 from tests.compare import data_dir
+from touchline.operators.cleaning import clean_table
 from touchline.operators.marts import club_season_performance
 from touchline.operators.star import build_fact_games
 from touchline.plans import mart_jobs, quality_jobs, star_jobs
+from touchline.plans.layer_jobs import table_changes
 
 
 def _plan(df) -> str:
@@ -42,3 +44,14 @@ def test_club_mart_scans_games_once(spark):
 def test_top_k_limited_before_shuffle(spark):
     plan = mart_jobs.top_scorers_by_competition_season(spark, data_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_cleaning_holds_no_file_block_in_memory(spark):
+    games = spark.read.parquet(os.path.join(data_dir("sf0.001"), "games.parquet"))
+    before_shuffle = _plan(clean_table(games)).rpartition("Exchange hashpartitioning")[2]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_tables_are_compared_by_digests_of_their_rows(spark):
+    games = spark.read.parquet(os.path.join(data_dir("sf0.001"), "games.parquet"))
+    assert "Exchange hashpartitioning(_h1" in _plan(table_changes(games, games.limit(5)))

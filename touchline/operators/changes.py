@@ -18,7 +18,7 @@ def same_columns(old: DataFrame, new: DataFrame) -> bool:
     return {c: old.schema[c].dataType for c in data_columns(old)} == {c: new.schema[c].dataType for c in data_columns(new)}
 
 
-def _digest(cols: list[str]) -> list[Column]:
+def row_digest(cols: list[str]) -> list[Column]:
     """A row as two 64-bit hashes. Hashing skips nulls, so the places that
     are null are hashed along."""
     nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in cols])
@@ -30,13 +30,13 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     removed. Only a digest of each row is shuffled to find them; the rows are
     then fetched by the digests that changed."""
     cols = data_columns(new)
-    sides = old.select(*_digest(cols), F.lit(-1).alias("_side")).unionByName(new.select(*_digest(cols), F.lit(1).alias("_side")))
+    sides = old.select(*row_digest(cols), F.lit(-1).alias("_side")).unionByName(new.select(*row_digest(cols), F.lit(1).alias("_side")))
     held = sides.groupBy("_h1", "_h2").agg(F.min("_side").alias("_min"), F.max("_side").alias("_max"))
     moved = held.where(F.col("_min") == F.col("_max"))
 
     def fetched(rows: DataFrame, side: int, change: str) -> DataFrame:
         of_side = moved.where(F.col("_min") == side).select("_h1", "_h2")
-        found = rows.select("*", *_digest(cols)).join(of_side, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+        found = rows.select("*", *row_digest(cols)).join(of_side, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
         return found.dropDuplicates(cols).withColumn("change", F.lit(change))
 
     return fetched(old, -1, "removed").unionByName(fetched(new, 1, "added"))

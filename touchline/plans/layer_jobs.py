@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline import defaults
 from touchline.operators import marts, quality, star
+from touchline.operators.changes import row_digest
 from touchline.operators.cleaning import data_columns
 from touchline.operators.history import apply_history_policy
 from touchline.operators.relational import sort_nulls_last
@@ -262,12 +263,13 @@ def refresh_restart_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
 def table_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """One row: rows of ``new``, its distinct rows that ``old`` lacks and
     those that only ``old`` has. Lineage is left out, null equals null, and
-    both tables are counted in one grouping."""
+    both tables are counted in one grouping, which shuffles a digest of each
+    row in place of the row."""
     cols = data_columns(new)
-    both = new.select(*cols, F.lit(1).alias("_new"), F.lit(0).alias("_old")).unionByName(
-        old.select(*cols, F.lit(0).alias("_new"), F.lit(1).alias("_old"))
+    both = new.select(*row_digest(cols), F.lit(1).alias("_new"), F.lit(0).alias("_old")).unionByName(
+        old.select(*row_digest(cols), F.lit(0).alias("_new"), F.lit(1).alias("_old"))
     )
-    rows = both.groupBy(*cols).agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
+    rows = both.groupBy("_h1", "_h2").agg(F.sum("_new").alias("_new"), F.sum("_old").alias("_old"))
     return rows.agg(
         F.coalesce(F.sum("_new"), F.lit(0)).cast("long").alias("row_count"),
         F.count_if((F.col("_new") > 0) & (F.col("_old") == 0)).alias("added"),
