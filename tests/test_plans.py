@@ -3,7 +3,10 @@ pruning reach the scan, one scan and one shuffle for the club mart."""
 
 import os
 
+from pyspark.sql.functions import broadcast
+
 from tests.compare import data_dir
+from touchline.operators.changes import changed_digests, snapshot_changes
 from touchline.operators.cleaning import clean_table
 from touchline.operators.marts import club_season_performance
 from touchline.operators.star import build_fact_games
@@ -55,3 +58,12 @@ def test_cleaning_holds_no_file_block_in_memory(spark):
 def test_tables_are_compared_by_digests_of_their_rows(spark):
     games = spark.read.parquet(os.path.join(data_dir("sf0.001"), "games.parquet"))
     assert "Exchange hashpartitioning(_h1" in _plan(table_changes(games, games.limit(5)))
+
+
+def test_changed_rows_are_fetched_without_shuffling_the_snapshots(spark):
+    games = spark.read.parquet(os.path.join(data_dir("sf0.001"), "games.parquet"))
+    digests = changed_digests(games.limit(5), games).localCheckpoint()
+    plan = _plan(snapshot_changes(games, games, broadcast(digests)))
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    # the rows that are left to shuffle are those that the join found
+    assert all("Join" in part for part in plan.split("Exchange hashpartitioning")[1:])

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from touchline.operators.cleaning import data_columns
 
 
+DIGEST = ["_h1", "_h2"]
+
+
 def same_columns(old: DataFrame, new: DataFrame) -> bool:
     """Both snapshots have the same data columns, by name and type."""
     return {c: old.schema[c].dataType for c in data_columns(old)} == {c: new.schema[c].dataType for c in data_columns(new)}
@@ -25,21 +28,29 @@ def row_digest(cols: list[str]) -> list[Column]:
     return [F.xxhash64(nulls, *cols).alias("_h1"), F.xxhash64(*reversed(cols), nulls).alias("_h2")]
 
 
-def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def changed_digests(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Digests of the distinct rows that only one snapshot has, with ``change``
+    = added or removed."""
+    cols = data_columns(new)
+    sides = old.select(*row_digest(cols), F.lit(1).alias("_side")).unionByName(new.select(*row_digest(cols), F.lit(2).alias("_side")))
+    held = sides.groupBy(*DIGEST).agg(F.bit_or("_side").alias("_side"))
+    return held.where("_side < 3").select(*DIGEST, F.when(F.col("_side") == 1, "removed").otherwise("added").alias("change"))
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame, digests: DataFrame | None = None) -> DataFrame:
     """Distinct rows that only one snapshot has, with ``change`` = added or
-    removed. Only a digest of each row is shuffled to find them; the rows are
-    then fetched by the digests that changed."""
+    removed. They are fetched by their ``digests``, those of
+    :func:`changed_digests`. If these are stored and known to be few, mark them
+    for broadcast: then the rows of the snapshots are read but not shuffled."""
     cols = data_columns(new)
-    sides = old.select(*row_digest(cols), F.lit(-1).alias("_side")).unionByName(new.select(*row_digest(cols), F.lit(1).alias("_side")))
-    held = sides.groupBy("_h1", "_h2").agg(F.min("_side").alias("_min"), F.max("_side").alias("_max"))
-    moved = held.where(F.col("_min") == F.col("_max"))
+    digests = changed_digests(old, new) if digests is None else digests
 
-    def fetched(rows: DataFrame, side: int, change: str) -> DataFrame:
-        of_side = moved.where(F.col("_min") == side).select("_h1", "_h2")
-        found = rows.select("*", *row_digest(cols)).join(of_side, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
+    def fetched(rows: DataFrame, change: str) -> DataFrame:
+        of_side = digests.where(F.col("change") == change).select(*DIGEST)
+        found = rows.select("*", *row_digest(cols)).join(of_side, DIGEST, "left_semi").drop(*DIGEST)
         return found.dropDuplicates(cols).withColumn("change", F.lit(change))
 
-    return fetched(old, -1, "removed").unionByName(fetched(new, 1, "added"))
+    return fetched(old, "removed").unionByName(fetched(new, "added"))
 
 
 def matching(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -54,16 +65,20 @@ def matching(df: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFram
 
 def with_row_changes(table: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """``table`` without the rows in ``removed``, each taken out as often as it
-    stands there, and with those in ``added``. Only rows equal to a removed one
-    are counted; all others pass as they are."""
+    stands there, and with those in ``added``. Only rows with the digest of a
+    removed one are counted; all others pass as they are, and aren't shuffled if
+    ``removed`` is marked for broadcast."""
     cols = data_columns(table)
     lineage = [c for c in table.columns if c not in cols]
     gone = removed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_gone"))
-    rows = gone.select(*cols)
-    copies = matching(table, rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"), *[F.max(c).alias(c) for c in lineage])
+    touched = removed.select(*row_digest(cols)).distinct()
+    rows = table.select("*", *row_digest(cols))
+    copies = rows.join(touched, DIGEST, "left_semi").groupBy(*cols)
+    copies = copies.agg(F.count(F.lit(1)).alias("_copies"), *[F.max(c).alias(c) for c in lineage])
     both = copies.select(*table.columns, "_copies").unionByName(
         gone.select(*cols, (-F.col("_gone")).alias("_copies")), allowMissingColumns=True
     )
     left = both.groupBy(*cols).agg(F.sum("_copies").alias("_copies"), *[F.max(c).alias(c) for c in lineage])
     left = left.where(F.col("_copies") > 0).select(*table.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    return matching(table, rows, "left_anti").unionByName(left.drop("_copy")).unionByName(added.select(*table.columns))
+    others = rows.join(touched, DIGEST, "left_anti").select(*table.columns)
+    return others.unionByName(left.drop("_copy")).unionByName(added.select(*table.columns))

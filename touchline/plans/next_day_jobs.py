@@ -37,6 +37,11 @@ from touchline.sources.store import TableStore
 from touchline.sources.tables import land, read_source
 
 
+# Up to so many changed rows of a table, their digests and keys are sent to all
+# tasks (some 200 MB at most), so that the unchanged rows needn't be shuffled.
+FEW_CHANGES = 2_000_000
+
+
 def _player_years(rows: DataFrame) -> DataFrame:
     return rows.select("player_id", F.year("date").alias("season_year"))
 
@@ -101,7 +106,15 @@ def refresh_changes(store: TableStore, incoming: dict[str, DataFrame], run_ts: d
     check_bronze(store, run_ts)
 
     alike = [t for t in incoming if changes.same_columns(before[t], after[t])]
-    found = store_tables(store, "changes", {t: (lambda t=t: changes.snapshot_changes(before[t], after[t])) for t in alike})
+    digests = store_tables(store, "digests", {t: (lambda t=t: changes.changed_digests(before[t], after[t])) for t in alike})
+    few = {t for t, df in digests.items() if df.count() <= FEW_CHANGES}
+
+    def sent(df: DataFrame, source: str) -> DataFrame:
+        return F.broadcast(df) if source in few else df
+
+    found = store_tables(
+        store, "changes", {t: (lambda t=t: changes.snapshot_changes(before[t], after[t], sent(digests[t], t))) for t in alike}
+    )
     still = {t for t, df in found.items() if df.isEmpty()}
 
     old, removed, added, whole = {}, {}, {}, []
@@ -116,7 +129,9 @@ def refresh_changes(store: TableStore, incoming: dict[str, DataFrame], run_ts: d
         removed[name], added[name] = [builder(found[source].where(F.col("change") == c).drop("change")) for c in ("removed", "added")]
     build_silver(store, only=whole)
     silver = store_tables(
-        store, "silver", {n: (lambda n=n: changes.with_row_changes(old[n], removed[n], added[n])) for n in old}
+        store,
+        "silver",
+        {n: (lambda n=n: changes.with_row_changes(old[n], sent(removed[n], SILVER_BUILDERS[n][0]), added[n])) for n in old},
     )
 
     gold = {}
@@ -125,7 +140,7 @@ def refresh_changes(store: TableStore, incoming: dict[str, DataFrame], run_ts: d
             gold[name] = lambda s=source, b=builder: b(store.read("silver", s))
         elif source in silver:
             keys_of, rows_of = GOLD_KEYS[name]
-            keys = keys_of(removed[source].unionByName(added[source])).distinct()
+            keys = sent(keys_of(removed[source].unionByName(added[source])).distinct(), SILVER_BUILDERS[source][0])
             fresh = changes.matching(builder(rows_of(silver[source], keys)), keys)
             kept = changes.matching(base("gold", name), keys, "left_anti")
             gold[name] = lambda kept=kept, fresh=fresh: kept.unionByName(fresh)
