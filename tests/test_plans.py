@@ -2,6 +2,7 @@
 pruning reach the scan, one scan and one shuffle for the club mart."""
 
 import os
+import re
 
 from pyspark.sql.functions import broadcast
 
@@ -60,6 +61,12 @@ def test_tables_are_compared_by_digests_of_their_rows(spark):
     assert "Exchange hashpartitioning(_h1" in _plan(table_changes(games, games.limit(5)))
 
 
+def test_line_ups_are_not_merged_into_a_few_large_parts(spark):
+    plan = _plan(mart_jobs.lineup_value_by_game(spark, data_dir("sf0.001")))
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert re.search(rf"hashpartitioning\(game_id#\d+, club_id#\d+, {parts}\), REPARTITION_BY_NUM", plan)
+
+
 def test_changed_rows_are_fetched_without_shuffling_the_snapshots(spark):
     games = spark.read.parquet(os.path.join(data_dir("sf0.001"), "games.parquet"))
     digests = changed_digests(games.limit(5), games).localCheckpoint()
