@@ -10,9 +10,9 @@ from tests.compare import data_dir
 from touchline.operators.changes import changed_digests, snapshot_changes
 from touchline.operators.cleaning import clean_table
 from touchline.operators.marts import club_season_performance
-from touchline.operators.star import build_fact_games
+from touchline.operators.star import build_dim_players, build_fact_games
 from touchline.plans import mart_jobs, quality_jobs, star_jobs
-from touchline.plans.layer_jobs import SILVER_BUILDERS, table_changes
+from touchline.plans.layer_jobs import SCOUTING_SETTINGS, SILVER_BUILDERS, table_changes
 from touchline.sources.tables import land, read_source
 
 
@@ -66,6 +66,12 @@ def test_silver_tables_hold_no_file_block_in_memory(spark):
         assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle, name
 
 
+def test_own_mappings_hold_no_file_block_in_memory(spark):
+    landed = land(read_source(spark, data_dir("sf0.001"), "players"), "2026-05-19 00:00:00")
+    before_shuffle = _plan(build_dim_players(landed, SCOUTING_SETTINGS)).rpartition("Exchange hashpartitioning")[2]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
+
+
 def test_tables_are_compared_by_digests_of_their_rows(spark):
     games = spark.read.parquet(os.path.join(data_dir("sf0.001"), "games.parquet"))
     assert "Exchange hashpartitioning(_h1" in _plan(table_changes(games, games.limit(5)))
